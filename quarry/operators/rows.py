@@ -69,3 +69,38 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
     groups = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w).cast("int")).filter(F.col(rank) <= k)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Number all rows 1..N in ``order`` (which must be a total order) without one-task sorts.
+
+    A window without ``partitionBy`` would pull every row into one task. Instead the
+    rows are range-partitioned and sorted in parallel; each partition's row count gives
+    its offset (a table with one row per partition), and a row's number is its offset
+    plus its position inside the partition. The sorted rows are checkpointed to the
+    shared folder first, so the counts and the numbering see the same partitioning
+    even if a task is retried.
+    """
+    from quarry.session import cut_lineage
+
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(ranged)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_offset") + local + 1)
+            .drop("_pid", "_mid", "_offset"))
+
+
+def ntile_from_row_number(row_number: Column, total: Column, buckets: int) -> Column:
+    """The ``ntile(buckets)`` group (1-based) of a 1-based row number among ``total`` rows:
+    consecutive groups whose sizes differ by at most one, earlier groups larger."""
+    q = F.floor(total / buckets)
+    r = total - q * buckets
+    big = r * (q + 1)
+    return F.when(row_number <= big, F.floor((row_number - 1) / (q + 1)) + 1) \
+        .otherwise(r + F.floor((row_number - big - 1) / q) + 1).cast("int")
