@@ -132,3 +132,19 @@ SELECT order_number, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantit
        CAST(floor(SUM(amount * (1 - coalesce(discount_exact, 0))) * 100 + 0.5) / 100 AS DECIMAL(18,2)) AS net
 FROM discounted GROUP BY order_number
 """
+
+INCREMENTAL_PRODUCT_REVENUE_SQL = f"""
+WITH {VALID_ORDER_LINES}
+SELECT product_code AS product,
+       CAST(floor(SUM(amount) * 100 + 0.5) / 100 AS DOUBLE) AS revenue,
+       COUNT(DISTINCT file_name) AS files_seen
+FROM amounts GROUP BY product_code
+"""
+
+STREAMING_PRODUCT_REVENUE_SQL = f"""
+WITH {VALID_ORDER_LINES}
+SELECT product_code AS product,
+       CAST(floor(SUM(amount) * 100 + 0.5) / 100 AS DOUBLE) AS revenue,
+       COUNT(*) AS lines
+FROM amounts GROUP BY product_code
+"""
