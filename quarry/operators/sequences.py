@@ -35,23 +35,20 @@ def carry_forward(df: DataFrame, groups: Sequence[str], order: str, value: str,
             .drop("_bucket", "_fill", "_carry"))
 
 
-def previous_value(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, out: str,
-                   bucket: Column) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row by ``order`` within ``groups`` (NULL for the first).
+def running_max_before(df: DataFrame, order: str, value: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows strictly earlier in ``order`` (global).
 
-    Inside a bucket this is ``lag``; the first row of a bucket takes the last value of
-    the nearest earlier non-empty bucket, looked up in a table of one row per bucket.
+    ``order`` must be unique per row (aggregate ties first) and ``bucket`` a
+    non-decreasing function of it. Inside each bucket a window takes the running
+    maximum of earlier rows; the maxima of earlier buckets come from a table with one
+    row per bucket.
     """
-    keys = list(groups)
-    ords = list(order)
     b = df.withColumn("_bucket", bucket)
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*ords)
-    b = b.withColumn("_lag", F.lag(value).over(inside)) \
-         .withColumn("_first", F.row_number().over(inside) == 1)
-    last_of = (b.groupBy(*keys, "_bucket")
-               .agg(F.max_by(value, F.struct(*ords)).alias("_last")))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_of.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-    return (b.join(carry, [*keys, "_bucket"], "left")
-            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
-            .drop("_bucket", "_lag", "_first", "_carry"))
+    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_within", F.max(value).over(inside))
+    per_bucket = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    return (b.join(carry, "_bucket", "left")
+            .withColumn(out, F.greatest("_within", "_carry"))
+            .drop("_bucket", "_within", "_carry"))
