@@ -22,14 +22,10 @@ joined AS (
 )
 """
 
-CURRENT_ORDERS_SQL = """
-SELECT order_number, arg_max(order_date, updated_at) AS order_date,
-       arg_max(required_date, updated_at) AS required_date,
-       arg_max(shipped_date, updated_at) AS shipped_date, arg_max(status, updated_at) AS status,
-       arg_max(comments, updated_at) AS comments,
-       arg_max(customer_number, updated_at) AS customer_number, max(updated_at) AS updated_at,
-       COUNT(DISTINCT updated_at) AS versions
-FROM order_headers GROUP BY order_number
+CURRENT_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+versions AS (SELECT order_number, COUNT(DISTINCT updated_at) AS versions FROM order_headers GROUP BY 1)
+SELECT c.*, v.versions FROM current_orders c JOIN versions v USING (order_number)
 """
 
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
