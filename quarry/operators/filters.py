@@ -19,12 +19,14 @@ def drop_header_lines(df: DataFrame, headers: Iterable[str] | DataFrame,
     """Drop every row whose ``column`` equals a header text, wherever it occurs.
 
     Headers are matched by value, so a header repeated in the middle of a file goes too.
-    ``headers`` is either the literal header texts or a DataFrame of them in its first
-    column (for example :func:`first_lines`); the latter is joined as a broadcast
-    anti-join, which is safe because there is at most one header per file.
+    ``headers`` is either the literal header texts or a DataFrame of them, in its
+    column named ``column`` (for example :func:`first_lines`), or else in its first
+    column; it is joined as a broadcast anti-join, which is safe because there is at
+    most one header per file.
     """
     if isinstance(headers, DataFrame):
-        texts = headers.select(F.col(headers.columns[0]).alias("_header")).distinct()
+        source = column if column in headers.columns else headers.columns[0]
+        texts = headers.select(F.col(source).alias("_header")).distinct()
         return df.join(F.broadcast(texts), F.col(column) == F.col("_header"), "left_anti")
     texts = list(headers)
     return df.filter(~F.coalesce(F.col(column).isin(texts), F.lit(False)))
