@@ -300,17 +300,18 @@ def orders_by_user_predicate(spark: SparkSession, data_dir: str,
     return filter_by_function(orders, predicate)
 
 
-def approx_monthly_active_customers(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
     """Per month: exact non-cancelled orders and an estimate of distinct ordering customers.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (0.5% by default, so a 2% error
-    bound is four standard deviations); its registers merge map-side, so no per-customer
+    One HyperLogLog sketch per month (DataSketches, ``lg_config_k`` 16: relative standard
+    error about 0.4%, so a 2% bound is five standard errors). Small months are counted
+    exactly by the sketch's list mode. Sketches merge map-side, so no per-customer
     shuffle is needed.
     """
     orders = current_orders_of(spark, data_dir).filter(F.col("status") != "Cancelled")
     return orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_number", rsd).alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", lg_config_k)).alias("customers"))
 
 
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
