@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits, with optional spaces around it.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 # An optionally signed decimal number such as 136, 55.09, .5 or 7., spaces allowed around it.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 
 def _col(c: Column | str) -> Column:

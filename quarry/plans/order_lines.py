@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import parse_decimal, parse_integer, round_cents, round_cents_decimal
+from quarry.functions.numeric import parse_decimal, round_cents, round_cents_decimal
 from quarry.functions.text import is_blank
 from quarry.operators.aggregates import collect_by_key
 from quarry.operators.filters import drop_header_lines
@@ -47,6 +47,32 @@ def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_detail_lines")
 
 
+# A valid line as a whole: integer, product code (no comma), integer, decimal number,
+# integer, then optionally a comma and any further fields; spaces allowed around numbers.
+VALID_LINE_PATTERN = (r"\A *[+-]?[0-9]+ *,[^,]*, *[+-]?[0-9]+ *, *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *,"
+                      r" *[+-]?[0-9]+ *(,(?s:.*))?\z")
+
+
+def _parsed_fields() -> dict:
+    """Field expressions over one split of the line; the casts also reject numbers that
+    overflow their type. Only meaningful where the line matches the valid-line pattern."""
+    fields = F.split(F.col("value"), ",", -1)
+    return {
+        "order_number": F.get(fields, 0).try_cast("bigint"),
+        "product_code": F.get(fields, 1),
+        "quantity": F.get(fields, 2).try_cast("int"),
+        "price_each": F.get(fields, 3).try_cast(MONEY),
+        "order_line_number": F.get(fields, 4).try_cast("int"),
+        "discount_text": F.get(fields, 5),
+    }
+
+
+def _is_valid(parsed: dict):
+    return (F.col("value").rlike(VALID_LINE_PATTERN) & parsed["order_number"].isNotNull()
+            & parsed["quantity"].isNotNull() & parsed["price_each"].isNotNull()
+            & parsed["order_line_number"].isNotNull())
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every input line with its ``kind`` (header, blank, valid, bad) and parsed fields.
 
@@ -55,35 +81,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     raw sixth field, if any). Parsed fields are NULL on lines that are not valid. This is
     a narrow projection: no shuffle.
     """
-    fields = F.split(F.col("value"), ",", -1)
-    order_number = parse_integer(F.get(fields, 0), "bigint")
-    product = F.get(fields, 1)
-    quantity = parse_integer(F.get(fields, 2), "int")
-    price = parse_decimal(F.get(fields, 3), MONEY)
-    line_no = parse_integer(F.get(fields, 4), "int")
-    parsed_ok = ((F.size(fields) >= 5) & order_number.isNotNull() & quantity.isNotNull()
-                 & price.isNotNull() & line_no.isNotNull())
+    parsed = _parsed_fields()
     kind = (F.when(F.col("value").isin(list(HEADERS)), F.lit(KIND_HEADER))
             .when(F.col("value").isNull() | is_blank("value"), F.lit(KIND_BLANK))
-            .when(parsed_ok, F.lit(KIND_VALID))
+            .when(_is_valid(parsed), F.lit(KIND_VALID))
             .otherwise(F.lit(KIND_BAD)))
-    valid = kind == KIND_VALID
-    return lines.select(
-        "*",
-        kind.alias("kind"),
-        F.when(valid, order_number).alias("order_number"),
-        F.when(valid, product).alias("product_code"),
-        F.when(valid, quantity).alias("quantity"),
-        F.when(valid, price).alias("price_each"),
-        F.when(valid, line_no).alias("order_line_number"),
-        F.when(valid, F.get(fields, 5)).alias("discount_text"),
-    )
+    out = lines.withColumn("kind", kind)
+    valid = F.col("kind") == KIND_VALID
+    return out.select("*", *[F.when(valid, e).alias(n) for n, e in parsed.items()])
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines only, with parsed fields and ``amount`` = quantity × price (exact cents)."""
-    return (classify_lines(lines)
-            .filter(F.col("kind") == KIND_VALID)
+    """Valid lines only, with parsed fields and ``amount`` = quantity × price (exact cents).
+
+    Validity is one regular expression over the whole line plus the casts, evaluated in
+    the scan's filter; headers and blank lines never match it. Each surviving line is
+    split once for its fields.
+    """
+    parsed = _parsed_fields()
+    kept = lines.filter(_is_valid(parsed))
+    return (kept.select("*", F.lit(KIND_VALID).alias("kind"), *[e.alias(n) for n, e in parsed.items()])
             .withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(MONEY)))
 
 
