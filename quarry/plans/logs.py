@@ -44,6 +44,31 @@ def _event_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
 
 
+def entry_fields(value: Column | None = None) -> dict[str, Column]:
+    """Fields of an entry line, cut with string functions after one pattern match.
+
+    ``is_entry`` is the single regular-expression test (plus a real time); the level,
+    time, thread, logger and message are then fixed-position substrings and splits at
+    the first ``]`` and the first `` - `` (only meaningful where ``is_entry`` holds).
+    """
+    v = F.col("value") if value is None else value
+    time_text = F.substring(v, 9, 23)
+    rest = F.substring(v, 34, 1 << 30)  # after "[LEVEL] yyyy-MM-dd HH:mm:ss.SSS ["
+    thread = F.substring_index(rest, "]", 1)
+    after_thread = F.substring(rest, F.length(thread) + 3, 1 << 30)
+    logger = F.substring_index(after_thread, " - ", 1)
+    message = F.substring(after_thread, F.length(logger) + 4, 1 << 30)
+    event_time = _event_time(time_text)
+    return {
+        "is_entry": v.rlike(ENTRY_PATTERN) & event_time.isNotNull(),
+        "level": F.rtrim(F.substring(v, 2, 5)),
+        "event_time": event_time,
+        "thread": thread,
+        "logger": logger,
+        "message": message,
+    }
+
+
 def log_level_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """DEBUG lines followed by ERROR lines as one bag; a line with both appears twice."""
     log = load_log(spark, data_dir)
@@ -86,17 +111,12 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Deduplicated lines with entry fields parsed and ``owner``: the line number of the
     entry each line belongs to (itself for entries, the nearest earlier entry for other
     non-blank lines, NULL for blank lines and lines before a file's first entry)."""
-    entry_time = _event_time(F.regexp_extract("value", ENTRY_PATTERN, 2))
-    is_entry = F.col("value").rlike(ENTRY_PATTERN) & entry_time.isNotNull()
+    fields = entry_fields()
     parsed = lines.select(
         "log_file", "line_number", "received_at", "value",
-        is_entry.alias("is_entry"),
+        fields["is_entry"].alias("is_entry"),
         is_blank("value").alias("is_blank"),
-        F.rtrim(F.regexp_extract("value", ENTRY_PATTERN, 1)).alias("level"),
-        entry_time.alias("event_time"),
-        F.regexp_extract("value", ENTRY_PATTERN, 3).alias("thread"),
-        F.regexp_extract("value", ENTRY_PATTERN, 4).alias("logger"),
-        F.regexp_extract("value", ENTRY_PATTERN, 5).alias("message"))
+        *[fields[name].alias(name) for name in ("level", "event_time", "thread", "logger", "message")])
     parsed = parsed.withColumn("_entry_line", F.when(F.col("is_entry"), F.col("line_number")))
     owned = carry_forward(parsed, ["log_file"], "line_number", "_entry_line", "owner",
                           F.floor(F.col("line_number") / LINE_CHUNK))
@@ -181,9 +201,9 @@ def top_error_loggers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def entry_lags(log: DataFrame) -> DataFrame:
     """Per entry line (level and parsable time): earliest arrival and lag in seconds."""
-    entry_time = _event_time(F.regexp_extract("value", ENTRY_PATTERN, 2))
-    entries = log.filter(F.col("value").rlike(ENTRY_PATTERN)).withColumn("event_time", entry_time) \
-        .filter(F.col("event_time").isNotNull())
+    fields = entry_fields()
+    entries = log.select("log_file", "line_number", "received_at", fields["event_time"].alias("event_time"),
+                         fields["is_entry"].alias("_entry")).filter(F.col("_entry"))
     first = entries.groupBy("log_file", "line_number").agg(
         F.min("received_at").alias("received_at"), F.min("event_time").alias("event_time"))
     lag = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at")) / F.lit(1e6)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sequences import running_max_before
-from quarry.plans.logs import ENTRY_PATTERN, TIME_FORMAT
+from quarry.plans.logs import entry_fields
 from quarry.session import scratch_path
 from quarry.sources.files import table_path
 from quarry.streaming.aggregates import watch_path
@@ -30,13 +30,10 @@ DELAY_MINUTES = 30
 
 
 def _entries(lines: DataFrame) -> DataFrame:
-    event_time = F.try_to_timestamp(F.regexp_extract("value", ENTRY_PATTERN, 2),
-                                    F.lit(TIME_FORMAT)).cast("timestamp_ntz")
-    level = F.rtrim(F.regexp_extract("value", ENTRY_PATTERN, 1))
-    return (lines.filter(F.col("value").rlike(ENTRY_PATTERN))
-            .select("log_file", "line_number", "received_at", level.alias("level"),
-                    event_time.alias("event_time"))
-            .filter(F.col("event_time").isNotNull()))
+    fields = entry_fields()
+    return (lines.select("log_file", "line_number", "received_at", fields["level"].alias("level"),
+                         fields["event_time"].alias("event_time"), fields["is_entry"].alias("_entry"))
+            .filter(F.col("_entry")).drop("_entry"))
 
 
 def classify_arrivals(lines: DataFrame, prior_max: Column | None = None,
