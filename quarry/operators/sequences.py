@@ -19,17 +19,16 @@ def carry_forward(df: DataFrame, groups: Sequence[str], order: str, value: str,
     """Add ``out``: the last non-null ``value`` at or before each row, by ``order`` within ``groups``.
 
     ``bucket`` must be a non-decreasing function of ``order`` (for example
-    ``floor(line_number / 65536)``); it bounds the size of each window partition.
+    ``floor(line_number / 65536)``); it bounds the size of each window partition. The
+    per-bucket tails are aggregated from the windowed rows, which are already
+    partitioned by (groups, bucket), so the input is read and shuffled once.
     """
     keys = list(groups)
-    b = df.withColumn("_bucket", bucket)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_fill", F.last(value, ignorenulls=True).over(inside))
-    tails = (b.filter(F.col(value).isNotNull()).groupBy(*keys, "_bucket")
-             .agg(F.max_by(value, order).alias("_tail")))
-    buckets = b.select(*keys, "_bucket").distinct().join(tails, [*keys, "_bucket"], "left")
+    b = df.withColumn("_bucket", bucket).withColumn("_fill", F.last(value, ignorenulls=True).over(inside))
+    tails = b.groupBy(*keys, "_bucket").agg(F.max_by("_fill", order).alias("_tail"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select(*keys, "_bucket", F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
+    carry = tails.select(*keys, "_bucket", F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
     return (b.join(carry, [*keys, "_bucket"], "left")
             .withColumn(out, F.coalesce(F.col("_fill"), F.col("_carry")))
             .drop("_bucket", "_fill", "_carry"))
