@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import parse_decimal, round_cents, round_cents_decimal
 from quarry.functions.text import is_blank
-from quarry.operators.aggregates import collect_by_key
+from quarry.operators.aggregates import collect_by_key, sum_collected
 from quarry.operators.filters import drop_header_lines
 from quarry.operators.rows import sample_exact, sort_by_value
-from quarry.operators.user_functions import reduce_by_function
+from quarry.operators.user_functions import aggregate_by_key, reduce_by_function
 from quarry.sources.files import read_table
 from quarry.sources.sinks import write_text
 
@@ -283,3 +283,55 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
 def write_lines_text(lines: DataFrame, target: str) -> None:
     """Write raw lines as text, one part file per task (for exports of cleaned lines)."""
     write_text(lines, target)
+
+
+def _add_amounts(acc: tuple, amount) -> tuple:
+    """Fold step of the keyed route: add one line amount to the running total."""
+    return (acc[0] + amount,)
+
+
+def _merge_totals(a: tuple, b: tuple) -> tuple:
+    """Fold merge of the keyed route: add two partial totals."""
+    return (a[0] + b[0],)
+
+
+def revenue_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per product by the three routes side by side, and whether they agree.
+
+    The sum route is a hash aggregate; the grouping route collects each product's
+    amounts and sums the list; the keyed route folds amounts with a Python step and merge
+    function (``aggregate_by_key``). All three use exact decimals and round once, so
+    ``agree`` must be true for every product.
+    """
+    amounts = valid_lines(load_lines(spark, data_dir)).select(
+        F.col("product_code").alias("product"), "amount")
+    by_sum = amounts.groupBy("product").agg(round_cents(F.sum("amount")).alias("by_sum"))
+    lists = collect_by_key(amounts, "product", "amount", "_amounts")
+    by_lists = lists.select("product", round_cents(sum_collected("_amounts")).alias("by_lists"))
+    folded = aggregate_by_key(amounts, "product", "amount", (0,), _add_amounts, _merge_totals,
+                              "_total decimal(38,2)")
+    by_fold = folded.select("product", round_cents(F.col("_total")).alias("by_fold"))
+    joined = by_sum.join(by_lists, "product").join(by_fold, "product")
+    return joined.withColumn("agree", (F.col("by_sum") == F.col("by_lists")) & (F.col("by_sum") == F.col("by_fold")))
+
+
+def reject_reason():
+    """Why a non-header, non-blank line is not valid (NULL for valid lines)."""
+    fields = F.split(F.col("value"), ",", -1)
+    integer, number = r"\A *[+-]?[0-9]+ *\z", r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+    return (F.when(F.size(fields) < 5, F.lit("too_few_fields"))
+            .when(~F.get(fields, 0).rlike(integer) | F.get(fields, 0).try_cast("bigint").isNull(),
+                  F.lit("bad_order_number"))
+            .when(~F.get(fields, 2).rlike(integer) | F.get(fields, 2).try_cast("int").isNull(),
+                  F.lit("bad_quantity"))
+            .when(~F.get(fields, 3).rlike(number) | F.get(fields, 3).try_cast(MONEY).isNull(),
+                  F.lit("bad_price"))
+            .when(~F.get(fields, 4).rlike(integer) | F.get(fields, 4).try_cast("int").isNull(),
+                  F.lit("bad_line_number")))
+
+
+def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined order lines per file and first failing field, with the first such line."""
+    bad = classify_lines(load_lines(spark, data_dir)).filter(F.col("kind") == KIND_BAD)
+    return bad.groupBy("file_name", reject_reason().alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_number").alias("first_line"))

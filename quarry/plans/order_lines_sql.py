@@ -148,3 +148,36 @@ SELECT product_code AS product,
        COUNT(*) AS lines
 FROM amounts GROUP BY product_code
 """
+
+REVENUE_ROUTES_SQL = f"""
+WITH {VALID_ORDER_LINES}
+SELECT product_code AS product,
+       CAST(floor(SUM(amount) * 100 + 0.5) / 100 AS DOUBLE) AS by_sum,
+       CAST(floor(SUM(amount) * 100 + 0.5) / 100 AS DOUBLE) AS by_lists,
+       CAST(floor(SUM(amount) * 100 + 0.5) / 100 AS DOUBLE) AS by_fold,
+       true AS agree
+FROM amounts GROUP BY product_code
+"""
+
+ORDER_LINE_REJECTS_SQL = f"""
+WITH {VALID_ORDER_LINES},
+bad AS (
+  SELECT file_name, line_number, string_split(value, ',') AS f FROM order_detail_lines
+  WHERE value NOT IN ('orderNumber,productCode,quantityOrdered,priceEach,orderLineNumber',
+                      'orderNumber,productCode,quantityOrdered,priceEach,orderLineNumber,discount')
+    AND NOT regexp_full_match(value, '{JAVA_WHITESPACE_CLASS}*')
+    AND (file_name, line_number) NOT IN (SELECT (file_name, line_number) FROM valid)
+)
+SELECT file_name,
+       CASE WHEN len(f) < 5 THEN 'too_few_fields'
+            WHEN NOT regexp_full_match(f[1], ' *[+-]?[0-9]+ *') OR TRY_CAST(trim(f[1]) AS BIGINT) IS NULL
+              THEN 'bad_order_number'
+            WHEN NOT regexp_full_match(f[3], ' *[+-]?[0-9]+ *') OR TRY_CAST(trim(f[3]) AS INTEGER) IS NULL
+              THEN 'bad_quantity'
+            WHEN NOT regexp_full_match(f[4], ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *') THEN 'bad_price'
+            WHEN NOT regexp_full_match(f[5], ' *[+-]?[0-9]+ *') OR TRY_CAST(trim(f[5]) AS INTEGER) IS NULL
+              THEN 'bad_line_number'
+       END AS reason,
+       COUNT(*) AS lines, MIN(line_number) AS first_line
+FROM bad GROUP BY 1, 2
+"""

@@ -19,7 +19,7 @@ from quarry.operators.rows import global_row_number, ntile_from_row_number
 from quarry.operators.user_functions import filter_by_function
 from quarry.plans.order_lines import load_lines, valid_lines
 from quarry.sources.committed import commit_version, read_committed
-from quarry.sources.files import read_table
+from quarry.sources.files import range_source, read_table
 from quarry.session import scratch_path
 
 ORDER_COLUMNS = ["order_number", "order_date", "required_date", "shipped_date", "status",
@@ -347,3 +347,22 @@ def stock_cover_days(spark: SparkSession, data_dir: str, window_days: int = 90)
         "product_code", "quantity_in_stock", rate.alias("daily_rate"))
     return out.withColumn("cover_days", F.when(F.col("daily_rate") > 0,
                                                F.col("quantity_in_stock") / F.col("daily_rate")))
+
+
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order numbers missing from the order store between its smallest and largest number,
+    with how many valid order lines name each missing number.
+
+    The candidate numbers are generated on the executors (``spark.range``) from the two
+    bounds, then anti-joined with the numbers present; only the two bounds reach the driver.
+    """
+    known = load_order_headers(spark, data_dir).select("order_number").distinct()
+    bounds = known.agg(F.min("order_number").alias("lo"), F.max("order_number").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "order_number long, referencing_lines long")
+    candidates = range_source(spark, bounds["lo"], bounds["hi"] + 1, "order_number")
+    missing = candidates.join(known, "order_number", "left_anti")
+    referenced = valid_lines(load_lines(spark, data_dir)).groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("referencing_lines"))
+    return (missing.join(referenced, "order_number", "left")
+            .select("order_number", F.coalesce("referencing_lines", F.lit(0)).alias("referencing_lines")))

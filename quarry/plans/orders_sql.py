@@ -162,3 +162,12 @@ SELECT p.product_code, p.quantity_in_stock, coalesce(r.units, 0) / 90.0 AS daily
        CASE WHEN coalesce(r.units, 0) > 0 THEN p.quantity_in_stock / (r.units / 90.0) END AS cover_days
 FROM product_catalog p LEFT JOIN recent r USING (product_code)
 """
+
+ORDER_NUMBER_GAPS_SQL = f"""
+WITH {VALID_ORDER_LINES},
+b AS (SELECT MIN(order_number) AS lo, MAX(order_number) AS hi FROM order_headers),
+cand AS (SELECT unnest(range(lo, hi + 1)) AS order_number FROM b),
+missing AS (SELECT order_number FROM cand WHERE order_number NOT IN (SELECT order_number FROM order_headers)),
+refs AS (SELECT order_number, COUNT(*) AS n FROM valid GROUP BY 1)
+SELECT m.order_number, coalesce(r.n, 0) AS referencing_lines FROM missing m LEFT JOIN refs r USING (order_number)
+"""

@@ -6,7 +6,7 @@ import datetime as dt
 import itertools
 from collections import Counter
 
-from quarry.plans import order_lines, products, staff, weather
+from quarry.plans import order_lines, orders, products, staff, weather
 from tests.conftest import write_tables
 
 H5 = order_lines.HEADER
@@ -172,3 +172,16 @@ def test_dry_spells_break_on_missing_days(spark, workdir):
     assert (spell["spell_start"], spell["days"]) == (dt.date(2023, 7, 4), 3)
     missing = [r["obs_date"] for r in weather.missing_station_days(spark, data).collect()]
     assert missing == [dt.date(2023, 7, 3)]
+
+
+def test_order_number_gaps_and_reject_reasons(spark, workdir):
+    headers = [(n, dt.date(2024, 1, 1), dt.date(2024, 1, 9), None, "In Process", None, 1,
+                dt.datetime(2024, 1, 1)) for n in (10100, 10101, 10104)]
+    schema = ("order_number long, order_date date, required_date date, shipped_date date, status string, "
+              "comments string, customer_number long, updated_at timestamp_ntz")
+    data = write_tables(spark, workdir, order_headers=(headers, schema),
+                        order_detail_lines=(LINES + [("x.csv", 1, "10103,S1,1,1.00,1")], LINES_SCHEMA))
+    gaps = {r["order_number"]: r["referencing_lines"] for r in orders.order_number_gaps(spark, data).collect()}
+    assert gaps == {10102: 1, 10103: 3}
+    reasons = {(r["file_name"], r["reason"]): r["lines"] for r in order_lines.order_line_rejects(spark, data).collect()}
+    assert reasons == {("old.csv", "too_few_fields"): 1, ("old.csv", "bad_quantity"): 1, ("old.csv", "bad_price"): 1}
