@@ -27,6 +27,8 @@ from quarry.operators.aggregates import collect_by_key, sum_collected
 from quarry.operators.filters import drop_header_lines
 from quarry.operators.rows import sample_exact, sort_by_value
 from quarry.operators.user_functions import aggregate_by_key, reduce_by_function
+from quarry.operators.joins import small_side
+from quarry.session import cut_lineage
 from quarry.sources.files import read_table
 from quarry.sources.sinks import write_text
 
@@ -107,8 +109,8 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file, whether its first line is the header with a discount field.
 
-    A partial ``min_by`` aggregate gives one small row per file; Spark's adaptive
-    execution broadcasts it when joined back, after measuring its real size.
+    A partial ``min_by`` aggregate: each task reduces its lines to one row per file
+    before the shuffle.
     """
     first = lines.groupBy("file_name").agg(F.min_by("value", "line_number").alias("_first"))
     return first.select("file_name", (F.col("_first") == HEADER_WITH_DISCOUNT).alias("_has_discount"))
@@ -120,7 +122,10 @@ def with_discount(valid: DataFrame, lines: DataFrame) -> DataFrame:
     With the discount layout the sixth field is the discount; an empty or non-numeric
     field, or any field in a five-field file, gives NULL.
     """
-    layouts = file_layouts(lines)
+    # One row per file: materialised once in the shared checkpoint folder, then broadcast
+    # after a count proves it small, so the lines are never shuffled by file name (a
+    # single file may hold a large share of all lines).
+    layouts = small_side(cut_lineage(file_layouts(lines)))
     joined = valid.join(layouts, "file_name", "left")
     exact = F.when(F.col("_has_discount"), parse_decimal(F.col("discount_text"), DISCOUNT_DECIMAL))
     return (joined.withColumn("discount_exact", exact)

@@ -159,7 +159,7 @@ SELECT product_code AS product,
 FROM amounts GROUP BY product_code
 """
 
-ORDER_LINE_REJECTS_SQL = f"""
+ORDER_LINE_REJECTS_SQL = rf"""
 WITH {VALID_ORDER_LINES},
 bad AS (
   SELECT file_name, line_number, string_split(value, ',') AS f FROM order_detail_lines

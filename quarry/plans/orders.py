@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import small_side
 from quarry.operators.rows import global_row_number, ntile_from_row_number
 from quarry.operators.user_functions import filter_by_function
 from quarry.plans.order_lines import load_lines, valid_lines
@@ -221,7 +222,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product line and year, with the previous year's revenue and growth."""
     joined = lines_with_orders(spark, data_dir)
-    catalog = read_table(spark, data_dir, "product_catalog").select("product_code", "product_line")
+    catalog = small_side(read_table(spark, data_dir, "product_catalog").select("product_code", "product_line"))
     yearly = (joined.join(catalog, "product_code")
               .groupBy("product_line", F.year("order_date").alias("year"))
               .agg(F.sum("amount").alias("_revenue"))
@@ -317,15 +318,16 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str, lg_confi
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines whose order number has no header or whose product code is not in the catalog.
 
-    Existence is tested with left-semi style flags: the distinct order numbers and
-    product codes are joined, each side reduced to one row per key first.
+    Existence is tested with outer-join flags: the distinct order numbers are joined by
+    order number (not skewed), and the catalog, a reference table, is broadcast after a
+    size check so the lines are not shuffled by their hot product code.
     """
     lines = valid_lines(load_lines(spark, data_dir)).select(
         "file_name", "line_number", "order_number", "product_code")
     known_orders = load_order_headers(spark, data_dir).select(
         "order_number", F.lit(True).alias("_has_order")).distinct()
-    known_products = read_table(spark, data_dir, "product_catalog").select(
-        "product_code", F.lit(True).alias("_has_product"))
+    known_products = small_side(read_table(spark, data_dir, "product_catalog").select(
+        "product_code", F.lit(True).alias("_has_product")))
     flagged = (lines.join(known_orders, "order_number", "left")
                .join(known_products, "product_code", "left")
                .select("file_name", "line_number", "order_number", "product_code",
