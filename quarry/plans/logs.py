@@ -18,7 +18,7 @@ from quarry.functions.text import is_blank
 from quarry.operators.filters import filter_contains
 from quarry.operators.rows import sort_by_value, union_all
 from quarry.operators.sequences import carry_forward
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.files import read_table, read_text
 from quarry.sources.sinks import foreach_rows, write_text
 
@@ -124,9 +124,8 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
         .drop("_entry_line")
 
 
-def log_entries(log: DataFrame) -> DataFrame:
-    """One row per entry with its attached continuation lines counted and joined."""
-    lines = classify_log_lines(first_arrivals(log))
+def entries_of(lines: DataFrame) -> DataFrame:
+    """One row per entry of classified lines, with its attached lines counted and joined."""
     extra = (lines.filter(~F.col("is_entry") & F.col("owner").isNotNull())
              .groupBy("log_file", F.col("owner").alias("line_number"))
              .agg(F.count(F.lit(1)).cast("int").alias("extra_lines"),
@@ -141,13 +140,22 @@ def log_entries(log: DataFrame) -> DataFrame:
                     "received_at"))
 
 
-def orphan_log_lines(log: DataFrame) -> DataFrame:
-    """Non-blank, non-entry lines that come before the first entry of their file."""
-    lines = classify_log_lines(first_arrivals(log))
+def orphans_of(lines: DataFrame) -> DataFrame:
+    """Classified lines that are neither entries nor blank and come before a file's first entry."""
     return lines.filter(~F.col("is_entry") & ~F.col("is_blank") & F.col("owner").isNull()).select(
         "log_file", "line_number", "value")
 
 
+def log_entries(log: DataFrame) -> DataFrame:
+    """One row per entry with its attached continuation lines counted and joined."""
+    return entries_of(classify_log_lines(first_arrivals(log)))
+
+
+def orphan_log_lines(log: DataFrame) -> DataFrame:
+    """Non-blank, non-entry lines that come before the first entry of their file."""
+    return orphans_of(classify_log_lines(first_arrivals(log)))
+
+
 ENTRY_COLUMNS = ["log_file", "line_number", "level", "event_time", "thread", "logger", "message",
                  "extra_lines", "detail"]
 
@@ -159,9 +167,11 @@ def parsed_log_entries(spark: SparkSession, data_dir: str, target: str | None =
     checkpoint folder by default) and returns the entries read back.
     """
     path = target or scratch_path(spark, "log_entries")
-    log = load_log(spark, data_dir)
-    log_entries(log).select(*ENTRY_COLUMNS).write.mode("errorifexists").parquet(f"{path}/entries")
-    orphan_log_lines(log).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    # Both outputs come from the same classified lines; materialising them once in the
+    # shared checkpoint folder avoids deduplicating and ordering the log twice.
+    lines = cut_lineage(classify_log_lines(first_arrivals(load_log(spark, data_dir))))
+    entries_of(lines).select(*ENTRY_COLUMNS).write.mode("errorifexists").parquet(f"{path}/entries")
+    orphans_of(lines).write.mode("errorifexists").parquet(f"{path}/quarantine")
     return spark.read.parquet(f"{path}/entries")
 
 

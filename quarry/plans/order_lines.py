@@ -30,7 +30,6 @@ from quarry.operators.user_functions import aggregate_by_key, reduce_by_function
 from quarry.operators.joins import small_side
 from quarry.session import cut_lineage
 from quarry.sources.files import read_table
-from quarry.sources.sinks import write_text
 
 # Header line of the five-field layout and of the later six-field layout with discount.
 HEADER = "orderNumber,productCode,quantityOrdered,priceEach,orderLineNumber"
@@ -285,11 +284,6 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
             .select("product", "lines", (F.col("lines") / total).alias("share")))
 
 
-def write_lines_text(lines: DataFrame, target: str) -> None:
-    """Write raw lines as text, one part file per task (for exports of cleaned lines)."""
-    write_text(lines, target)
-
-
 def _add_amounts(acc: tuple, amount) -> tuple:
     """Fold step of the keyed route: add one line amount to the running total."""
     return (acc[0] + amount,)
