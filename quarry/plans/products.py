@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.joins import small_side
 from quarry.operators.rows import top_k_per_group
 from quarry.plans.order_lines import MONEY, load_lines, revenue_by_product, valid_lines
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.committed import commit_version, read_committed
 from quarry.sources.files import read_table
 
@@ -173,9 +173,14 @@ def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order number: the set of distinct product codes on its valid lines."""
+    """One row per order number: the set of distinct product codes on its valid lines.
+
+    FP-growth passes over the baskets several times, so they are materialised once in
+    the shared checkpoint folder instead of being re-derived from the lines each time.
+    """
     pairs = valid_lines(load_lines(spark, data_dir)).select("order_number", "product_code").distinct()
-    return pairs.groupBy("order_number").agg(F.array_sort(F.collect_list("product_code")).alias("items"))
+    return cut_lineage(pairs.groupBy("order_number").agg(
+        F.array_sort(F.collect_list("product_code")).alias("items")))
 
 
 def _frequent_itemsets(basket_df: DataFrame, min_count: int) -> DataFrame:

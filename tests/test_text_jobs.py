@@ -150,3 +150,14 @@ def test_error_bursts_split_on_gaps_over_five_minutes(spark, workdir):
     data = write_tables(spark, workdir, app_log_lines=(rows, LOG_SCHEMA))
     bursts = sorted((r["first_line"], r["errors"]) for r in logs.error_bursts(spark, data).collect())
     assert bursts == [(1, 3), (4, 2)]
+
+
+def test_messages_differing_only_in_values_share_a_template(spark, workdir):
+    # Made-up log messages for the test.
+    texts = ["Payment declined for order 45150: code 631", "Payment declined for order 7: code 12",
+             "User abc logged in from 10.0.0.1", "User abc logged in from 192.168.1.20"]
+    rows = [("h1", i + 1, _ts(i), _entry("WARN ", i, t)) for i, t in enumerate(texts)]
+    data = write_tables(spark, workdir, app_log_lines=(rows, LOG_SCHEMA))
+    got = {(r["level"], r["template"]): r["entries"] for r in logs.log_message_templates(spark, data).collect()}
+    assert got == {("WARN", "Payment declined for order <NUM>: code <NUM>"): 2,
+                   ("WARN", "User abc logged in from <IP>"): 2}
