@@ -47,9 +47,13 @@ def customers_first_name_prefix(spark: SparkSession, data_dir: str, prefix: str
 
 # ------------------------------------------------------------------ CSV round trip
 
+# The writer puts an empty string as "" and NULL as nothing. Spark's reader returns its
+# null marker for both unless quoted empties get their own value: this character, which a
+# text sheet never holds, is read for "" and turned back into an empty string.
+EMPTY_MARKER = "\u0000"
 # Reader options that match what ``write_csv`` produces: quotes are doubled inside quoted
-# fields (not backslash-escaped), and quoted fields may span lines.
-CSV_READ_OPTIONS = {"escape": '"', "multiLine": "true"}
+# fields (not backslash-escaped), quoted fields may span lines, and "" is kept apart from NULL.
+CSV_READ_OPTIONS = {"escape": '"', "multiLine": "true", "emptyValue": EMPTY_MARKER}
 
 
 def read_csv_keeping_text(spark: SparkSession, uri: str, options: dict | None = None) -> DataFrame:
@@ -67,7 +71,7 @@ def read_csv_keeping_text(spark: SparkSession, uri: str, options: dict | None =
     raw = spark.read.option("header", "true").options(**opts).schema(text_schema).csv(uri)
     typed = [f for f in inferred if not isinstance(f.dataType, T.StringType)]
     if not typed:
-        return raw
+        return raw.select(*[_unmark_empty(f.name, opts) for f in inferred])
     checks = []
     for f in typed:
         back = F.col(f.name).try_cast(f.dataType).cast("string")
@@ -76,7 +80,15 @@ def read_csv_keeping_text(spark: SparkSession, uri: str, options: dict | None =
     flags = raw.agg(*checks).first().asDict()
     keep = {f.name: f.dataType for f in typed if flags.get(f.name) in (True, None)}
     return raw.select(*[F.col(f.name).cast(keep[f.name]).alias(f.name) if f.name in keep
-                        else F.col(f.name) for f in inferred])
+                        else _unmark_empty(f.name, opts) for f in inferred])
+
+
+def _unmark_empty(name: str, options: dict):
+    """A text column with the reader's empty-value marker turned back into ''."""
+    marker = options.get("emptyValue")
+    if not marker:
+        return F.col(name)
+    return F.when(F.col(name) == marker, F.lit("")).otherwise(F.col(name)).alias(name)
 
 
 def customer_csv_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -124,15 +136,18 @@ def _with_rep_known(spark: SparkSession, data_dir: str, customers: DataFrame) ->
     return joined.withColumn("rep_known", known).drop("_rep", "_known")
 
 
-def clean_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated, normalised customer table with ``rep_known``."""
+def cleaned_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated, normalised customer table with ``rep_known`` (not written)."""
     customers = cleaned_customers(spark, data_dir)
     return _with_rep_known(spark, data_dir, customers).select(*CUSTOMER_COLUMNS, "rep_known")
 
 
-def write_clean_customer_records(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Write the cleaned customer table as Parquet to ``target``."""
-    clean_customer_records(spark, data_dir).write.mode("errorifexists").parquet(target)
+def clean_customer_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the cleaned customer table as Parquet (under ``target``, or a new folder in the
+    shared checkpoint folder) and return it as written."""
+    path = target or scratch_path(spark, "clean_customers")
+    cleaned_customer_table(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +162,7 @@ def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_without_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose sales rep is missing or names no staff member, with the reason."""
-    customers = clean_customer_records(spark, data_dir)
+    customers = cleaned_customer_table(spark, data_dir)
     reason = F.when(F.col("sales_rep_employee_number").isNull(), F.lit("missing")) \
         .otherwise(F.lit("unknown"))
     return (customers.filter(F.col("sales_rep_employee_number").isNull() | ~F.col("rep_known"))

@@ -28,7 +28,7 @@ from quarry.operators.filters import drop_header_lines
 from quarry.operators.rows import sample_exact, sort_by_value
 from quarry.operators.user_functions import aggregate_by_key, reduce_by_function
 from quarry.operators.joins import small_side
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.files import read_table
 
 # Header line of the five-field layout and of the later six-field layout with discount.
@@ -178,16 +178,20 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                          k=k, rank="rank")
 
 
-def parsed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both layouts as one typed table of valid lines."""
-    return parsed_lines(load_lines(spark, data_dir))
+def parsed_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load both layouts into one typed table of valid lines plus a quarantine of bad lines,
+    written under ``target`` (a new folder in the shared checkpoint folder by default);
+    returns the typed table as written."""
+    path = target or scratch_path(spark, "order_lines")
+    written = write_parsed_order_lines(spark, load_lines(spark, data_dir), path)
+    return spark.read.parquet(written["order_lines"])
 
 
 def write_parsed_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, str]:
     """Write the typed table and the quarantine of bad lines under ``target``.
 
-    The classification is computed once per line; both outputs come from one cached
-    pass, and each folder is written by parallel tasks. Returns the two folder paths.
+    Each output is one parallel write; the quarantine re-reads the lines, which is
+    cheaper than materialising every classified line. Returns the two folder paths.
     """
     typed_path, bad_path = f"{target}/order_lines", f"{target}/quarantine"
     parsed_lines(lines).write.mode("errorifexists").parquet(typed_path)
