@@ -30,7 +30,6 @@ ERROR_MARKER = "[ERROR]"
 # " - " and the message.
 ENTRY_PATTERN = r"^\[(.{5})\] (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) \[([^\]]*)\] (.*?) - (.*)$"
 LEVEL_PATTERN = r"^\[(.{5})\]"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Lines of one file are ordered in chunks of this many line numbers (see sequences).
 LINE_CHUNK = 65536
 
@@ -40,8 +39,12 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_time(text: Column) -> Column:
-    """Parse the entry time as written (no zone); NULL when it is not a real time."""
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    """The entry time as written, with no zone; NULL when it is not a real time.
+
+    A direct cast to ``timestamp_ntz`` never passes through the session time zone, so a
+    wall-clock time inside a daylight-saving gap of that zone is kept as written.
+    """
+    return text.try_cast("timestamp_ntz")
 
 
 def entry_fields(value: Column | None = None) -> dict[str, Column]:

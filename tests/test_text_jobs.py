@@ -161,3 +161,15 @@ def test_messages_differing_only_in_values_share_a_template(spark, workdir):
     got = {(r["level"], r["template"]): r["entries"] for r in logs.log_message_templates(spark, data).collect()}
     assert got == {("WARN", "Payment declined for order <NUM>: code <NUM>"): 2,
                    ("WARN", "User abc logged in from <IP>"): 2}
+
+
+def test_entry_times_ignore_the_session_time_zone(spark, workdir):
+    rows = [("h1", 1, dt.datetime(2024, 3, 10, 2, 31), "[ERROR] 2024-03-10 02:30:00.123 [t] L - in a DST gap")]
+    data = write_tables(spark, workdir, app_log_lines=(rows, LOG_SCHEMA))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        entry = logs.parsed_log_entries(spark, data, f"{workdir}/p").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert entry["event_time"] == dt.datetime(2024, 3, 10, 2, 30, 0, 123000)
