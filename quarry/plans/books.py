@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import (code_points, is_all_digits, is_blank, is_not_blank,
-                                   is_stop_word, lowercase, strip_punctuation,
-                                   trim_control)
+from quarry.functions.text import (code_points, is_blank, is_not_blank, is_stop_word, lowercase,
+                                   strip_punctuation, trim_control)
 from quarry.operators.aggregates import count_by_key
 from quarry.operators.filters import filter_non_blank
 from quarry.operators.rows import sample_exact, sort_by_value, top_k_per_group
@@ -33,14 +32,22 @@ def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "book_lines")
 
 
+# A token survives when it holds a non-white-space character and is not only decimal
+# digits: the blank and digit tests of the cleaning order as one pattern.
+KEEP_TOKEN = r"\A(?!\p{Nd}+\z)(?s:.)*?\P{javaWhitespace}"
+
+
 def cleaned_tokens(value: Column) -> Column:
-    """``array<struct<position int, word string>>``: the surviving tokens of one line."""
+    """``array<struct<position int, word string>>``: the surviving tokens of one line.
+
+    Punctuation is deleted from the whole trimmed line before splitting: no punctuation
+    character is a space, so the pieces are exactly the stripped tokens, and one
+    replacement per line replaces one per token.
+    """
     trimmed = trim_control(value)
-    pieces = F.split(trimmed, " ", -1)
-    stripped = F.transform(pieces, lambda p, i: F.struct((i + 1).alias("position"),
-                                                         strip_punctuation(p).alias("token")))
-    kept = F.filter(stripped, lambda t: is_not_blank(t["token"]) & ~is_stop_word(t["token"])
-                    & ~is_all_digits(t["token"]))
+    pieces = F.split(strip_punctuation(trimmed), " ", -1)
+    numbered = F.transform(pieces, lambda p, i: F.struct((i + 1).alias("position"), p.alias("token")))
+    kept = F.filter(numbered, lambda t: t["token"].rlike(KEEP_TOKEN) & ~is_stop_word(t["token"]))
     words = F.transform(kept, lambda t: F.struct(t["position"].alias("position"),
                                                  lowercase(t["token"]).alias("word")))
     return F.when(is_blank(trimmed), F.array().cast("array<struct<position:int,word:string>>")) \
