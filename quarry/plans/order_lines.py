@@ -79,17 +79,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``order_number`` bigint, ``product_code`` string, ``quantity`` int,
     ``price_each`` decimal(18,2), ``order_line_number`` int and ``discount_text`` (the
-    raw sixth field, if any). Parsed fields are NULL on lines that are not valid. This is
-    a narrow projection: no shuffle.
+    raw sixth field, if any); they are meaningful on valid lines only. Kind and fields
+    come from one projection over a single split, a narrow step with no shuffle.
     """
     parsed = _parsed_fields()
     kind = (F.when(F.col("value").isin(list(HEADERS)), F.lit(KIND_HEADER))
             .when(F.col("value").isNull() | is_blank("value"), F.lit(KIND_BLANK))
             .when(_is_valid(parsed), F.lit(KIND_VALID))
             .otherwise(F.lit(KIND_BAD)))
-    out = lines.withColumn("kind", kind)
-    valid = F.col("kind") == KIND_VALID
-    return out.select("*", *[F.when(valid, e).alias(n) for n, e in parsed.items()])
+    return lines.select("*", kind.alias("kind"), *[e.alias(n) for n, e in parsed.items()])
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -108,11 +106,15 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file, whether its first line is the header with a discount field.
 
-    A partial ``min_by`` aggregate: each task reduces its lines to one row per file
-    before the shuffle.
+    Two fixed-width minima per file (the first line number, and the first line number
+    holding the discount header) make this a hash aggregate with a partial phase: each
+    task reduces its lines to one row per file, and no string is carried or sorted.
     """
-    first = lines.groupBy("file_name").agg(F.min_by("value", "line_number").alias("_first"))
-    return first.select("file_name", (F.col("_first") == HEADER_WITH_DISCOUNT).alias("_has_discount"))
+    first = lines.groupBy("file_name").agg(
+        F.min("line_number").alias("_first"),
+        F.min(F.when(F.col("value") == HEADER_WITH_DISCOUNT, F.col("line_number"))).alias("_first_h6"))
+    return first.select("file_name",
+                        F.coalesce(F.col("_first_h6") == F.col("_first"), F.lit(False)).alias("_has_discount"))
 
 
 def with_discount(valid: DataFrame, lines: DataFrame) -> DataFrame:
@@ -184,19 +186,26 @@ def parsed_order_lines(spark: SparkSession, data_dir: str, target: str | None =
     returns the typed table as written."""
     path = target or scratch_path(spark, "order_lines")
     written = write_parsed_order_lines(spark, load_lines(spark, data_dir), path)
-    return spark.read.parquet(written["order_lines"])
+    return spark.read.parquet(written["order_lines"]).select(*PARSED_COLUMNS)
 
 
 def write_parsed_order_lines(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, str]:
-    """Write the typed table and the quarantine of bad lines under ``target``.
+    """Write valid lines (typed) and bad lines (raw text) in one pass over the input.
 
-    Each output is one parallel write; the quarantine re-reads the lines, which is
-    cheaper than materialising every classified line. Returns the two folder paths.
+    Every line is classified once and written partitioned by its kind, so the typed
+    table is ``kind=valid`` and the quarantine ``kind=bad`` under ``target``; header and
+    blank lines are not written. Returns the two folder paths.
     """
-    typed_path, bad_path = f"{target}/order_lines", f"{target}/quarantine"
-    parsed_lines(lines).write.mode("errorifexists").parquet(typed_path)
-    quarantined_lines(lines).write.mode("errorifexists").parquet(bad_path)
-    return {"order_lines": typed_path, "quarantine": bad_path}
+    classified = classify_lines(lines).filter(F.col("kind").isin(KIND_VALID, KIND_BAD))
+    typed = with_discount(classified, lines)
+    (typed.select(*PARSED_COLUMNS, "value", "kind")
+     .write.mode("errorifexists").partitionBy("kind").parquet(target))
+    return {"order_lines": f"{target}/kind={KIND_VALID}", "quarantine": f"{target}/kind={KIND_BAD}"}
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Bad lines as written by :func:`write_parsed_order_lines`: file, line and raw text."""
+    return spark.read.parquet(path).select("file_name", "line_number", "value")
 
 
 def order_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def test_every_line_is_valid_quarantined_header_or_blank(spark, workdir):
     target = f"{workdir}/parsed"
     paths = order_lines.write_parsed_order_lines(spark, lines, target)
     valid = spark.read.parquet(paths["order_lines"]).count()
-    bad = spark.read.parquet(paths["quarantine"]).count()
+    bad = order_lines.read_quarantine(spark, paths["quarantine"]).count()
     assert valid + bad + kinds["header"] + kinds["blank"] == len(LINES)
 
 
