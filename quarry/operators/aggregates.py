@@ -30,20 +30,24 @@ def count_by_key(df: DataFrame, key: str | list[str], alias: str = "n") -> DataF
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
 
 
-def collect_by_key(df: DataFrame, key: str, value: str, alias: str = "values") -> DataFrame:
+def collect_by_key(df: DataFrame, key: str, value: str, alias: str = "values",
+                   total: str | None = None) -> DataFrame:
     """Every value of each key in one ascending array, duplicates kept.
 
     Values are first counted per (key, value) with a partial aggregate, so the shuffle
     carries each distinct value once per task rather than every occurrence; the sorted
     (value, count) pairs are then expanded back into the full list. A hot key therefore
-    costs one long output array but no oversized shuffle.
+    costs one long output array but no oversized shuffle. With ``total`` the sum of the
+    values is added from the same pairs.
     """
     pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_copies"))
-    runs = pairs.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"),
-                                             F.col("_copies").alias("c")))).alias("_runs"))
+    aggs = [F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"),
+                                                 F.col("_copies").alias("c")))).alias("_runs")]
+    if total:
+        aggs.append(F.sum(F.col(value) * F.col("_copies")).alias(total))
+    runs = pairs.groupBy(key).agg(*aggs)
     expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["v"], r["c"].cast("int"))))
-    return runs.select(key, expanded.alias(alias))
+    return runs.select(key, expanded.alias(alias), *([total] if total else []))
 
 
 def sum_collected(values: Column | str, type_name: str = "decimal(38,2)") -> Column:

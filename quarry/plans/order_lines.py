@@ -218,11 +218,9 @@ def product_amount_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, every line amount in an ascending list and their rounded sum."""
     amounts = valid_lines(load_lines(spark, data_dir)).select(
         F.col("product_code").alias("product"), "amount")
-    lists = collect_by_key(amounts, "product", "amount", "amounts_exact")
-    totals = amounts.groupBy("product").agg(round_cents(F.sum("amount")).alias("total"))
-    return (lists.join(totals, "product")
-            .select("product", F.transform("amounts_exact", lambda a: a.cast("double")).alias("amounts"),
-                    "total"))
+    lists = collect_by_key(amounts, "product", "amount", "amounts_exact", total="total_exact")
+    return lists.select("product", F.transform("amounts_exact", lambda a: a.cast("double")).alias("amounts"),
+                        round_cents(F.col("total_exact")).alias("total"))
 
 
 def product_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
