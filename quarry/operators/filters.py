@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_not_blank
+from quarry.operators.joins import small_side
 
 
 def drop_header_lines(df: DataFrame, headers: Iterable[str] | DataFrame,
@@ -21,13 +22,13 @@ def drop_header_lines(df: DataFrame, headers: Iterable[str] | DataFrame,
     Headers are matched by value, so a header repeated in the middle of a file goes too.
     ``headers`` is either the literal header texts or a DataFrame of them, in its
     column named ``column`` (for example :func:`first_lines`), or else in its first
-    column; it is joined as a broadcast anti-join, which is safe because there is at
-    most one header per file.
+    column; the distinct header texts (a handful) are broadcast to an anti-join once a
+    count has confirmed they are few.
     """
     if isinstance(headers, DataFrame):
         source = column if column in headers.columns else headers.columns[0]
         texts = headers.select(F.col(source).alias("_header")).distinct()
-        return df.join(F.broadcast(texts), F.col(column) == F.col("_header"), "left_anti")
+        return df.join(small_side(texts), F.col(column) == F.col("_header"), "left_anti")
     texts = list(headers)
     return df.filter(~F.coalesce(F.col(column).isin(texts), F.lit(False)))
 
