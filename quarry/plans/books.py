@@ -38,7 +38,8 @@ KEEP_TOKEN = r"\A(?!\p{Nd}+\z)(?s:.)*?\P{javaWhitespace}"
 
 
 def cleaned_tokens(value: Column) -> Column:
-    """``array<struct<position int, word string>>``: the surviving tokens of one line.
+    """``array<struct<position int, word string>>``: the surviving tokens of one line,
+    kept together for jobs that pair neighbouring words.
 
     Punctuation is deleted from the whole trimmed line before splitting: no punctuation
     character is a space, so the pieces are exactly the stripped tokens, and one
@@ -55,10 +56,20 @@ def cleaned_tokens(value: Column) -> Column:
 
 
 def tokens(lines: DataFrame) -> DataFrame:
-    """One row per surviving token: book_id, line_number, position, word."""
-    exploded = lines.select("book_id", "line_number", F.explode(cleaned_tokens(F.col("value"))).alias("t"))
-    return exploded.select("book_id", "line_number", F.col("t.position").cast("int").alias("position"),
-                           F.col("t.word").alias("word"))
+    """One row per surviving token: book_id, line_number, position, word.
+
+    The same cleaning as :func:`cleaned_tokens`, written as a filter, an explode and
+    filters over the exploded pieces, which whole-stage code generation compiles into
+    one loop (higher-order functions are interpreted, so this form is faster where the
+    words of a line need not stay together).
+    """
+    trimmed = lines.select("book_id", "line_number", trim_control(F.col("value")).alias("_t")) \
+        .filter(is_not_blank("_t"))
+    pieces = trimmed.select("book_id", "line_number",
+                            F.posexplode(F.split(strip_punctuation("_t"), " ", -1)).alias("_pos", "_tok"))
+    kept = pieces.filter(F.col("_tok").rlike(KEEP_TOKEN) & ~is_stop_word("_tok"))
+    return kept.select("book_id", "line_number", (F.col("_pos") + 1).cast("int").alias("position"),
+                       lowercase("_tok").alias("word"))
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
