@@ -65,3 +65,16 @@ def filter_parity(df: DataFrame, column: str, odd: bool) -> DataFrame:
     numbers (remainder -1) are not selected; this matches the classic ``n % 2 == 1`` test.
     """
     return df.filter(F.col(column) % 2 == (1 if odd else 0))
+
+
+def filter_stop_words(df: DataFrame, column: str, words=None, case_sensitive: bool = True) -> DataFrame:
+    """Rows whose ``column`` is not a stop word (the English list by default)."""
+    from quarry.functions.text import STOP_WORDS, is_stop_word
+
+    return df.filter(~is_stop_word(column, words or STOP_WORDS, case_sensitive))
+
+
+def filter_non_numeric(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not made only of decimal digits; the empty string counts as
+    digits (and is dropped), as a classic ``isNumeric`` test does."""
+    return df.filter(~F.col(column).rlike(r"\A\p{Nd}*\z"))

@@ -28,6 +28,7 @@ from quarry.operators.filters import drop_header_lines
 from quarry.operators.rows import sample_exact, sort_by_value
 from quarry.operators.user_functions import aggregate_by_key, reduce_by_function
 from quarry.operators.joins import small_side
+from quarry.operators.parsing import delimited_fields
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.files import read_table
 
@@ -54,18 +55,21 @@ VALID_LINE_PATTERN = (r"\A *[+-]?[0-9]+ *,[^,]*, *[+-]?[0-9]+ *, *[+-]?([0-9]+(\
                       r" *[+-]?[0-9]+ *(,(?s:.*))?\z")
 
 
-def _parsed_fields() -> dict:
+# Positions and types of the order-line fields (0-based).
+ORDER_LINE_FIELDS = {
+    "order_number": (0, "bigint"),
+    "product_code": (1, "string"),
+    "quantity": (2, "int"),
+    "price_each": (3, MONEY),
+    "order_line_number": (4, "int"),
+    "discount_text": (5, "string"),
+}
+
+
+def _parsed_fields(strict: bool = False) -> dict:
     """Field expressions over one split of the line; the casts also reject numbers that
     overflow their type. Only meaningful where the line matches the valid-line pattern."""
-    fields = F.split(F.col("value"), ",", -1)
-    return {
-        "order_number": F.get(fields, 0).try_cast("bigint"),
-        "product_code": F.get(fields, 1),
-        "quantity": F.get(fields, 2).try_cast("int"),
-        "price_each": F.get(fields, 3).try_cast(MONEY),
-        "order_line_number": F.get(fields, 4).try_cast("int"),
-        "discount_text": F.get(fields, 5),
-    }
+    return delimited_fields("value", ORDER_LINE_FIELDS, ",", strict)
 
 
 def _is_valid(parsed: dict):
@@ -103,6 +107,17 @@ def valid_lines(lines: DataFrame) -> DataFrame:
             .withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(MONEY)))
 
 
+def strict_lines(lines: DataFrame) -> DataFrame:
+    """Lines other than headers and blanks parsed strictly: a short line or a field that
+    does not convert fails the job instead of being quarantined (for feeds that must be
+    clean). Adds the parsed fields and ``amount``."""
+    kept = drop_header_lines(lines, HEADERS).filter(~is_blank("value"))
+    fields = {k: v for k, v in ORDER_LINE_FIELDS.items() if k != "discount_text"}
+    parsed = delimited_fields("value", fields, ",", strict=True)
+    out = kept.select("*", *[e.alias(n) for n, e in parsed.items()])
+    return out.withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(MONEY))
+
+
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file, whether its first line is the header with a discount field.
 

@@ -200,3 +200,30 @@ def test_small_side_broadcasts_only_below_the_bound(spark, rows, bound, broadcas
     big = range_source(spark, 0, 1000)
     plan = big.join(small_side(small, bound), "n")._jdf.queryExecution().analyzed().toString()
     assert ("broadcast" in plan.lower()) == broadcast
+
+
+def test_token_filters_and_tokenizer(spark):
+    from quarry.operators.filters import filter_non_numeric, filter_stop_words
+    from quarry.operators.parsing import tokenize
+
+    lines = spark.createDataFrame([("The  cat\tsat 42 ٣ the",)], "value string")
+    toks = tokenize(lines, "value", "tok", position="pos")
+    assert [(r["pos"], r["tok"]) for r in toks.collect()] == \
+        [(1, "The"), (2, ""), (3, "cat\tsat"), (4, "42"), (5, "٣"), (6, "the")]
+    kept = filter_non_numeric(filter_stop_words(toks, "tok"), "tok")
+    assert [r["tok"] for r in kept.collect()] == ["The", "cat\tsat"]
+
+
+def test_parse_delimited_lenient_and_strict(spark):
+    from pyspark.errors import PySparkException
+
+    from quarry.operators.parsing import parse_delimited
+
+    rows = spark.createDataFrame([("10100,S10_1,2,10.50",), ("10101,S10_2,n/a,1.00",), ("10102,S1",)], "value string")
+    spec = {"order": (0, "bigint"), "code": (1, "string"), "qty": (2, "int"), "price": (3, "decimal(18,2)")}
+    lenient = [(r["order"], r["code"], r["qty"]) for r in parse_delimited(rows, "value", spec).collect()]
+    assert lenient == [(10100, "S10_1", 2), (10101, "S10_2", None), (10102, "S1", None)]
+    with pytest.raises(PySparkException):
+        parse_delimited(rows, "value", spec, strict=True).collect()
+    good = parse_delimited(rows.limit(1), "value", spec, strict=True).first()
+    assert (good["qty"], float(good["price"])) == (2, 10.5)

@@ -6,6 +6,8 @@ import datetime as dt
 import itertools
 from collections import Counter
 
+import pytest
+
 from quarry.plans import order_lines, orders, products, staff, weather
 from tests.conftest import write_tables
 
@@ -185,3 +187,15 @@ def test_order_number_gaps_and_reject_reasons(spark, workdir):
     assert gaps == {10102: 1, 10103: 3}
     reasons = {(r["file_name"], r["reason"]): r["lines"] for r in order_lines.order_line_rejects(spark, data).collect()}
     assert reasons == {("old.csv", "too_few_fields"): 1, ("old.csv", "bad_quantity"): 1, ("old.csv", "bad_price"): 1}
+
+
+def test_strict_parsing_fails_on_a_bad_line(spark, workdir):
+    from pyspark.errors import PySparkException
+
+    clean = [("f", 1, H5), ("f", 2, "10100,S10_1,2,10.50,1"), ("f", 3, "  ")]
+    data = write_tables(spark, f"{workdir}/clean", order_detail_lines=(clean, LINES_SCHEMA))
+    lines = order_lines.load_lines(spark, data)
+    assert [float(r["amount"]) for r in order_lines.strict_lines(lines).collect()] == [21.0]
+    dirty = write_tables(spark, f"{workdir}/dirty", order_detail_lines=(LINES, LINES_SCHEMA))
+    with pytest.raises(PySparkException):
+        order_lines.strict_lines(order_lines.load_lines(spark, dirty)).collect()
