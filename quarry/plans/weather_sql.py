@@ -89,3 +89,21 @@ WITH {READINGS_CTE},
 t AS (SELECT station, coalesce(SUM(actual_precipitation), 0.0) AS total FROM readings GROUP BY 1)
 SELECT station, total, CAST(row_number() OVER (ORDER BY total DESC, station) AS INTEGER) AS rank FROM t
 """
+
+WEATHER_QUARANTINE_SQL = f"""
+WITH p AS (
+  SELECT regexp_replace(source_file, '\\.csv$', '') AS station, obs_date AS obs_text,
+         CAST(try_strptime(obs_date, '%d-%m-%Y') AS DATE) AS d, {", ".join(_MEASURES)}
+  FROM weather_readings
+),
+g AS (
+  SELECT station, d, CASE WHEN d IS NULL THEN obs_text END AS bad_text, MIN(obs_text) AS obs_date,
+         COUNT(*) AS rows, MIN(actual_min_temp) AS lo, MIN(actual_max_temp) AS hi,
+         {" OR ".join(f"COUNT(DISTINCT {m}) > 1" for m in _MEASURES)} AS conflict
+  FROM p GROUP BY 1, 2, 3
+)
+SELECT station, obs_date,
+       CASE WHEN d IS NULL THEN 'bad_date' WHEN conflict THEN 'conflict' ELSE 'min_above_max' END AS reason,
+       rows
+FROM g WHERE d IS NULL OR conflict OR coalesce(lo > hi, false)
+"""

@@ -163,7 +163,7 @@ def test_weather_copies_merge_and_bad_days_are_quarantined(spark, workdir):
     assert sorted(got) == [dt.date(2023, 7, 1), dt.date(2023, 7, 4)]
     assert got[dt.date(2023, 7, 1)]["actual_mean_temp"] == 60
     assert all(r["station"] == "WS1" for r in got.values())
-    bad = {r["bad"] for r in spark.read.parquet(f"{workdir}/w/quarantine").collect()}
+    bad = {r["reason"] for r in spark.read.parquet(f"{workdir}/w/quarantine").collect()}
     assert bad == {"conflict", "bad_date", "min_above_max"}
 
 
