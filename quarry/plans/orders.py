@@ -368,3 +368,21 @@ def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("referencing_lines"))
     return (missing.join(referenced, "order_number", "left")
             .select("order_number", F.coalesce("referencing_lines", F.lit(0)).alias("referencing_lines")))
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, ordering customers and orders per customer country.
+
+    Revenue per customer comes first (one row per customer), so the join to the
+    customer sheet and the grouping by country see one row per customer, never the
+    lines of the house customer. Countries are compared as written with trailing spaces
+    removed; revenue of customers missing from the sheet is reported under a NULL country.
+    """
+    revenue = revenue_per_customer(spark, data_dir)
+    countries = customers_deduplicated(spark, data_dir).select(
+        "customer_number", F.regexp_replace(F.col("country"), r" +\z", "").alias("country"))
+    return (revenue.join(countries, "customer_number", "left")
+            .groupBy("country").agg(
+                F.count(F.lit(1)).alias("customers"),
+                F.sum("revenue_exact").cast("double").alias("revenue"),
+                F.sum("orders").alias("orders")))

@@ -171,3 +171,14 @@ missing AS (SELECT order_number FROM cand WHERE order_number NOT IN (SELECT orde
 refs AS (SELECT order_number, COUNT(*) AS n FROM valid GROUP BY 1)
 SELECT m.order_number, coalesce(r.n, 0) AS referencing_lines FROM missing m LEFT JOIN refs r USING (order_number)
 """
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {JOINED_LINES_CTE},
+rev AS (SELECT customer_number, SUM(amount) AS revenue, COUNT(DISTINCT order_number) AS orders
+        FROM joined GROUP BY 1),
+cust AS (SELECT customer_number, regexp_replace(any_value(country), ' +$', '') AS country
+         FROM customer_records GROUP BY 1)
+SELECT c.country, COUNT(*) AS customers, CAST(SUM(r.revenue) AS DOUBLE) AS revenue,
+       CAST(SUM(r.orders) AS BIGINT) AS orders
+FROM rev r LEFT JOIN cust c USING (customer_number) GROUP BY 1
+"""
