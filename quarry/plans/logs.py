@@ -105,8 +105,9 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per level, each (log_file, line_number) counted once."""
     log = load_log(spark, data_dir).filter(F.col("value").rlike(LEVEL_PATTERN))
     level = F.rtrim(F.regexp_extract("value", LEVEL_PATTERN, 1))
-    keyed = log.select("log_file", "line_number", level.alias("level")).dropDuplicates(
-        ["log_file", "line_number"])
+    # Copies of a line share its text, so distinct (file, line, level) keys are the entries;
+    # both steps are hash aggregates with partial phases (no sort of the log).
+    keyed = log.select("log_file", "line_number", level.alias("level")).distinct()
     return keyed.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
 
