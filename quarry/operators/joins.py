@@ -12,7 +12,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
 
-    Meant for reference tables (catalog, staff, offices) joined to large fact tables: the
+    Meant for lookup tables (catalog, staff, offices) joined to large fact tables: the
     count of such a table is cheap (Parquet footers or one small scan). Beyond the bound
     the DataFrame is returned unmarked and Spark's adaptive planner picks the join from
     measured sizes, splitting skewed partitions of a sort-merge join if needed.

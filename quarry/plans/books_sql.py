@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the book text jobs."""
+"""DuckDB SQL stating the results of the book text jobs."""
 
 from quarry.plans.order_lines_sql import JAVA_WHITESPACE_CLASS
 

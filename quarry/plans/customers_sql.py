@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer sheet jobs."""
+"""DuckDB SQL stating the results of the customer sheet jobs."""
 
 
 

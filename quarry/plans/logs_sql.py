@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the application log jobs."""
+"""DuckDB SQL stating the results of the application log jobs."""
 
 from quarry.plans.order_lines_sql import JAVA_WHITESPACE_CLASS
 

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the order-line jobs, used by the tests as an
-independent statement of each result over the same tables registered as views.
+"""DuckDB SQL for the order-line jobs, used by the tests as an independent statement
+of each result over the same tables registered as views.
 
 ``VALID_ORDER_LINES`` states the validity rule once; each query builds on it.
 """

@@ -151,10 +151,10 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue = revenue_per_customer(spark, data_dir)
     orders = current_orders_of(spark, data_dir)
     last = orders.groupBy("customer_number").agg(F.max("order_date").alias("last_order"))
-    reference = F.date_add(orders.agg(F.max("order_date")).scalar(), 1)
+    as_of = F.date_add(orders.agg(F.max("order_date")).scalar(), 1)
     base = (revenue.join(last, "customer_number")
             .select("customer_number",
-                    F.datediff(reference, F.col("last_order")).alias("recency_days"),
+                    F.datediff(as_of, F.col("last_order")).alias("recency_days"),
                     F.col("orders").alias("frequency"),
                     F.col("revenue_exact").alias("_money")))
     total = base.agg(F.count(F.lit(1))).scalar()
@@ -319,7 +319,7 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines whose order number has no header or whose product code is not in the catalog.
 
     Existence is tested with outer-join flags: the distinct order numbers are joined by
-    order number (not skewed), and the catalog, a reference table, is broadcast after a
+    order number (not skewed), and the catalog, a lookup table, is broadcast after a
     size check so the lines are not shuffled by their hot product code.
     """
     lines = valid_lines(load_lines(spark, data_dir)).select(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-header jobs; see ``order_lines_sql``."""
+"""DuckDB SQL stating the results of the order-header jobs; see ``order_lines_sql``."""
 
 from quarry.plans.order_lines_sql import VALID_ORDER_LINES
 

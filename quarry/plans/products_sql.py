@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the product catalog jobs."""
+"""DuckDB SQL stating the results of the product catalog jobs."""
 
 from quarry.plans.order_lines_sql import VALID_ORDER_LINES
 

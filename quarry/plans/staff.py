@@ -1,6 +1,6 @@
 """Staff and offices: the directory, the reporting tree and revenue per rep and office.
 
-Staff and offices are small fixed reference tables; they are still processed as
+Staff and offices are small fixed lookup tables; they are still processed as
 DataFrames so that the jobs run unchanged on a larger organisation.
 """
 
@@ -67,11 +67,10 @@ def reporting_chains(staff: DataFrame, max_steps: int | None = None) -> DataFram
         F.array().cast("array<bigint>").alias("chain"),
         F.lit(False).alias("_done"),
         F.lit(False).alias("broken"))
-    limit = max_steps if max_steps is not None else None
     step = 0
     while True:
         active = state.filter(~F.col("_done"))
-        if active.isEmpty() or (limit is not None and step >= limit):
+        if active.isEmpty() or (max_steps is not None and step >= max_steps):
             break
         moved = active.join(edges, "_at", "left").join(
             edges.select(F.col("_at").alias("_next"), F.lit(True).alias("_exists")), "_next", "left")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staff and office jobs."""
+"""DuckDB SQL stating the results of the staff and office jobs."""
 
 from quarry.plans.customers_sql import CLEAN_CUSTOMERS_CTE
 from quarry.plans.orders_sql import JOINED_LINES_CTE

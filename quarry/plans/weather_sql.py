@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather-station jobs."""
+"""DuckDB SQL stating the results of the weather-station jobs."""
 
 _MEASURES = ["actual_mean_temp", "actual_min_temp", "actual_max_temp", "average_min_temp",
              "average_max_temp", "record_min_temp", "record_max_temp", "record_min_temp_year",

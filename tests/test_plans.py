@@ -1,5 +1,5 @@
 """Physical plans: pruned scans, partial aggregation, top-n without a sort, no Python
-in built-in jobs, and broadcasts only of checked reference tables."""
+in built-in jobs, and broadcasts only of checked lookup tables."""
 
 from __future__ import annotations
 
