@@ -267,8 +267,7 @@ def error_alert_delivery(spark: SparkSession, data_dir: str,
     """
     selected = filter_contains(load_log(spark, data_dir), "value", ERROR_MARKER).select(
         "log_file", "line_number", "received_at", "value")
-    delivered = spark.sparkContext.accumulator(0)
-    foreach_rows(selected, callback, delivered)
+    foreach_rows(selected, callback)
     return selected.agg(F.count(F.lit(1)).alias("selected"),
                         F.count_distinct("log_file", "line_number").alias("distinct_lines"))
 
