@@ -33,25 +33,33 @@ def load_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_headers")
 
 
-def _latest_struct(df: DataFrame) -> Column:
+def _latest_struct(columns: list[str] | None = None) -> Column:
     """The greatest version as a struct led by ``updated_at``; equal rows are copies."""
-    return F.max(F.struct(F.col("updated_at"), *[F.col(c) for c in _VALUE_COLUMNS]))
+    return F.max(F.struct(F.col("updated_at"), *[F.col(c) for c in (columns or _VALUE_COLUMNS)]))
 
 
 def current_versions(headers: DataFrame) -> DataFrame:
     """One row per order number: the version with the greatest updated_at, plus
     ``versions``, the number of distinct updated_at values seen for the order."""
     agg = headers.groupBy("order_number").agg(
-        _latest_struct(headers).alias("_v"),
+        _latest_struct().alias("_v"),
         F.count_distinct("updated_at").alias("versions"))
     return agg.select("order_number", *[F.col(f"_v.{c}").alias(c) for c in _VALUE_COLUMNS],
                       F.col("_v.updated_at").alias("updated_at"), "versions").select(
         *ORDER_COLUMNS, "versions")
 
 
-def current_orders_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders computed from the whole order-header export."""
-    return current_versions(load_order_headers(spark, data_dir)).select(*ORDER_COLUMNS)
+def current_orders_of(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current orders computed from the whole order-header export.
+
+    With ``columns`` only those order columns travel through the shuffle (reports need
+    the customer, dates and status, not the sometimes very long comments).
+    """
+    cols = [c for c in (columns or _VALUE_COLUMNS) if c not in ("order_number", "updated_at")]
+    agg = load_order_headers(spark, data_dir).groupBy("order_number").agg(_latest_struct(cols).alias("_v"))
+    out = agg.select("order_number", *[F.col(f"_v.{c}").alias(c) for c in cols],
+                     F.col("_v.updated_at").alias("updated_at"))
+    return out.select("order_number", *cols, "updated_at") if columns else out.select(*ORDER_COLUMNS)
 
 
 # ------------------------------------------------------------------ upsert table
@@ -68,7 +76,7 @@ def merge_order_versions(spark: SparkSession, table: str, batch: DataFrame) -> D
     so a run stopped midway leaves the previous version intact. Returns the new table.
     """
     incoming = batch.groupBy("order_number").agg(
-        _latest_struct(batch).alias("_v"),
+        _latest_struct().alias("_v"),
         F.collect_set("updated_at").alias("_times"))
     stored = read_committed(spark, table)
     if stored is not None:
@@ -106,7 +114,7 @@ def current_orders(spark: SparkSession, data_dir: str, table: str | None = None)
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: current orders, cancelled ones, first and last order date."""
-    orders = current_orders_of(spark, data_dir)
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"])
     return orders.groupBy("customer_number").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(F.col("status") == "Cancelled", True)).alias("cancelled"),
@@ -114,25 +122,33 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("order_date").alias("last_order"))
 
 
-def lines_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid order lines joined to their current order (lines without one are left out).
+def order_values(spark: SparkSession, data_dir: str, by_product: bool = False) -> DataFrame:
+    """Valid lines reduced to one row per order (or per order and product): exact value,
+    line count and units. A partial aggregate, so orders leave each task already summed."""
+    keys = ["order_number", "product_code"] if by_product else ["order_number"]
+    return valid_lines(load_lines(spark, data_dir)).groupBy(*keys).agg(
+        F.sum("amount").alias("value"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("long")).alias("units"))
+
+
+def orders_with_values(spark: SparkSession, data_dir: str, by_product: bool = False) -> DataFrame:
+    """Per-order (or per order and product) line totals joined to their current order.
 
-    The join key is the order number, which is not skewed; the lines side is the large
-    one and the current orders are one row per order.
+    Lines are summed per order before the join, so the join moves one row per order
+    rather than every line, and the per-order aggregate is already partitioned by order
+    number. Orders with no valid line, and lines of orders with no header, drop out.
     """
-    lines = valid_lines(load_lines(spark, data_dir)).select(
-        "order_number", "product_code", "quantity", "amount")
-    orders = current_orders_of(spark, data_dir).select(
-        "order_number", "customer_number", "order_date", "status")
-    return lines.join(orders, "order_number")
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"]).drop("updated_at")
+    return order_values(spark, data_dir, by_product).join(orders, "order_number")
 
 
 def revenue_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with joined lines: exact revenue (decimal), lines and distinct orders."""
-    return lines_with_orders(spark, data_dir).groupBy("customer_number").agg(
-        F.sum("amount").alias("revenue_exact"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("order_number").alias("orders"))
+    return orders_with_values(spark, data_dir).groupBy("customer_number").agg(
+        F.sum("value").alias("revenue_exact"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"))
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +165,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`global_row_number`), not one-task windows.
     """
     revenue = revenue_per_customer(spark, data_dir)
-    orders = current_orders_of(spark, data_dir)
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date"])
     last = orders.groupBy("customer_number").agg(F.max("order_date").alias("last_order"))
     as_of = F.date_add(orders.agg(F.max("order_date")).scalar(), 1)
     base = (revenue.join(last, "customer_number")
@@ -177,8 +193,8 @@ def customers_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose open (unshipped) order value exceeds their credit limit."""
-    open_lines = lines_with_orders(spark, data_dir).filter(F.col("status").isin(list(OPEN_STATUSES)))
-    open_value = open_lines.groupBy("customer_number").agg(F.sum("amount").alias("_open"))
+    open_orders = orders_with_values(spark, data_dir).filter(F.col("status").isin(list(OPEN_STATUSES)))
+    open_value = open_orders.groupBy("customer_number").agg(F.sum("value").alias("_open"))
     customers = customers_deduplicated(spark, data_dir).select("customer_number", "credit_limit")
     return (open_value.join(customers, "customer_number")
             .filter((F.col("credit_limit") > 0) & (F.col("_open") > F.col("credit_limit")))
@@ -193,7 +209,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders are first reduced to distinct (customer, month) pairs, so the house customer
     contributes one row per month rather than one per order to the later joins.
     """
-    orders = current_orders_of(spark, data_dir).filter(F.col("status") != "Cancelled")
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"]).filter(F.col("status") != "Cancelled")
     active = orders.select("customer_number", F.trunc("order_date", "month").alias("month")).distinct()
     cohorts = active.groupBy("customer_number").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -211,9 +227,9 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The running total is a window over the monthly rows only (one row per month).
     """
-    joined = lines_with_orders(spark, data_dir)
+    joined = orders_with_values(spark, data_dir)
     monthly = joined.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("amount").alias("_revenue"), F.count_distinct("order_number").alias("orders"))
+        F.sum("value").alias("_revenue"), F.count(F.lit(1)).alias("orders"))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select("month", F.col("_revenue").cast("double").alias("revenue"), "orders",
                           F.sum("_revenue").over(running).cast("double").alias("running_revenue"))
@@ -221,11 +237,11 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product line and year, with the previous year's revenue and growth."""
-    joined = lines_with_orders(spark, data_dir)
+    joined = orders_with_values(spark, data_dir, by_product=True)
     catalog = small_side(read_table(spark, data_dir, "product_catalog").select("product_code", "product_line"))
     yearly = (joined.join(catalog, "product_code")
               .groupBy("product_line", F.year("order_date").alias("year"))
-              .agg(F.sum("amount").alias("_revenue"))
+              .agg(F.sum("value").alias("_revenue"))
               .filter(F.col("_revenue") > 0))
     w = Window.partitionBy("product_line").orderBy("year")
     prev_row = F.lag("_revenue").over(w)
@@ -239,7 +255,8 @@ def revenue_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_shipments(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Current orders shipped after their required date, or unshipped and overdue at ``as_of``
     (default: the latest order date)."""
-    orders = current_orders_of(spark, data_dir)
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "required_date",
+                                                 "shipped_date", "status"])
     as_of_col = F.lit(as_of).cast("date") if as_of else orders.agg(F.max("order_date")).scalar()
     shipped_late = F.col("shipped_date") > F.col("required_date")
     overdue = (F.col("shipped_date").isNull() & (F.col("status") != "Cancelled")
@@ -257,7 +274,7 @@ def shipping_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The lower median is ``percentile_disc(0.5)``, whose buffer holds one count per
     distinct delay, so it stays small however many orders a year has.
     """
-    orders = current_orders_of(spark, data_dir).filter(F.col("shipped_date").isNotNull())
+    orders = current_orders_of(spark, data_dir, ["order_date", "shipped_date"]).filter(F.col("shipped_date").isNotNull())
     delay = F.datediff("shipped_date", "order_date")
     d = orders.select(F.year("order_date").alias("year"), delay.alias("delay"))
     good = F.when(F.col("delay") >= 0, F.col("delay"))
@@ -273,14 +290,14 @@ def shipping_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders per month of order date and status."""
-    orders = current_orders_of(spark, data_dir)
+    orders = current_orders_of(spark, data_dir, ["order_date", "status"])
     return orders.groupBy(F.trunc("order_date", "month").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("orders"))
 
 
 def latest_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most recently placed current orders, ties by order number descending."""
-    orders = current_orders_of(spark, data_dir)
+    orders = current_orders_of(spark, data_dir, ["order_date", "customer_number", "status"])
     order = [F.col("order_date").desc(), F.col("order_number").desc()]
     top = orders.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -297,7 +314,7 @@ def orders_by_user_predicate(spark: SparkSession, data_dir: str,
                              ) -> DataFrame:
     """Current orders kept by the caller's predicate (a Column, or a Python function over
     pandas batches); a NULL result drops the row."""
-    orders = current_orders_of(spark, data_dir).select("order_number", "order_date", "status")
+    orders = current_orders_of(spark, data_dir, ["order_date", "status"]).select("order_number", "order_date", "status")
     return filter_by_function(orders, predicate)
 
 
@@ -309,7 +326,7 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str, lg_confi
     exactly by the sketch's list mode. Sketches merge map-side, so no per-customer
     shuffle is needed.
     """
-    orders = current_orders_of(spark, data_dir).filter(F.col("status") != "Cancelled")
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"]).filter(F.col("status") != "Cancelled")
     return orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", lg_config_k)).alias("customers"))
@@ -338,11 +355,11 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover_days(spark: SparkSession, data_dir: str, window_days: int = 90) -> DataFrame:
     """Days of stock left per catalog product at the rate of the last ``window_days`` days."""
-    joined = lines_with_orders(spark, data_dir)
-    end = current_orders_of(spark, data_dir).agg(F.max("order_date")).scalar()
+    joined = orders_with_values(spark, data_dir, by_product=True)
+    end = current_orders_of(spark, data_dir, ["order_date"]).agg(F.max("order_date")).scalar()
     start = F.date_sub(end, window_days - 1)
     recent = (joined.filter((F.col("order_date") >= start) & (F.col("order_date") <= end))
-              .groupBy("product_code").agg(F.sum(F.col("quantity").cast("long")).alias("_units")))
+              .groupBy("product_code").agg(F.sum("units").alias("_units")))
     catalog = read_table(spark, data_dir, "product_catalog").select("product_code", "quantity_in_stock")
     rate = F.coalesce(F.col("_units"), F.lit(0)) / F.lit(float(window_days))
     out = catalog.join(recent, "product_code", "left").select(
