@@ -209,7 +209,8 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders are first reduced to distinct (customer, month) pairs, so the house customer
     contributes one row per month rather than one per order to the later joins.
     """
-    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"]).filter(F.col("status") != "Cancelled")
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"])
+    orders = orders.filter(F.col("status") != "Cancelled")
     active = orders.select("customer_number", F.trunc("order_date", "month").alias("month")).distinct()
     cohorts = active.groupBy("customer_number").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -274,7 +275,8 @@ def shipping_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The lower median is ``percentile_disc(0.5)``, whose buffer holds one count per
     distinct delay, so it stays small however many orders a year has.
     """
-    orders = current_orders_of(spark, data_dir, ["order_date", "shipped_date"]).filter(F.col("shipped_date").isNotNull())
+    orders = current_orders_of(spark, data_dir, ["order_date", "shipped_date"])
+    orders = orders.filter(F.col("shipped_date").isNotNull())
     delay = F.datediff("shipped_date", "order_date")
     d = orders.select(F.year("order_date").alias("year"), delay.alias("delay"))
     good = F.when(F.col("delay") >= 0, F.col("delay"))
@@ -314,7 +316,8 @@ def orders_by_user_predicate(spark: SparkSession, data_dir: str,
                              ) -> DataFrame:
     """Current orders kept by the caller's predicate (a Column, or a Python function over
     pandas batches); a NULL result drops the row."""
-    orders = current_orders_of(spark, data_dir, ["order_date", "status"]).select("order_number", "order_date", "status")
+    orders = current_orders_of(spark, data_dir, ["order_date", "status"])
+    orders = orders.select("order_number", "order_date", "status")
     return filter_by_function(orders, predicate)
 
 
@@ -326,7 +329,8 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str, lg_confi
     exactly by the sketch's list mode. Sketches merge map-side, so no per-customer
     shuffle is needed.
     """
-    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"]).filter(F.col("status") != "Cancelled")
+    orders = current_orders_of(spark, data_dir, ["customer_number", "order_date", "status"])
+    orders = orders.filter(F.col("status") != "Cancelled")
     return orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", lg_config_k)).alias("customers"))
