@@ -34,3 +34,14 @@ def test_prefix_filter_reaches_the_scan(spark, sf_tiny):
     from quarry.plans import customers
     df = customers.customers_first_name_prefix(spark, sf_tiny)
     assert "StringStartsWith(contact_first_name,S)" in _plan(df)
+
+
+def test_lines_are_summed_per_order_before_joining_orders(spark, sf_tiny):
+    from quarry.plans import orders
+
+    plan = _plan(orders.customer_revenue(spark, sf_tiny))
+    # Lines reach the join only through a per-order partial aggregate; the order side is
+    # reduced per order too, so no raw line or header crosses the join's shuffle.
+    assert "partial_sum(amount" in plan
+    lines_branch = plan[plan.index("partial_sum(amount"):]
+    assert "FileScan parquet [value" in lines_branch
