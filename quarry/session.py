@@ -16,8 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; fails when none is set."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``; fails when neither is set."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by all executors")

@@ -49,10 +49,10 @@ def spark() -> SparkSession:
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Jobs write their working tables under spark.checkpoint.dir; give tests their own
+    # Jobs write their working tables under the checkpoint folder; give tests their own
     # folder only when the environment names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     return session
 
 
