@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.filters import filter_parity
 from quarry.operators.joins import small_side
 from quarry.operators.rows import global_row_number, ntile_from_row_number
 from quarry.operators.user_functions import filter_by_function
@@ -306,6 +307,12 @@ def latest_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
                       "order_number", "order_date", "customer_number", "status")
 
 
+def even_numbered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders whose number is even, with the built-in parity filter (JVM-side)."""
+    orders = current_orders_of(spark, data_dir, ["order_date", "status"])
+    return filter_parity(orders, "order_number", odd=False).select("order_number", "order_date", "status")
+
+
 def even_order_number(batch: pd.DataFrame) -> pd.Series:
     """Default caller predicate: the order number is even."""
     return batch["order_number"] % 2 == 0
