@@ -12,9 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import pieces, quality_model, quality_rules, secret_scan
+from quarry.llm import (exact_dedup, packing, pieces, quality_model, quality_rules, secret_scan,
+                        sharding)
 from quarry.llm.labelled import fold
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,25 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(counts).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, in shards of at most 64 MiB of text."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), 64 << 20).select(
+        "doc_id", "shard", "depth", "bytes", "shard_bytes", "shard_rows")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay when equal texts are dropped, starting from an empty index."""
+    docs = _table(spark, data_dir, "documents")
+    index = exact_dedup.DigestIndex(
+        spark, scratch_path(spark, "digest-index"),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        docs.schema["doc_id"].dataType.simpleString())
+    return exact_dedup.drop_seen_texts(docs, index)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of 2,048 ids under the 50,000-entry vocabulary."""
+    return packing.pack_sequences(_table(spark, data_dir, "documents"),
+                                  tokenizer_file("byte_bpe_50k.json"))
