@@ -67,7 +67,9 @@ def drop_seen_texts(docs: DataFrame, index: DigestIndex) -> DataFrame:
         "digest", F.col("best.doc_id").alias("keep_id"), (-F.col("best.col1")).alias("keep_chars"),
         "group_size"))
     index.add(groups)
-    kept = groups.drop("keep_id").hint("merge").join(index.rows(), "digest")
+    # Written down, so that the next join deals out both sides anew and can split the rows of a
+    # text that has very many copies.
+    kept = cut_lineage(groups.drop("keep_id").hint("merge").join(index.rows(), "digest"))
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
     stays = (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
              & (F.col("n_chars") == F.col("keep_chars")))
