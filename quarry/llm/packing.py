@@ -76,7 +76,7 @@ def pack_sequences(docs: DataFrame, spec: bytes, end_id: int = 1,
     and its place as ``sequence_id`` and ``offset``."""
     tokens = write_tokens(docs, spec, end_id)
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    # One row per partition of the input, however many documents there are.
+    # One row of two numbers per partition of the input, so it can be sent to every task.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0))
                            .alias("part_at"))
@@ -103,7 +103,7 @@ def pack_sequences(docs: DataFrame, spec: bytes, end_id: int = 1,
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (tokens.join(places, "part")
+    return (tokens.join(F.broadcast(places), "part")
             .select("doc_id", "part_at", "part_start", "doc_tokens", "ids")
             .mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, "
                              "doc_tokens bigint, sequence_id bigint, offset bigint"))
