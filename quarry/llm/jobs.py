@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (exact_dedup, packing, pieces, quality_model, quality_rules, secret_scan,
-                        sharding)
+                        sharding, simhash)
 from quarry.llm.labelled import fold
 from quarry.session import cut_lineage, scratch_path
 
@@ -75,3 +75,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 2,048 ids under the 50,000-entry vocabulary."""
     return packing.pack_sequences(_table(spark, data_dir, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: three-word shingles, at most three differing bits."""
+    rows = cut_lineage(simhash.fingerprints(_table(spark, data_dir, "documents")))
+    return simhash.group_similar(rows).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id")
