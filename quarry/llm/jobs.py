@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (exact_dedup, packing, pieces, quality_model, quality_rules, secret_scan,
-                        sharding, simhash)
+from quarry.llm import (exact_dedup, line_dedup, packing, pieces, quality_model, quality_rules,
+                        secret_scan, sharding, simhash)
 from quarry.llm.labelled import fold
 from quarry.session import cut_lineage, scratch_path
 
@@ -83,3 +83,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.group_similar(rows).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
