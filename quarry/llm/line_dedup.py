@@ -31,19 +31,30 @@ PART, WHOLE = 4, 5
 GROUP_BITS = 14
 
 
+def _once(value: Column) -> Column:
+    """A generator of just this value. Spark computes it once per row then, instead of copying
+    its expression into every later filter and function that refers to it."""
+    return F.explode(F.array(value))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc`` (id and text hash), ``place`` and ``runs`` of every line of five words or more."""
-    text = F.col("text")
-    for white in "\t\x0b\f\r":
-        text = F.replace(text, F.lit(white), F.lit(" "))
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("code")).alias("doc"),
-                        text.alias("text"))
+    """``doc`` (id and text hash), ``place``, ``line`` and ``code`` (a hash of the line)."""
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("code")).alias("doc"), "text")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = lines.select("doc", "place", F.expr(
-        "transform(array_remove(split(line, ' '), ''), w -> hash(w))").alias("w"))
-    return words.where(F.size("w") >= RUN_WORDS).select("doc", "place", F.expr(
+    return lines.select("*", F.xxhash64("line").alias("code"))
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    """``lines`` of five words or more, with the codes of their ``runs`` instead of the text."""
+    line = F.col("line")
+    for white in "\t\x0b\f\r":
+        line = F.replace(line, F.lit(white), F.lit(" "))
+    kept = [c for c in lines.columns if c != "line"]
+    words = lines.select(*kept, _once(F.transform(
+        F.array_remove(F.split(line, " "), ""), lambda word: F.hash(word))).alias("w"))
+    return words.where(F.size("w") >= RUN_WORDS).select(*kept, _once(F.expr(
         f"transform(slice(w, 1, size(w) - {RUN_WORDS - 1}),"
-        " (x, i) -> hash(x, w[i + 1], w[i + 2], w[i + 3], w[i + 4]))").alias("runs"))
+        " (x, i) -> hash(x, w[i + 1], w[i + 2], w[i + 3], w[i + 4]))")).alias("runs"))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -58,21 +69,23 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _line_sets(lines: DataFrame) -> DataFrame:
-    """Each distinct set of runs once: its ``code`` and ``size``, the ``runs`` from rare to
-    common, and its ``first`` line. A run's code has its group's rank in the leading bits."""
-    ranks, groups = _rarity(lines), 1 << GROUP_BITS
+    """Each distinct line once: its ``code``, its ``first`` place, and the set of its ``runs``
+    from rare to common, with its ``size``. A run's code has its group's rank in front."""
+    runs = _runs(lines)
+    ranks, groups = _rarity(runs), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
-    sets = lines.select("doc", "place", F.sort_array(F.array_distinct(ranked)).alias("runs"))
-    return sets.select("doc", "place", "runs", F.xxhash64("runs").alias("code"),
-                       F.size("runs").alias("size"))
+    sets = runs.select("doc", "place", "code",
+                       _once(F.sort_array(F.array_distinct(ranked))).alias("runs"))
+    sets = sets.groupBy("code").agg(F.min(F.struct("doc", "place")).alias("first"),
+                                    F.any_value("runs").alias("runs"))
+    return cut_lineage(sets.withColumn("size", F.size("runs")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``places``, the lines to remove from each document."""
-    lines = _line_sets(_lines(docs))
-    sets = cut_lineage(lines.groupBy("code", "size").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.any_value("runs").alias("runs")))
+    lines = _lines(docs)
+    sets = _line_sets(lines)
     prefix = sets.select("code", "size", F.posexplode(F.slice("runs", 1, F.expr(
         f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("at", "run"))
     a, b = prefix.alias("a"), prefix.alias("b")
@@ -88,7 +101,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                .where((PART + WHOLE) * shared >= PART * (F.size("runs_a") + F.size("runs_b"))))
     gone = cut_lineage(similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("code_a"))
                                       .otherwise(F.col("code_b")).alias("code")).distinct())
-    # Of a set that stays, all lines but the first go.
+    # Of equal lines that stay, all but the first go. Short lines have no set and stay.
     state = cut_lineage(sets.select("code", "first").join(
         gone.withColumn("gone", F.lit(True)), "code", "left"))
     return (lines.select("code", "doc", "place").join(state, "code")
