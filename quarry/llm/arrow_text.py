@@ -17,6 +17,7 @@ SLICE_BYTES = 4 << 20
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -39,9 +40,9 @@ def strings(array: pa.Array) -> list[str]:
     return pc.fill_null(array, "").to_pylist()
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``n`` powers of the hash base, modulo 2**64."""
-    out = np.full(max(n, 1), _BASE, np.uint64)
+    out = np.full(max(n, 1), base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -55,10 +56,12 @@ def mix(codes: np.ndarray) -> np.ndarray:
 class FlatTexts:
     """The bytes of many texts in one array, with word and line boundaries.
 
-    Hashes of words and lines are comparable within one instance only.
+    ``between`` marks the bytes that separate words, white space by default; ``fold`` may map
+    bytes to others first. Equal spans have equal hashes, in other instances too.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, between: np.ndarray = WHITE,
+                 fold: np.ndarray | None = None):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         bounds = np.frombuffer(texts.buffers()[1], np.int64)
         bounds = bounds[texts.offset:texts.offset + len(texts) + 1]
@@ -67,7 +70,9 @@ class FlatTexts:
                       if data is not None else np.zeros(0, np.uint8))
         self.bounds = bounds - bounds[0]
         self.n = len(texts)
-        white = WHITE[self.bytes]
+        if fold is not None:
+            self.bytes = fold[self.bytes]
+        white = between[self.bytes]
         edge = np.ones(len(white) + 1, bool)
         np.not_equal(white[1:], white[:-1], out=edge[1:-1])
         edge[self.bounds] = True
@@ -90,10 +95,11 @@ class FlatTexts:
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each span."""
         if self._sums is None:
-            self._powers = powers(len(self.bytes) + 1)
+            self._shift = powers(len(self.bytes) + 1, _INVERSE)
             self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.bytes] * self._powers[:-1], out=self._sums[1:])
-        spans = (self._sums[end] - self._sums[start]) * self._powers[len(self.bytes) - start]
+            np.cumsum(_BYTE_CODES[self.bytes] * powers(len(self.bytes))[:len(self.bytes)],
+                      out=self._sums[1:])
+        spans = (self._sums[end] - self._sums[start]) * self._shift[start]
         return mix(spans + (end - start).astype(np.uint64))
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (exact_dedup, line_dedup, packing, pieces, quality_model, quality_rules,
-                        secret_scan, sharding, simhash)
+                        secret_scan, sharding, simhash, toxicity)
 from quarry.llm.labelled import fold
 from quarry.session import cut_lineage, scratch_path
 
@@ -88,3 +88,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out for measuring."""
+    docs = _table(spark, data_dir, "documents")
+    network = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, network).select(
+        "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
