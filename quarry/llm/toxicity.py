@@ -187,9 +187,9 @@ class ToxicityNetwork:
         return grads
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 64,
+def train(texts: list[str], labels: np.ndarray, turns: int = 400, batch: int = 64,
           rate: float = 0.01) -> ToxicityNetwork:
-    """Learn from whole texts: each pass trains on every text's most toxic window so far."""
+    """Learn from whole texts, a batch each turn, by every text's most toxic window so far."""
     groups = [Words(pa.array(texts[i:i + batch], pa.string()))
               for i in range(0, len(texts), batch)]
     # Rarer words would be learnt by heart; the network knows them by their characters only.
@@ -205,22 +205,21 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 64
     common = count >= max(3, KNOWN_SHARE * len(texts))
     network = ToxicityNetwork.start(known[common], evidence[common].astype(np.float32))
     moments = {k: [np.zeros_like(getattr(network, k)) for _ in range(2)] for k in network.TRAINED}
-    order, turn = np.random.default_rng(3), 0
-    for _ in range(epochs):
-        for k in order.permutation(len(groups)):
-            words = groups[k]
-            if not len(words.text):
-                continue
-            ranked = np.lexsort((-network.log_odds(words), words.text))
-            chosen = ranked[np.flatnonzero(np.diff(words.text[ranked], prepend=-1))]
-            grads = network.gradients(words, chosen, labels[k * batch + words.text[chosen]])
-            turn += 1
-            for name, grad in grads.items():
-                mean, square = moments[name]
-                mean += 0.1 * (grad - mean)
-                square += 0.001 * (grad * grad - square)
-                step = mean / (1 - 0.9 ** turn) / (np.sqrt(square / (1 - 0.999 ** turn)) + 1e-6)
-                getattr(network, name)[...] -= (rate * step).astype(np.float32)
+    groups = [(at, words) for at, words in enumerate(groups) if len(words.text)]
+    rng = np.random.default_rng(3)
+    order = np.concatenate([rng.permutation(len(groups)) for _ in range(turns)]
+                           )[:turns] if groups else []
+    for turn, picked in enumerate(order, 1):
+        k, words = groups[picked]
+        ranked = np.lexsort((-network.log_odds(words), words.text))
+        chosen = ranked[np.flatnonzero(np.diff(words.text[ranked], prepend=-1))]
+        grads = network.gradients(words, chosen, labels[k * batch + words.text[chosen]])
+        for name, grad in grads.items():
+            mean, square = moments[name]
+            mean += 0.1 * (grad - mean)
+            square += 0.001 * (grad * grad - square)
+            step = mean / (1 - 0.9 ** turn) / (np.sqrt(square / (1 - 0.999 ** turn)) + 1e-6)
+            getattr(network, name)[...] -= (rate * step).astype(np.float32)
     return network
 
 
