@@ -17,6 +17,7 @@ texts stay null. Rows that repeat with the same id and text count as one documen
 
 from __future__ import annotations
 
+import gc
 import json
 
 from pyspark.sql import Column, DataFrame
@@ -57,10 +58,29 @@ def _runs(lines: DataFrame) -> DataFrame:
         " (x, i) -> hash(x, w[i + 1], w[i + 2], w[i + 3], w[i + 4]))")).alias("runs"))
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _line_sets(lines: DataFrame) -> DataFrame:
+    """Each distinct line once: its ``code``, its ``first`` place, and the set of its ``runs``
+    with its ``size``."""
+    sets = _runs(lines).groupBy("code").agg(
+        F.min(F.struct("doc", "place")).alias("first"),
+        F.array_distinct(F.any_value("runs")).alias("runs"))
+    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size")))
+
+
+def _finished(df: DataFrame) -> DataFrame:
+    """Write ``df`` down and let Spark delete the shuffle files behind it, which it does once
+    the driver's garbage is collected; the later steps need the disk."""
+    done = cut_lineage(df)
+    del df
+    gc.collect()
+    done.sparkSession.sparkContext._jvm.System.gc()
+    return done
+
+
+def _rarity(sets: DataFrame) -> Column:
     """An array that gives each group of runs its rank by frequency. Its size is fixed."""
     groups = 1 << GROUP_BITS
-    counts = dict(lines.select(F.explode("runs").alias("run"))
+    counts = dict(sets.select(F.explode("runs").alias("run"))
                   .groupBy((F.col("run").bitwiseAND(groups - 1)).alias("group")).count().collect())
     ranks = [0] * groups
     for rank, group in enumerate(sorted(range(groups), key=lambda g: (counts.get(g, 0), g))):
@@ -68,38 +88,34 @@ def _rarity(lines: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
 
 
-def _line_sets(lines: DataFrame) -> DataFrame:
-    """Each distinct line once: its ``code``, its ``first`` place, and the set of its ``runs``
-    from rare to common, with its ``size``. A run's code has its group's rank in front."""
-    runs = _runs(lines)
-    ranks, groups = _rarity(runs), 1 << GROUP_BITS
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity. A
+    run's code is turned so that its group's rank leads; different codes stay different."""
+    ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
-    sets = runs.select("doc", "place", "code",
-                       _once(F.sort_array(F.array_distinct(ranked))).alias("runs"))
-    sets = sets.groupBy("code").agg(F.min(F.struct("doc", "place")).alias("first"),
-                                    F.any_value("runs").alias("runs"))
-    return cut_lineage(sets.withColumn("size", F.size("runs")))
+    return sets.select("code", "size", F.posexplode(F.slice(F.sort_array(ranked), 1, F.expr(
+        f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("at", "run"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``places``, the lines to remove from each document."""
     lines = _lines(docs)
     sets = _line_sets(lines)
-    prefix = sets.select("code", "size", F.posexplode(F.slice("runs", 1, F.expr(
-        f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("at", "run"))
+    prefix = _prefixes(sets)
     a, b = prefix.alias("a"), prefix.alias("b")
     pairs = a.join(b, F.expr(
         "a.run = b.run AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
         f" AND {WHOLE} * b.size >= {PART} * a.size AND {PART + WHOLE} * least(a.size - a.at,"
         f" b.size - b.at) >= {PART} * (a.size + b.size)")).select(
-        F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct()
+        F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"))
+    pairs = _finished(pairs.distinct())
     side = lambda s: sets.select(F.col("code").alias(f"code_{s}"), F.col("runs").alias(f"runs_{s}"),
                                  F.col("first").alias(f"first_{s}"))
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     similar = (pairs.join(side("a"), "code_a").join(side("b"), "code_b")
                .where((PART + WHOLE) * shared >= PART * (F.size("runs_a") + F.size("runs_b"))))
-    gone = cut_lineage(similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("code_a"))
+    gone = _finished(similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("code_a"))
                                       .otherwise(F.col("code_b")).alias("code")).distinct())
     # Of equal lines that stay, all but the first go. Short lines have no set and stay.
     state = cut_lineage(sets.select("code", "first").join(
