@@ -110,8 +110,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         f" b.size - b.at) >= {PART} * (a.size + b.size)")).select(
         F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"))
     pairs = _finished(pairs.distinct())
-    side = lambda s: sets.select(F.col("code").alias(f"code_{s}"), F.col("runs").alias(f"runs_{s}"),
-                                 F.col("first").alias(f"first_{s}"))
+    wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
+    paired = _finished(sets.join(wanted, "code", "left_semi"))
+    side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
+                                   F.col("runs").alias(f"runs_{s}"),
+                                   F.col("first").alias(f"first_{s}"))
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     similar = (pairs.join(side("a"), "code_a").join(side("b"), "code_b")
                .where((PART + WHOLE) * shared >= PART * (F.size("runs_a") + F.size("runs_b"))))
