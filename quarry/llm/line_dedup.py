@@ -6,8 +6,8 @@ A line is the set of its runs of five words. Two lines match if the sets' Jaccar
 - Runs are ordered by how rare they are, which is the same order for every line.
 - Similar sets share a run among the first fifth of each (prefix filter), so only lines that
   share such a run are paired.
-- Pairs whose sizes (length filter) or remaining runs (positional filter) rule out the
-  similarity are dropped before they are written.
+- Pairs whose sizes (length filter), remaining runs (positional filter) or 64-bit parities of
+  the sets rule out the similarity are dropped before they are written.
 - The similarity of the rest is computed from the whole sets.
 
 Runs are compared by 32-bit codes. Lines of fewer than five words, such as headings, always
@@ -64,7 +64,11 @@ def _line_sets(lines: DataFrame) -> DataFrame:
     sets = _runs(lines).groupBy("code").agg(
         F.min(F.struct("doc", "place")).alias("first"),
         F.array_distinct(F.any_value("runs")).alias("runs"))
-    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size")))
+    # Bit k tells whether an odd number of runs fall on k. Sets that differ in d runs have
+    # parities that differ in at most d bits.
+    parity = F.expr("aggregate(runs, 0L, (bits, run) -> bits ^ shiftleft(1L, run & 63))")
+    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size"),
+                                 parity.alias("parity")))
 
 
 def _finished(df: DataFrame) -> DataFrame:
@@ -94,22 +98,26 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
-    return sets.select("code", "size", F.posexplode(F.slice(F.sort_array(ranked), 1, F.expr(
+    return sets.select("code", "size", "parity", F.posexplode(F.slice(F.sort_array(ranked), 1, F.expr(
         f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("at", "run"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``places``, the lines to remove from each document."""
-    lines = _lines(docs)
-    sets = _line_sets(lines)
+def _paired_codes(sets: DataFrame) -> DataFrame:
+    """``code_a`` and ``code_b`` of all lines that may be similar."""
     prefix = _prefixes(sets)
     a, b = prefix.alias("a"), prefix.alias("b")
-    pairs = a.join(b, F.expr(
+    most = f"{PART} * (a.size + b.size)"
+    return _finished(a.join(b, F.expr(
         "a.run = b.run AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
-        f" AND {WHOLE} * b.size >= {PART} * a.size AND {PART + WHOLE} * least(a.size - a.at,"
-        f" b.size - b.at) >= {PART} * (a.size + b.size)")).select(
-        F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"))
-    pairs = _finished(pairs.distinct())
+        f" AND {WHOLE} * b.size >= {PART} * a.size"
+        f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {most}"
+        f" AND {PART + WHOLE} * (a.size + b.size - bit_count(a.parity ^ b.parity)) >= 2 * {most}"
+    )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
+
+
+def _later_codes(sets: DataFrame) -> DataFrame:
+    """``code`` of the lines that are similar to one that comes first somewhere earlier."""
+    pairs = _paired_codes(sets)
     wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
     paired = _finished(sets.join(wanted, "code", "left_semi"))
     side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
@@ -118,11 +126,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     similar = (pairs.join(side("a"), "code_a").join(side("b"), "code_b")
                .where((PART + WHOLE) * shared >= PART * (F.size("runs_a") + F.size("runs_b"))))
-    gone = _finished(similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("code_a"))
-                                      .otherwise(F.col("code_b")).alias("code")).distinct())
+    return _finished(similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("code_a"))
+                                    .otherwise(F.col("code_b")).alias("code")).distinct())
+
+
+def _line_states(lines: DataFrame) -> DataFrame:
+    """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
+    sets = _line_sets(lines)
+    gone = _later_codes(sets).withColumn("gone", F.lit(True))
+    return cut_lineage(sets.select("code", "first").join(gone, "code", "left"))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc`` and ``places``, the lines to remove from each document."""
+    lines = _lines(docs)
+    # The runs are no longer needed; their files go before the texts are joined.
+    state = _finished(_line_states(lines))
     # Of equal lines that stay, all but the first go. Short lines have no set and stay.
-    state = cut_lineage(sets.select("code", "first").join(
-        gone.withColumn("gone", F.lit(True)), "code", "left"))
     return (lines.select("code", "doc", "place").join(state, "code")
             .where(F.col("gone").isNotNull() | (F.struct("doc", "place") != F.col("first")))
             .groupBy("doc").agg(F.collect_set("place").alias("places")))
