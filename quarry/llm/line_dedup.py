@@ -6,8 +6,8 @@ A line is the set of its runs of five words. Two lines match if the sets' Jaccar
 - Runs are ordered by how rare they are, which is the same order for every line.
 - Similar sets share a run among the first fifth of each (prefix filter), so only lines that
   share such a run are paired.
-- Pairs whose sizes (length filter), remaining runs (positional filter) or 64-bit parities of
-  the sets rule out the similarity are dropped before they are written.
+- Pairs whose sizes (length filter), remaining runs (positional filter) or parities of the
+  sets rule out the similarity are dropped before they are written.
 - The similarity of the rest is computed from the whole sets.
 
 Runs are compared by 32-bit codes. Lines of fewer than five words, such as headings, always
@@ -23,7 +23,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import scratch_path
 
 RUN_WORDS = 5
 #: Similarity of 4/5, in whole numbers so that no pair is lost to rounding.
@@ -64,21 +64,24 @@ def _line_sets(lines: DataFrame) -> DataFrame:
     sets = _runs(lines).groupBy("code").agg(
         F.min(F.struct("doc", "place")).alias("first"),
         F.array_distinct(F.any_value("runs")).alias("runs"))
-    # Bit k tells whether an odd number of runs fall on k. Sets that differ in d runs have
-    # parities that differ in at most d bits.
-    parity = F.expr("aggregate(runs, 0L, (bits, run) -> bits ^ shiftleft(1L, run & 63))")
+    # Of 128 bits, each tells whether an odd number of runs fall on it. Sets that differ in d
+    # runs have parities that differ in at most d bits.
+    parities = [F.expr(f"aggregate(runs, 0L, (bits, run) -> if((run & 64) = {half},"
+                       " bits ^ shiftleft(1L, run & 63), bits))").alias(name)
+                for half, name in ((0, "even"), (64, "odd"))]
     return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size"),
-                                 parity.alias("parity")))
+                                 *parities))
 
 
 def _finished(df: DataFrame) -> DataFrame:
-    """Write ``df`` down and let Spark delete the shuffle files behind it, which it does once
-    the driver's garbage is collected; the later steps need the disk."""
-    done = cut_lineage(df)
+    """Write ``df`` to a table of this run, and let Spark delete the shuffle files behind it,
+    which it does once the driver's garbage is collected; the later steps need the disk."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "lines")
+    df.write.parquet(path)
     del df
     gc.collect()
-    done.sparkSession.sparkContext._jvm.System.gc()
-    return done
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
 
 
 def _rarity(sets: DataFrame) -> Column:
@@ -93,13 +96,18 @@ def _rarity(sets: DataFrame) -> Column:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity. A
-    run's code is turned so that its group's rank leads; different codes stay different."""
+    """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity and
+    the run ``before``. A run's code is turned so that its group's rank leads; different codes stay different."""
     ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
-    return sets.select("code", "size", "parity", F.posexplode(F.slice(F.sort_array(ranked), 1, F.expr(
-        f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("at", "run"))
+    own = ["code", "size", "odd", "even"]
+    rare = sets.select(*own, _once(F.slice(F.sort_array(ranked), 1, F.expr(
+        f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("rare"))
+    return rare.select(*own, F.posexplode(F.expr(
+        "arrays_zip(rare, concat(array(CAST(NULL AS INT)), slice(rare, 1, size(rare) - 1)))"))
+        .alias("at", "pair")).select(*own, "at", F.col("pair.rare").alias("run"),
+                                     F.col("pair.1").alias("before"))
 
 
 def _paired_codes(sets: DataFrame) -> DataFrame:
@@ -107,11 +115,13 @@ def _paired_codes(sets: DataFrame) -> DataFrame:
     prefix = _prefixes(sets)
     a, b = prefix.alias("a"), prefix.alias("b")
     most = f"{PART} * (a.size + b.size)"
+    # Where the runs before are equal too, the pair is found there.
     return _finished(a.join(b, F.expr(
-        "a.run = b.run AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
+        "a.run = b.run AND coalesce(a.before <> b.before, true) AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
         f" AND {WHOLE} * b.size >= {PART} * a.size"
         f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {most}"
-        f" AND {PART + WHOLE} * (a.size + b.size - bit_count(a.parity ^ b.parity)) >= 2 * {most}"
+        f" AND {PART + WHOLE} * (a.size + b.size - bit_count(a.odd ^ b.odd)"
+        f" - bit_count(a.even ^ b.even)) >= 2 * {most}"
     )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
 
@@ -134,14 +144,13 @@ def _line_states(lines: DataFrame) -> DataFrame:
     """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
     sets = _line_sets(lines)
     gone = _later_codes(sets).withColumn("gone", F.lit(True))
-    return cut_lineage(sets.select("code", "first").join(gone, "code", "left"))
+    return _finished(sets.select("code", "first").join(gone, "code", "left"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``places``, the lines to remove from each document."""
     lines = _lines(docs)
-    # The runs are no longer needed; their files go before the texts are joined.
-    state = _finished(_line_states(lines))
+    state = _line_states(lines)
     # Of equal lines that stay, all but the first go. Short lines have no set and stay.
     return (lines.select("code", "doc", "place").join(state, "code")
             .where(F.col("gone").isNotNull() | (F.struct("doc", "place") != F.col("first")))
