@@ -29,7 +29,7 @@ RUN_WORDS = 5
 #: Similarity of 4/5, in whole numbers so that no pair is lost to rounding.
 PART, WHOLE = 4, 5
 #: Rarity is counted in this many groups of runs, however large the corpus is.
-GROUP_BITS = 14
+GROUP_BITS = 16
 
 
 def _once(value: Column) -> Column:
@@ -64,13 +64,7 @@ def _line_sets(lines: DataFrame) -> DataFrame:
     sets = _runs(lines).groupBy("code").agg(
         F.min(F.struct("doc", "place")).alias("first"),
         F.array_distinct(F.any_value("runs")).alias("runs"))
-    # Of 128 bits, each tells whether an odd number of runs fall on it. Sets that differ in d
-    # runs have parities that differ in at most d bits.
-    parities = [F.expr(f"aggregate(runs, 0L, (bits, run) -> if((run & 64) = {half},"
-                       " bits ^ shiftleft(1L, run & 63), bits))").alias(name)
-                for half, name in ((0, "even"), (64, "odd"))]
-    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size"),
-                                 *parities))
+    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size")))
 
 
 def _finished(df: DataFrame) -> DataFrame:
@@ -97,31 +91,36 @@ def _rarity(sets: DataFrame) -> Column:
 
 def _prefixes(sets: DataFrame) -> DataFrame:
     """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity and
-    the run ``before``. A run's code is turned so that its group's rank leads; different codes stay different."""
+    the run ``before``. Of the 64 bits of ``rest``, each tells whether an odd number of the
+    line's runs from ``at`` on fall on it. A run's code is turned so that its group's rank
+    leads; different codes stay different."""
     ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
-    own = ["code", "size", "odd", "even"]
-    rare = sets.select(*own, _once(F.slice(F.sort_array(ranked), 1, F.expr(
-        f"size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1"))).alias("rare"))
-    return rare.select(*own, F.posexplode(F.expr(
-        "arrays_zip(rare, concat(array(CAST(NULL AS INT)), slice(rare, 1, size(rare) - 1)))"))
-        .alias("at", "pair")).select(*own, "at", F.col("pair.rare").alias("run"),
-                                     F.col("pair.1").alias("before"))
+    ordered = sets.select("code", "size", _once(F.sort_array(ranked)).alias("ordered"))
+    flip = "(bits, x) -> bits ^ shiftleft(1L, x & 63)"
+    rare = ordered.select("code", "size", _once(F.struct(
+        F.expr(f"slice(ordered, 1, size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1)")
+        .alias("runs"), F.expr(f"aggregate(ordered, 0L, {flip})").alias("parity"))).alias("rare"))
+    return rare.select("code", "size", "rare", F.posexplode("rare.runs").alias("at", "run")).select(
+        "code", "size", "at", "run", F.expr("get(rare.runs, at - 1)").alias("before"),
+        F.expr(f"aggregate(slice(rare.runs, 1, at), rare.parity, {flip})").alias("rest"))
 
 
 def _paired_codes(sets: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of all lines that may be similar."""
     prefix = _prefixes(sets)
     a, b = prefix.alias("a"), prefix.alias("b")
-    most = f"{PART} * (a.size + b.size)"
-    # Where the runs before are equal too, the pair is found there.
+    # At the first run that two lines share, all runs before it differ, and at least as many of
+    # the rest as their parities differ in bits. Later shared runs needn't find the pair again.
+    least = f"{PART} * (a.size + b.size)"
     return _finished(a.join(b, F.expr(
-        "a.run = b.run AND coalesce(a.before <> b.before, true) AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
+        "a.run = b.run AND coalesce(a.before <> b.before, true)"
+        " AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
         f" AND {WHOLE} * b.size >= {PART} * a.size"
-        f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {most}"
-        f" AND {PART + WHOLE} * (a.size + b.size - bit_count(a.odd ^ b.odd)"
-        f" - bit_count(a.even ^ b.even)) >= 2 * {most}"
+        f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {least}"
+        f" AND {PART + WHOLE} * (a.size + b.size - a.at - b.at - bit_count(a.rest ^ b.rest))"
+        f" >= 2 * {least}"
     )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
 
