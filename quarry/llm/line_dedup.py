@@ -29,7 +29,7 @@ RUN_WORDS = 5
 #: Similarity of 4/5, in whole numbers so that no pair is lost to rounding.
 PART, WHOLE = 4, 5
 #: Rarity is counted in this many groups of runs, however large the corpus is.
-GROUP_BITS = 16
+GROUP_BITS = 14
 
 
 def _once(value: Column) -> Column:
@@ -73,8 +73,9 @@ def _finished(df: DataFrame) -> DataFrame:
     spark, path = df.sparkSession, scratch_path(df.sparkSession, "lines")
     df.write.parquet(path)
     del df
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first round frees may hold more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
     return spark.read.parquet(path)
 
 
@@ -102,9 +103,10 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     rare = ordered.select("code", "size", _once(F.struct(
         F.expr(f"slice(ordered, 1, size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1)")
         .alias("runs"), F.expr(f"aggregate(ordered, 0L, {flip})").alias("parity"))).alias("rare"))
-    return rare.select("code", "size", "rare", F.posexplode("rare.runs").alias("at", "run")).select(
-        "code", "size", "at", "run", F.expr("get(rare.runs, at - 1)").alias("before"),
-        F.expr(f"aggregate(slice(rare.runs, 1, at), rare.parity, {flip})").alias("rest"))
+    return rare.select("code", "size", F.posexplode(F.expr(
+        "transform(rare.runs, (run, at) -> struct(run AS run, get(rare.runs, at - 1) AS before,"
+        f" aggregate(slice(rare.runs, 1, at), rare.parity, {flip}) AS rest))")).alias("at", "own")
+    ).select("code", "size", "at", "own.*")
 
 
 def _paired_codes(sets: DataFrame) -> DataFrame:
