@@ -104,6 +104,8 @@ class FlatTexts:
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text of each line that holds a word; lines end at a line feed."""
+        if not len(self.bytes):
+            return (np.zeros(0, np.int64),) * 3
         breaks = np.flatnonzero(self.bytes == 10)
         start = np.unique(np.concatenate([self.bounds[:-1], breaks + 1]))
         start = start[start < len(self.bytes)]
