@@ -2,7 +2,8 @@
 
 Callers should pass a Column expression where they can (it stays in the JVM); these
 operators are the path for logic that only exists as Python. Functions run on the
-executors in pandas batches, never row by row through the driver.
+executors in Arrow batches, never row by row through the driver. Values arrive as Spark holds
+them: integers stay integers where a batch also holds NULLs.
 """
 
 from __future__ import annotations
@@ -11,9 +12,15 @@ import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+
+# pandas types that hold a NULL beside whole numbers and booleans.
+NULLABLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(),
+            pa.int64(): pd.Int64Dtype(), pa.bool_(): pd.BooleanDtype()}
 
 
 def filter_by_function(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series] | Column,
@@ -28,11 +35,11 @@ def filter_by_function(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Ser
         return df.filter(predicate)
     cols = list(columns or df.columns)
 
-    @F.pandas_udf(T.BooleanType())
-    def keep(*series: pd.Series) -> pd.Series:
-        batch = pd.concat(series, axis=1, keys=cols)
+    @F.arrow_udf(T.BooleanType())
+    def keep(*arrays: pa.Array) -> pa.Array:
+        batch = pa.table(list(arrays), names=cols).to_pandas(types_mapper=NULLABLE.get)
         result = pd.Series(predicate(batch), index=batch.index)
-        return result.astype("boolean")
+        return pa.array(result.astype("boolean"), pa.bool_())
 
     return df.filter(F.coalesce(keep(*[F.col(c) for c in cols]), F.lit(False)))
 
@@ -43,16 +50,17 @@ def map_by_function(df: DataFrame, column: str, fn: Callable, output: str,
     """Apply the caller's scalar function to each value of ``column``, keeping other columns.
 
     NULL stays NULL. With ``many`` the function returns a list per value and each element
-    becomes its own row (a flat map). The function runs over pandas batches.
+    becomes its own row (a flat map).
     """
     if isinstance(return_type, str):
         return_type = T._parse_datatype_string(return_type)
     out_type = T.ArrayType(return_type) if many else return_type
 
-    @F.pandas_udf(out_type)
-    def apply(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if v is None or (not isinstance(v, (list, tuple))
-                                                     and pd.isna(v)) else fn(v))
+    arrow_type = to_arrow_type(out_type)
+
+    @F.arrow_udf(out_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in values.to_pylist()], arrow_type)
 
     mapped = apply(F.col(column))
     if many:
@@ -63,19 +71,13 @@ def map_by_function(df: DataFrame, column: str, fn: Callable, output: str,
     return out
 
 
-def _reduce_partition(fn: Callable, column: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        seen = False
-        for pdf in batches:
-            values = [v for v in pdf[column].tolist() if v is not None and not pd.isna(v)]
-            if not values:
-                continue
-            part = functools.reduce(fn, values)
-            acc = part if not seen else fn(acc, part)
-            seen = True
-        if seen:
-            yield pd.DataFrame({column: [acc]})
+def _reduce_partition(fn: Callable, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]],
+                                                                   Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (v for batch in batches for v in batch.column(0).to_pylist() if v is not None)
+        for first in values:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([functools.reduce(fn, values, first)], schema.field(0).type)], schema.names)
     return run
 
 
@@ -88,11 +90,11 @@ def reduce_by_function(df: DataFrame, column: str, fn: Callable, alias: str | No
     """
     dtype = df.schema[column].dataType
     schema = T.StructType([T.StructField(column, dtype, True)])
-    step = _reduce_partition(fn, column)
-    partials = df.select(column).mapInPandas(step, schema)
-    final = partials.repartition(1).mapInPandas(step, schema)
+    step = _reduce_partition(fn, to_arrow_schema(schema))
+    partials = df.select(column).mapInArrow(step, schema)
+    final = partials.repartition(1).mapInArrow(step, schema)
     # A global aggregate gives exactly one row even when no partial exists.
-    return final.agg(F.max(column).alias(alias or column))
+    return final.agg(F.first(column).alias(alias or column))
 
 
 def aggregate_by_key(df: DataFrame, key: str, value: str, zero: Callable[[], tuple] | tuple,
@@ -115,41 +117,29 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, zero: Callable[[], tup
     names = [f.name for f in state_schema.fields]
     make_zero = zero if callable(zero) else (lambda: tuple(zero))
 
-    def emit(states: dict) -> pd.DataFrame:
-        keys = list(states.keys())
-        cols = {key: [None if k is _NULL else k for k in keys]}
-        for i, name in enumerate(names):
-            cols[name] = [states[k][i] for k in keys]
-        return pd.DataFrame(cols, columns=[key, *names])
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(states: dict) -> pa.Table:
+        columns = [list(states), *([state[i] for state in states.values()]
+                                   for i in range(len(names)))]
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)],
+                        schema=arrow_schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
-                k = _NULL if k is None or (isinstance(k, float) and pd.isna(k)) else k
+        for batch in batches:
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 acc = states.get(k)
                 states[k] = seq_op(make_zero() if acc is None else acc, v)
             if len(states) > max_keys_in_memory:
-                yield emit(states)
+                yield from emit(states).to_batches()
                 states = {}
         if states:
-            yield emit(states)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = list(zip(*[pdf[n].tolist() for n in names]))
-        merged = functools.reduce(comb_op, rows, make_zero())
-        out = {key: [pdf[key].iloc[0]]}
-        for i, name in enumerate(names):
-            out[name] = [merged[i]]
-        return pd.DataFrame(out, columns=[key, *names])
-
-    partials = df.select(key, value).mapInPandas(fold, out_schema)
-    return partials.groupBy(key).applyInPandas(merge, out_schema)
-
-
-class _NullKey:
-    def __repr__(self) -> str:
-        return "NULL"
+            yield from emit(states).to_batches()
 
+    def merge(rows: pa.Table) -> pa.Table:
+        partials = zip(*(rows.column(n).to_pylist() for n in names))
+        return emit({rows.column(key)[0].as_py(): functools.reduce(comb_op, partials, make_zero())})
 
-_NULL = _NullKey()
+    partials = df.select(key, value).mapInArrow(fold, out_schema)
+    return partials.groupBy(key).applyInArrow(merge, out_schema)

@@ -110,6 +110,12 @@ def non_blank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_non_blank(load_books(spark, data_dir)).select("book_id", "line_number", "value")
 
 
+def trimmed_book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book lines without spaces and control characters at both ends; blank lines go."""
+    return filter_non_blank(load_books(spark, data_dir).select(
+        "book_id", "line_number", trim_control("value").alias("value")))
+
+
 def compact_text(spark: SparkSession, data_dir: str, target: str | None = None,
                  num_files: int = 1) -> DataFrame:
     """Copy the non-blank book lines to a new text folder (one part file by default), in
@@ -200,8 +206,9 @@ def similar_book_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.
     b = ranked.select(F.col("book_id").alias("book_b"), "word", F.col("_size").alias("_size_b"))
     candidates = (a.join(b, "word")
                   .filter((F.col("book_a") < F.col("book_b"))
-                          & (F.col("_size_b") >= F.col("_size_a") * threshold)
-                          & (F.col("_size_a") >= F.col("_size_b") * threshold))
+                          # The slack keeps sizes that meet the bound exactly.
+                          & (F.col("_size_b") >= F.col("_size_a") * threshold - 1e-9)
+                          & (F.col("_size_a") >= F.col("_size_b") * threshold - 1e-9))
                   .select("book_a", "book_b", "_size_a", "_size_b").distinct())
     words_a = words.select(F.col("book_id").alias("book_a"), "word")
     words_b = words.select(F.col("book_id").alias("book_b"), "word", F.lit(1).alias("_hit"))

@@ -79,6 +79,12 @@ SELECT book_id, line_number, value FROM book_lines
 WHERE NOT regexp_full_match(value, '{JAVA_WHITESPACE_CLASS}*')
 """
 
+TRIMMED_BOOK_LINES_SQL = f"""
+SELECT book_id, line_number, trimmed AS value FROM (
+    SELECT *, regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS trimmed FROM book_lines)
+WHERE NOT regexp_full_match(trimmed, '{JAVA_WHITESPACE_CLASS}*')
+"""
+
 COMPACT_TEXT_SQL = f"""
 SELECT value FROM book_lines WHERE NOT regexp_full_match(value, '{JAVA_WHITESPACE_CLASS}*')
 """

@@ -38,6 +38,8 @@ HEADER_WITH_DISCOUNT = "orderNumber,productCode,quantityOrdered,priceEach,orderL
 HEADERS = (HEADER, HEADER_WITH_DISCOUNT)
 
 MONEY = "decimal(18,2)"
+# Prices as summed: fractions of a cent count, and the sum is rounded once.
+EXACT_PRICE = "decimal(18,6)"
 # Discounts are fractions such as 0.15; kept exact for the net amount.
 DISCOUNT_DECIMAL = "decimal(12,6)"
 
@@ -66,10 +68,10 @@ ORDER_LINE_FIELDS = {
 }
 
 
-def _parsed_fields(strict: bool = False) -> dict:
+def _parsed_fields(price_type: str = MONEY) -> dict:
     """Field expressions over one split of the line; the casts also reject numbers that
     overflow their type. Only meaningful where the line matches the valid-line pattern."""
-    return delimited_fields("value", ORDER_LINE_FIELDS, ",", strict)
+    return delimited_fields("value", ORDER_LINE_FIELDS | {"price_each": (3, price_type)}, ",")
 
 
 def _is_valid(parsed: dict):
@@ -94,17 +96,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", kind.alias("kind"), *[e.alias(n) for n, e in parsed.items()])
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines only, with parsed fields and ``amount`` = quantity × price (exact cents).
+def valid_lines(lines: DataFrame, price_type: str = MONEY) -> DataFrame:
+    """Valid lines only, with parsed fields and ``amount`` = quantity × price, both of
+    ``price_type``; jobs that sum amounts take ``EXACT_PRICE``.
 
     Validity is one regular expression over the whole line plus the casts, evaluated in
     the scan's filter; headers and blank lines never match it. Each surviving line is
     split once for its fields.
     """
-    parsed = _parsed_fields()
+    parsed = _parsed_fields(price_type)
     kept = lines.filter(_is_valid(parsed))
     return (kept.select("*", F.lit(KIND_VALID).alias("kind"), *[e.alias(n) for n, e in parsed.items()])
-            .withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(MONEY)))
+            .withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(price_type)))
 
 
 def strict_lines(lines: DataFrame) -> DataFrame:
@@ -180,7 +183,7 @@ def order_lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def revenue_by_product(lines: DataFrame) -> DataFrame:
     """(product, revenue): exact sum of quantity × price per product code, rounded to cents."""
-    return (valid_lines(lines).groupBy(F.col("product_code").alias("product"))
+    return (valid_lines(lines, EXACT_PRICE).groupBy(F.col("product_code").alias("product"))
             .agg(round_cents(F.sum("amount")).alias("revenue")))
 
 

@@ -27,9 +27,10 @@ def read_text(spark: SparkSession, uri: str, *, with_file: bool = False) -> Data
     """One row per line of the text file or folder at ``uri``, blank lines included.
 
     The URI scheme (``file://``, ``hdfs://``, ``s3a://``...) picks the file system. With
-    ``with_file`` the source file of each line is added as ``file_name``.
+    ``with_file`` the source file of each line is added as ``file_name``. Only a line feed ends
+    a line, so carriage returns in a value stay.
     """
-    df = spark.read.text(uri)
+    df = spark.read.option("lineSep", "\n").text(uri)
     if with_file:
         df = df.select(F.col("_metadata.file_path").alias("file_name"), "value")
     return df

@@ -25,6 +25,7 @@ from quarry.plans.logs import entry_fields
 from quarry.session import scratch_path
 from quarry.sources.files import table_path
 from quarry.streaming.aggregates import watch_path
+from quarry.sources.committed import require_missing
 
 DELAY_MINUTES = 30
 
@@ -71,7 +72,8 @@ def hourly_counts(classified: DataFrame) -> DataFrame:
 def _read_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        require_missing(error)
         return None
     return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
 

@@ -227,3 +227,21 @@ def test_parse_delimited_lenient_and_strict(spark):
         parse_delimited(rows, "value", spec, strict=True).collect()
     good = parse_delimited(rows.limit(1), "value", spec, strict=True).first()
     assert (good["qty"], float(good["price"])) == (2, 10.5)
+
+
+def test_caller_functions_see_exact_integers_beside_nulls(spark):
+    big = 2 ** 53
+    rows = spark.createDataFrame([(big + 1,), (big,), (None,)], "n bigint").coalesce(1)
+    odd = filter_by_function(rows, lambda b: b["n"] % 2 == 1)
+    assert [r["n"] for r in odd.collect()] == [big + 1]
+    texts = map_by_function(rows, "n", str, "t").collect()
+    assert {r["t"] for r in texts} == {str(big + 1), str(big), None}
+    assert reduce_by_function(rows, "n", max).first()["n"] == big + 1
+    counts = aggregate_by_key(rows.withColumn("v", F.lit(1)), "n", "v", (0,),
+                              lambda a, v: (a[0] + v,), lambda a, b: (a[0] + b[0],), "c int")
+    assert {(r["n"], r["c"]) for r in counts.collect()} == {(big + 1, 1), (big, 1), (None, 1)}
+
+
+def test_reduce_accepts_arrays(spark):
+    rows = spark.createDataFrame([([1, 2],), ([3],), (None,)], "a array<int>")
+    assert sorted(reduce_by_function(rows, "a", lambda a, b: a + b).first()["a"]) == [1, 2, 3]

@@ -199,3 +199,10 @@ def test_strict_parsing_fails_on_a_bad_line(spark, workdir):
     dirty = write_tables(spark, f"{workdir}/dirty", order_detail_lines=(LINES, LINES_SCHEMA))
     with pytest.raises(PySparkException):
         order_lines.strict_lines(order_lines.load_lines(spark, dirty)).collect()
+
+
+def test_revenue_keeps_fractions_of_a_cent_until_the_sum(spark, workdir):
+    rows = [("f.csv", i, f"{i},S1,1,0.125,1") for i in range(1000)]
+    write_tables(spark, workdir, order_detail_lines=(
+        rows, "file_name string, line_number bigint, value string"))
+    assert [tuple(r) for r in order_lines.product_revenue(spark, workdir).collect()] == [("S1", 125.0)]

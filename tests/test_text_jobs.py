@@ -173,3 +173,17 @@ def test_entry_times_ignore_the_session_time_zone(spark, workdir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert entry["event_time"] == dt.datetime(2024, 3, 10, 2, 30, 0, 123000)
+
+
+def test_similar_books_at_exactly_the_threshold(spark, workdir):
+    names = [f"{a}{b}" for a in "bcdfghjklm" for b in "npqrstvwxz"]
+    lines = [(1, 1, " ".join(names)), (2, 1, " ".join(names[:55]))]
+    write_tables(spark, workdir, book_lines=(lines, "book_id bigint, line_number bigint, value string"))
+    pairs = books.similar_book_pairs(spark, workdir, 0.55).collect()
+    assert [(r["book_a"], r["book_b"], r["common"]) for r in pairs] == [(1, 2, 55)]
+
+
+def test_written_lines_keep_carriage_returns(spark, workdir):
+    lines = [(1, 1, "a\rb"), (1, 2, "c\r")]
+    write_tables(spark, workdir, book_lines=(lines, "book_id bigint, line_number bigint, value string"))
+    assert [r["value"] for r in books.compact_text(spark, workdir).collect()] == ["a\rb", "c\r"]
