@@ -171,7 +171,7 @@ class PieceModel:
         bounds = [0]
         for text in texts:
             if text:
-                words += self.unit.findall(" " + text)
+                words += self.unit.findall(" " + text.replace(SPACE, " "))
             bounds.append(len(words))
         coded = pa.array(words, pa.string()).dictionary_encode()
         codes = coded.indices.to_numpy()
