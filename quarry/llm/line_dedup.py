@@ -41,7 +41,7 @@ def _once(value: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc`` (id and text hash), ``place``, ``line`` and ``code`` (a hash of the line)."""
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("code")).alias("doc"), "text")
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
     return lines.select("*", F.xxhash64("line").alias("code"))
 
 
@@ -93,8 +93,8 @@ def _rarity(sets: DataFrame) -> Column:
 def _prefixes(sets: DataFrame) -> DataFrame:
     """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity and
     the run ``before``. Of the 64 bits of ``rest``, each tells whether an odd number of the
-    line's runs from ``at`` on fall on it. A run's code is turned so that its group's rank
-    leads; different codes stay different."""
+    line's runs from place ``block`` on, which is at or just before ``at``, fall on it. A run's
+    code is turned so that its group's rank leads; different codes stay different."""
     ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
@@ -103,10 +103,18 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     rare = ordered.select("code", "size", _once(F.struct(
         F.expr(f"slice(ordered, 1, size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1)")
         .alias("runs"), F.expr(f"aggregate(ordered, 0L, {flip})").alias("parity"))).alias("rare"))
-    return rare.select("code", "size", F.posexplode(F.expr(
-        "transform(rare.runs, (run, at) -> struct(run AS run, get(rare.runs, at - 1) AS before,"
-        f" aggregate(slice(rare.runs, 1, at), rare.parity, {flip}) AS rest))")).alias("at", "own")
-    ).select("code", "size", "at", "own.*")
+    step = "CAST(1 + size(rare.runs) div 32 AS INT)"
+    # The parity is taken for each place, or for 32 evenly spaced ones of a long line. As with all long arrays here, the outer form of
+    # explode keeps Spark from computing them a second time to look for empty ones.
+    blocks = rare.select("code", "size", "rare", F.explode_outer(F.expr(
+        f"sequence(0, size(rare.runs) - 1, {step})")).alias("block"))
+    return blocks.select(
+        "code", "size", "block",
+        F.expr(f"aggregate(slice(rare.runs, 1, block), rare.parity, {flip})").alias("rest"),
+        F.explode_outer(F.expr(
+            f"transform(slice(rare.runs, block + 1, {step}), (run, k) -> struct(block + k AS at,"
+            " run AS run, get(rare.runs, block + k - 1) AS before))")).alias("own")
+    ).select("code", "size", "block", "rest", "own.*")
 
 
 def _paired_codes(sets: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def _paired_codes(sets: DataFrame) -> DataFrame:
         " AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
         f" AND {WHOLE} * b.size >= {PART} * a.size"
         f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {least}"
-        f" AND {PART + WHOLE} * (a.size + b.size - a.at - b.at - bit_count(a.rest ^ b.rest))"
+        f" AND {PART + WHOLE} * (a.size + b.size - a.block - b.block - bit_count(a.rest ^ b.rest))"
         f" >= 2 * {least}"
     )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
@@ -130,7 +138,7 @@ def _later_codes(sets: DataFrame) -> DataFrame:
     """``code`` of the lines that are similar to one that comes first somewhere earlier."""
     pairs = _paired_codes(sets)
     wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
-    paired = _finished(sets.join(wanted, "code", "left_semi"))
+    paired = _finished(sets.hint("merge").join(wanted, "code", "left_semi"))
     side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
                                    F.col("runs").alias(f"runs_{s}"),
                                    F.col("first").alias(f"first_{s}"))
@@ -145,7 +153,7 @@ def _line_states(lines: DataFrame) -> DataFrame:
     """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
     sets = _line_sets(lines)
     gone = _later_codes(sets).withColumn("gone", F.lit(True))
-    return _finished(sets.select("code", "first").join(gone, "code", "left"))
+    return _finished(sets.select("code", "first").hint("merge").join(gone, "code", "left"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
