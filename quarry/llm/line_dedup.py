@@ -80,13 +80,14 @@ def _finished(df: DataFrame) -> DataFrame:
 
 
 def _rarity(sets: DataFrame) -> Column:
-    """An array that gives each group of runs its rank by frequency. Its size is fixed."""
+    """An array that gives each group of runs its rank by frequency, in the leading bits of an
+    int. Its size is fixed."""
     groups = 1 << GROUP_BITS
     counts = dict(sets.select(F.explode("runs").alias("run"))
                   .groupBy((F.col("run").bitwiseAND(groups - 1)).alias("group")).count().collect())
     ranks = [0] * groups
     for rank, group in enumerate(sorted(range(groups), key=lambda g: (counts.get(g, 0), g))):
-        ranks[group] = rank - groups // 2
+        ranks[group] = (rank - groups // 2) * (1 << 32 - GROUP_BITS)
     return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
 
 
@@ -97,15 +98,16 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     code is turned so that its group's rank leads; different codes stay different."""
     ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
-                         * (1 << 32 - GROUP_BITS) + F.shiftrightunsigned(run, GROUP_BITS))
+                         .bitwiseOR(F.shiftrightunsigned(run, GROUP_BITS)))
     ordered = sets.select("code", "size", _once(F.sort_array(ranked)).alias("ordered"))
     flip = "(bits, x) -> bits ^ shiftleft(1L, x & 63)"
     rare = ordered.select("code", "size", _once(F.struct(
         F.expr(f"slice(ordered, 1, size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1)")
         .alias("runs"), F.expr(f"aggregate(ordered, 0L, {flip})").alias("parity"))).alias("rare"))
-    step = "CAST(1 + size(rare.runs) div 32 AS INT)"
-    # The parity is taken for each place, or for 32 evenly spaced ones of a long line. As with all long arrays here, the outer form of
-    # explode keeps Spark from computing them a second time to look for empty ones.
+    step = "CAST(1 + size(rare.runs) div 8 AS INT)"
+    # The parity is taken for up to eight evenly spaced places; each costs a pass over the runs
+    # before it. As with all long arrays here, the outer form of explode keeps Spark from
+    # computing them a second time to look for empty ones.
     blocks = rare.select("code", "size", "rare", F.explode_outer(F.expr(
         f"sequence(0, size(rare.runs) - 1, {step})")).alias("block"))
     return blocks.select(
