@@ -9,6 +9,8 @@ A line is the set of its runs of five words. Two lines match if the sets' Jaccar
 - Pairs whose sizes (length filter), remaining runs (positional filter) or parities of the
   sets rule out the similarity are dropped before they are written.
 - The similarity of the rest is computed from the whole sets.
+- In a large group of near copies, most lines are first found to repeat the group's first line.
+  They are known to go, so they are not paired with each other; all other pairs still are.
 
 Runs are compared by 32-bit codes. Lines of fewer than five words, such as headings, always
 stay. A document that loses all its words goes; documents without words stay as they are. Null
@@ -30,6 +32,8 @@ RUN_WORDS = 5
 PART, WHOLE = 4, 5
 #: Rarity is counted in this many groups of runs, however large the corpus is.
 GROUP_BITS = 14
+#: Lines that share their least or greatest run with so many others are compared with the first.
+LARGE_GROUP = 20
 
 
 def _once(value: Column) -> Column:
@@ -60,11 +64,12 @@ def _runs(lines: DataFrame) -> DataFrame:
 
 def _line_sets(lines: DataFrame) -> DataFrame:
     """Each distinct line once: its ``code``, its ``first`` place, and the set of its ``runs``
-    with its ``size``."""
+    with its ``size`` and its two ``ends``, the least and the greatest."""
     sets = _runs(lines).groupBy("code").agg(
         F.min(F.struct("doc", "place")).alias("first"),
         F.array_distinct(F.any_value("runs")).alias("runs"))
-    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size")))
+    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size"),
+                                 F.array(F.array_min("runs"), F.array_max("runs")).alias("ends")))
 
 
 def _finished(df: DataFrame) -> DataFrame:
@@ -91,43 +96,57 @@ def _rarity(sets: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
+def _prefixes(sets: DataFrame, gone: DataFrame) -> DataFrame:
     """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity and
     the run ``before``. Of the 64 bits of ``rest``, each tells whether an odd number of the
     line's runs from place ``block`` on, which is at or just before ``at``, fall on it. A run's
-    code is turned so that its group's rank leads; different codes stay different."""
+    code is turned so that its group's rank leads; different codes stay different. Lines of
+    which ``gone`` has the code are marked."""
     ranks, groups = _rarity(sets), 1 << GROUP_BITS
     ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
                          .bitwiseOR(F.shiftrightunsigned(run, GROUP_BITS)))
-    ordered = sets.select("code", "size", _once(F.sort_array(ranked)).alias("ordered"))
+    marked = sets.join(gone.withColumn("gone", F.lit(True)), "code", "left")
+    ordered = marked.select("code", "size", "gone", _once(F.sort_array(ranked)).alias("ordered"))
     flip = "(bits, x) -> bits ^ shiftleft(1L, x & 63)"
-    rare = ordered.select("code", "size", _once(F.struct(
+    rare = ordered.select("code", "size", "gone", _once(F.struct(
         F.expr(f"slice(ordered, 1, size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1)")
         .alias("runs"), F.expr(f"aggregate(ordered, 0L, {flip})").alias("parity"))).alias("rare"))
     step = "CAST(1 + size(rare.runs) div 8 AS INT)"
     # The parity is taken for up to eight evenly spaced places; each costs a pass over the runs
     # before it. As with all long arrays here, the outer form of explode keeps Spark from
     # computing them a second time to look for empty ones.
-    blocks = rare.select("code", "size", "rare", F.explode_outer(F.expr(
+    blocks = rare.select("code", "size", "gone", "rare", F.explode_outer(F.expr(
         f"sequence(0, size(rare.runs) - 1, {step})")).alias("block"))
     return blocks.select(
-        "code", "size", "block",
+        "code", "size", "gone", "block",
         F.expr(f"aggregate(slice(rare.runs, 1, block), rare.parity, {flip})").alias("rest"),
         F.explode_outer(F.expr(
             f"transform(slice(rare.runs, block + 1, {step}), (run, k) -> struct(block + k AS at,"
             " run AS run, get(rare.runs, block + k - 1) AS before))")).alias("own")
-    ).select("code", "size", "block", "rest", "own.*")
+    ).select("code", "size", "gone", "block", "rest", "own.*")
 
 
-def _paired_codes(sets: DataFrame) -> DataFrame:
-    """``code_a`` and ``code_b`` of all lines that may be similar."""
-    prefix = _prefixes(sets)
+def _pairs_with_first(sets: DataFrame) -> DataFrame:
+    """``code_a`` and ``code_b`` of the first line and each other line of large groups that share
+    their least or greatest run."""
+    ends = sets.select("code", "first", F.explode("ends").alias("end"))
+    large = _finished(ends.groupBy("end").count().where(F.col("count") >= LARGE_GROUP).select("end"))
+    members = _finished(ends.join(large, "end"))
+    firsts = members.groupBy("end").agg(F.min(F.struct("first", "code"))["code"].alias("code_a"))
+    return _finished(members.join(firsts, "end").where(F.col("code") != F.col("code_a"))
+                     .select("code_a", F.col("code").alias("code_b")).distinct())
+
+
+def _paired_codes(sets: DataFrame, gone: DataFrame) -> DataFrame:
+    """``code_a`` and ``code_b`` of all lines that may be similar, unless both are in ``gone``."""
+    prefix = _prefixes(sets, gone)
     a, b = prefix.alias("a"), prefix.alias("b")
     # At the first run that two lines share, all runs before it differ, and at least as many of
     # the rest as their parities differ in bits. Later shared runs needn't find the pair again.
     least = f"{PART} * (a.size + b.size)"
     return _finished(a.join(b, F.expr(
         "a.run = b.run AND coalesce(a.before <> b.before, true)"
+        " AND (a.gone IS NULL OR b.gone IS NULL)"
         " AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
         f" AND {WHOLE} * b.size >= {PART} * a.size"
         f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {least}"
@@ -136,11 +155,10 @@ def _paired_codes(sets: DataFrame) -> DataFrame:
     )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
 
-def _later_codes(sets: DataFrame) -> DataFrame:
-    """``code`` of the lines that are similar to one that comes first somewhere earlier."""
-    pairs = _paired_codes(sets)
+def _later_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``code`` of the later line of each of the ``pairs`` that is similar."""
     wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
-    paired = _finished(sets.hint("merge").join(wanted, "code", "left_semi"))
+    paired = _finished(sets.join(wanted, "code", "left_semi"))
     side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
                                    F.col("runs").alias(f"runs_{s}"),
                                    F.col("first").alias(f"first_{s}"))
@@ -151,6 +169,13 @@ def _later_codes(sets: DataFrame) -> DataFrame:
                                     .otherwise(F.col("code_b")).alias("code")).distinct())
 
 
+def _later_codes(sets: DataFrame) -> DataFrame:
+    """``code`` of the lines that are similar to one that comes first somewhere earlier."""
+    gone = _later_of(_pairs_with_first(sets), sets)
+    rest = _later_of(_paired_codes(sets, gone), sets.hint("merge"))
+    return gone.union(rest).distinct()
+
+
 def _line_states(lines: DataFrame) -> DataFrame:
     """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
     sets = _line_sets(lines)

@@ -114,3 +114,22 @@ def test_shards_fit_their_limit_even_for_identical_rows(spark, workdir):
     sharding.write_shards(docs, f"{workdir}/shards", 3000)
     back = spark.read.parquet(f"{workdir}/shards")
     assert back.count() == len(rows) and back.select(F.countDistinct("shard_bits")).first()[0] == len(shards)
+
+
+def test_near_copies_in_a_large_group_go_and_links_outside_it_stay(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words)]
+    for i in range(45):  # one other word each, at different places
+        texts.append(" ".join(words[:i + 8] + [f"x{i}"] + words[i + 9:]))
+    texts.append(" ".join(f"v{i}" for i in range(30)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def runs(text):
+        w = text.split()
+        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+
+    sets = [runs(t) for t in texts]
+    expected = {i for i, s in enumerate(sets)
+                if not any(5 * len(s & e) >= 4 * len(s | e) for e in sets[:i])}
+    got = {r["doc_id"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == expected
