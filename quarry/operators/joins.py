@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (in rows) that is shipped whole to every task.
+# Largest side that is shipped whole to every task, in rows and in bytes of its rows as JSON.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it is measured to have at most ``max_rows`` rows and
+    ``max_bytes`` bytes.
 
-    Meant for lookup tables (catalog, staff, offices) joined to large fact tables: the
-    count of such a table is cheap (Parquet footers or one small scan). Beyond the bound
-    the DataFrame is returned unmarked and Spark's adaptive planner picks the join from
-    measured sizes, splitting skewed partitions of a sort-merge join if needed.
+    Meant for lookup tables (catalog, staff, offices) joined to large fact tables, which are
+    cheap to measure. Beyond the bounds the DataFrame is returned unmarked and Spark's adaptive
+    planner picks the join from measured sizes, splitting skewed partitions of a sort-merge
+    join if needed. The joined rows are the same either way.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df

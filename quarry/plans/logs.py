@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_blank
@@ -191,17 +191,29 @@ def error_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 5) -> DataFrame:
     """Bursts of ERROR entries per log file, split where errors are more than ``gap_minutes`` apart.
 
-    Spark's session windows do the split: each error opens a window of the gap (plus one
-    millisecond, since times have millisecond precision and a gap of exactly the limit
-    stays in the burst) and overlapping windows merge.
+    Errors within one span of that length always belong together, so they are first reduced to
+    one row per file and span, inside each task. Only these rows are put in order per file; how
+    many there are depends on the time covered, not on the number of errors.
     """
-    errors = log_entries(load_log(spark, data_dir)).filter(F.col("level") == "ERROR")
-    session = F.session_window("event_time", f"{gap_minutes} minutes 1 millisecond")
-    return errors.groupBy("log_file", session.alias("_s")).agg(
+    fields = entry_fields()
+    errors = (first_arrivals(load_log(spark, data_dir))
+              .filter(fields["is_entry"] & (fields["level"] == "ERROR"))
+              .select("log_file", "line_number", fields["event_time"].alias("event_time")))
+    spans = errors.groupBy("log_file", F.window("event_time", f"{gap_minutes} minutes").alias("_span")).agg(
         F.min("event_time").alias("burst_start"),
         F.max("event_time").alias("burst_end"),
         F.count(F.lit(1)).alias("errors"),
-        F.min(F.struct("event_time", "line_number"))["line_number"].alias("first_line")).drop("_s")
+        F.min(F.struct("event_time", "line_number"))["line_number"].alias("first_line"))
+    in_order = Window.partitionBy("log_file").orderBy("burst_start")
+    limit = F.lag("burst_end").over(in_order) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    opens = F.coalesce(F.col("burst_start") > limit, F.lit(True)).cast("int")
+    numbered = spans.withColumn("_opens", opens).withColumn("_burst", F.sum("_opens").over(in_order))
+    return numbered.groupBy("log_file", "_burst").agg(
+        F.min_by("first_line", "burst_start").alias("first_line"),
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("errors").alias("errors")).select(
+        "log_file", "burst_start", "burst_end", "errors", "first_line")
 
 
 def top_error_loggers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

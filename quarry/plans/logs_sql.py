@@ -122,18 +122,19 @@ SELECT COUNT(*) AS selected, COUNT(DISTINCT (log_file, line_number)) AS distinct
 FROM app_log_lines WHERE contains(value, '[ERROR]')
 """
 
-STREAMING_ERROR_COUNTS_SQL = rf"""
+STREAMING_ERROR_COUNTS_SQL = r"""
 WITH e AS (
-  SELECT log_file, line_number, received_at, rtrim(regexp_extract(value, '{_ENTRY}', 1)) AS level,
-         CAST(try_strptime(regexp_extract(value, '{_ENTRY}', 2), '%Y-%m-%d %H:%M:%S.%g') AS TIMESTAMP) AS event_time
-  FROM app_log_lines WHERE regexp_matches(value, '{_ENTRY}')
+  SELECT log_file, line_number, received_at,
+         CAST(try_strptime(regexp_extract(value, '^\[ERROR\] (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3})', 1),
+                           '%Y-%m-%d %H:%M:%S.%g') AS TIMESTAMP) AS event_time
+  FROM app_log_lines WHERE starts_with(value, '[ERROR]')
 ),
 entries AS (SELECT * FROM e WHERE event_time IS NOT NULL),
 inst AS (SELECT received_at, MAX(event_time) AS m FROM entries GROUP BY 1),
 wm AS (SELECT received_at, MAX(m) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
        FROM inst),
 errs AS (SELECT log_file, line_number, MIN(received_at) AS received_at, arg_min(event_time, received_at) AS event_time
-         FROM entries WHERE level = 'ERROR' GROUP BY 1, 2),
+         FROM entries GROUP BY 1, 2),
 c AS (SELECT errs.*, coalesce(event_time < before - INTERVAL 30 MINUTE, false) AS dropped
       FROM errs LEFT JOIN wm USING (received_at))
 SELECT date_trunc('hour', event_time) AS window_start, COUNT(*) FILTER (WHERE NOT dropped) AS errors,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import parse_decimal, round_cents, round_cents_decimal
 from quarry.functions.text import is_blank
-from quarry.operators.aggregates import collect_by_key, sum_collected
+from quarry.operators.aggregates import collect_by_key, sum_by_key, sum_collected
 from quarry.operators.filters import drop_header_lines
 from quarry.operators.rows import sample_exact, sort_by_value
 from quarry.operators.user_functions import aggregate_by_key, reduce_by_function
@@ -183,8 +183,9 @@ def order_lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def revenue_by_product(lines: DataFrame) -> DataFrame:
     """(product, revenue): exact sum of quantity × price per product code, rounded to cents."""
-    return (valid_lines(lines, EXACT_PRICE).groupBy(F.col("product_code").alias("product"))
-            .agg(round_cents(F.sum("amount")).alias("revenue")))
+    amounts = valid_lines(lines, EXACT_PRICE).select(F.col("product_code").alias("product"), "amount")
+    return sum_by_key(amounts, "product", "amount", "_exact").select(
+        "product", round_cents("_exact").alias("revenue"))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +256,7 @@ def product_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def discounted_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, gross and net-of-discount revenue and the number of discounted lines."""
     lines = load_lines(spark, data_dir)
-    valid = with_discount(valid_lines(lines), lines)
+    valid = with_discount(valid_lines(lines, EXACT_PRICE), lines)
     return valid.groupBy(F.col("product_code").alias("product")).agg(
         round_cents(F.sum("amount")).alias("gross"),
         round_cents(F.sum(net_amount())).alias("net"),
@@ -290,11 +291,11 @@ def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order number of valid lines: line count, total quantity, gross and net value."""
     lines = load_lines(spark, data_dir)
-    valid = with_discount(valid_lines(lines), lines)
+    valid = with_discount(valid_lines(lines, EXACT_PRICE), lines)
     return valid.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
-        F.sum("amount").cast(MONEY).alias("gross"),
+        round_cents_decimal(F.sum("amount")).cast(MONEY).alias("gross"),
         round_cents_decimal(F.sum(net_amount())).cast(MONEY).alias("net"),
     )
 
@@ -329,15 +330,20 @@ def revenue_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     The sum route is a hash aggregate; the grouping route collects each product's
     amounts and sums the list; the keyed route folds amounts with a Python step and merge
     function (``aggregate_by_key``). All three use exact decimals and round once, so
-    ``agree`` must be true for every product.
+    ``agree`` must be true for every product. Lines are read once, and equal amounts of a
+    product are added up first, so that the list of the most sold product stays short.
     """
-    amounts = valid_lines(load_lines(spark, data_dir)).select(
-        F.col("product_code").alias("product"), "amount")
-    by_sum = amounts.groupBy("product").agg(round_cents(F.sum("amount")).alias("by_sum"))
+    exact = "decimal(38,6)"
+    amounts = cut_lineage(
+        valid_lines(load_lines(spark, data_dir), EXACT_PRICE)
+        .groupBy(F.col("product_code").alias("product"), F.col("amount").alias("_each"))
+        .agg(F.sum("amount").cast(exact).alias("amount")).drop("_each"))
+    by_sum = sum_by_key(amounts, "product", "amount", "_sum").select(
+        "product", round_cents("_sum").alias("by_sum"))
     lists = collect_by_key(amounts, "product", "amount", "_amounts")
-    by_lists = lists.select("product", round_cents(sum_collected("_amounts")).alias("by_lists"))
+    by_lists = lists.select("product", round_cents(sum_collected("_amounts", exact)).alias("by_lists"))
     folded = aggregate_by_key(amounts, "product", "amount", (0,), _add_amounts, _merge_totals,
-                              "_total decimal(38,2)")
+                              f"_total {exact}")
     by_fold = folded.select("product", round_cents(F.col("_total")).alias("by_fold"))
     joined = by_sum.join(by_lists, "product").join(by_fold, "product")
     return joined.withColumn("agree", (F.col("by_sum") == F.col("by_lists")) & (F.col("by_sum") == F.col("by_fold")))

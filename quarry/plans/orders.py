@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from quarry.operators.filters import filter_parity
 from quarry.operators.joins import small_side
-from quarry.operators.rows import global_row_number, ntile_from_row_number
+from quarry.operators.rows import global_row_number, ntile_from_row_number, take_rows
 from quarry.operators.user_functions import filter_by_function
-from quarry.plans.order_lines import load_lines, valid_lines
+from quarry.plans.order_lines import EXACT_PRICE, load_lines, valid_lines
 from quarry.sources.committed import commit_version, read_committed
 from quarry.sources.files import range_source, read_table
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 
 ORDER_COLUMNS = ["order_number", "order_date", "required_date", "shipped_date", "status",
                  "comments", "customer_number", "updated_at"]
@@ -127,7 +127,7 @@ def order_values(spark: SparkSession, data_dir: str, by_product: bool = False) -
     """Valid lines reduced to one row per order (or per order and product): exact value,
     line count and units. A partial aggregate, so orders leave each task already summed."""
     keys = ["order_number", "product_code"] if by_product else ["order_number"]
-    return valid_lines(load_lines(spark, data_dir)).groupBy(*keys).agg(
+    return valid_lines(load_lines(spark, data_dir), EXACT_PRICE).groupBy(*keys).agg(
         F.sum("amount").alias("value"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("long")).alias("units"))
@@ -162,20 +162,21 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per customer with quintile scores 1..5.
 
     Each score cuts the customers, sorted from worst to best with ties by customer
-    number, into five consecutive groups. The sorts are distributed (see
+    number, into five consecutive groups. Orders and lines are read once, into one written
+    row per customer; the sorts of these rows are distributed (see
     :func:`global_row_number`), not one-task windows.
     """
-    revenue = revenue_per_customer(spark, data_dir)
     orders = current_orders_of(spark, data_dir, ["customer_number", "order_date"])
-    last = orders.groupBy("customer_number").agg(F.max("order_date").alias("last_order"))
-    as_of = F.date_add(orders.agg(F.max("order_date")).scalar(), 1)
-    base = (revenue.join(last, "customer_number")
-            .select("customer_number",
-                    F.datediff(as_of, F.col("last_order")).alias("recency_days"),
-                    F.col("orders").alias("frequency"),
-                    F.col("revenue_exact").alias("_money")))
-    total = base.agg(F.count(F.lit(1))).scalar()
-    scored = base
+    customers = cut_lineage(
+        orders.join(order_values(spark, data_dir), "order_number", "left")
+        .groupBy("customer_number").agg(F.max("order_date").alias("_last_order"),
+                                        F.count("value").alias("frequency"),
+                                        F.sum("value").alias("_money")))
+    as_of = F.date_add(F.lit(customers.agg(F.max("_last_order")).first()[0]), 1)
+    scored = (customers.filter((F.col("frequency") > 0) & F.col("customer_number").isNotNull())
+              .select("customer_number", F.datediff(as_of, "_last_order").alias("recency_days"),
+                      "frequency", "_money"))
+    total = F.lit(scored.count())
     for score, order in (("r_score", [F.col("recency_days").desc(), F.col("customer_number")]),
                          ("f_score", [F.col("frequency").asc(), F.col("customer_number")]),
                          ("m_score", [F.col("_money").asc(), F.col("customer_number")])):
@@ -302,7 +303,7 @@ def latest_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most recently placed current orders, ties by order number descending."""
     orders = current_orders_of(spark, data_dir, ["order_date", "customer_number", "status"])
     order = [F.col("order_date").desc(), F.col("order_number").desc()]
-    top = orders.orderBy(*order).limit(n)
+    top = take_rows(orders, n, order)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "order_number", "order_date", "customer_number", "status")
 

@@ -210,20 +210,25 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_support: float
 
 
 def product_pairs_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
-    """Product pairs in at least ``min_orders`` baskets, with support and both confidences."""
+    """Product pairs in at least ``min_orders`` baskets, with support and both confidences.
+
+    Each basket gives the pairs of its few distinct products, which are counted inside each
+    task before they are shuffled. Products in fewer baskets than that can't be in such a
+    pair, but are counted too, since few pairs come from them.
+    """
     b = baskets(spark, data_dir)
     n = b.count()
-    sets = _frequent_itemsets(b, min_orders).select("items", "freq")
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_item"),
-                                                      F.col("freq").alias("_single"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("orders"))
-    a = singles.select(F.col("_item").alias("product_a"), F.col("_single").alias("_a"))
-    bb = singles.select(F.col("_item").alias("product_b"), F.col("_single").alias("_b"))
+    singles = b.select(F.explode("items").alias("_item")).groupBy("_item").agg(
+        F.count(F.lit(1)).alias("_baskets"))
+    firsts = b.select("items", F.posexplode("items").alias("_at", "product_a"))
+    pairs = (firsts.select("product_a", F.explode(F.expr("slice(items, _at + 2, size(items))"))
+                           .alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+             .filter(F.col("orders") >= min_orders))
+    a = singles.select(F.col("_item").alias("product_a"), F.col("_baskets").alias("_a"))
+    bb = singles.select(F.col("_item").alias("product_b"), F.col("_baskets").alias("_b"))
     return (pairs.join(a, "product_a").join(bb, "product_b")
-            .select("product_a", "product_b", F.col("orders").cast("long").alias("orders"),
+            .select("product_a", "product_b", "orders",
                     (F.col("orders") / F.lit(n)).alias("support"),
                     (F.col("orders") / F.col("_a")).alias("confidence_ab"),
                     (F.col("orders") / F.col("_b")).alias("confidence_ba")))
-

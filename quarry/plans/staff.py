@@ -124,7 +124,7 @@ def rep_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(revenue, "customer_number", "left")
             .groupBy("employee_number").agg(
                 F.count(F.lit(1)).alias("customers"),
-                F.coalesce(F.sum("revenue_exact"), F.lit(0).cast("decimal(38,2)")).alias("_revenue")))
+                F.coalesce(F.sum("revenue_exact"), F.lit(0).cast("decimal(38,6)")).alias("_revenue")))
 
 
 def sales_rep_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

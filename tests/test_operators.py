@@ -202,6 +202,14 @@ def test_small_side_broadcasts_only_below_the_bound(spark, rows, bound, broadcas
     assert ("broadcast" in plan.lower()) == broadcast
 
 
+@pytest.mark.parametrize("max_bytes,broadcast", [(10_000, True), (500, False)])
+def test_small_side_measures_bytes_and_joins_alike(spark, max_bytes, broadcast):
+    small = range_source(spark, 0, 10).withColumn("text", F.repeat(F.lit("x"), 100))
+    joined = range_source(spark, 0, 1000).join(small_side(small, 100, max_bytes), "n")
+    assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString().lower()) == broadcast
+    assert sorted(r["n"] for r in joined.collect()) == list(range(10))
+
+
 def test_token_filters_and_tokenizer(spark):
     from quarry.operators.filters import filter_non_numeric, filter_stop_words
     from quarry.operators.parsing import tokenize

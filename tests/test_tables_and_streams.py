@@ -156,6 +156,27 @@ def test_error_count_stream_equals_one_pass_over_the_whole_log(spark, workdir):
     streamed = error_counts.error_count_stream(spark, f"{landing}/*/*.parquet", f"{workdir}/state",
                                                f"{workdir}/ckpt", max_files_per_trigger=1)
     whole = error_counts.hourly_counts(error_counts.classify_arrivals(
-        spark.createDataFrame(rows, LOG_SCHEMA))).filter("errors > 0")
+        error_counts.error_entries(spark.createDataFrame(rows, LOG_SCHEMA)))).filter("errors > 0")
     assert as_bag(streamed.collect()) == as_bag(whole.collect())
     assert sum(r["dropped_late"] for r in whole.collect()) > 0
+
+
+def test_late_errors_are_judged_by_earlier_errors_only_and_passed_hours_are_final(spark, workdir):
+    day = dt.datetime(2024, 3, 1)
+    # Level, minute of the event and minute of arrival of made-up log lines.
+    lines = [("ERROR", 10, 11), ("INFO ", 100, 101), ("ERROR", 50, 102), ("ERROR", 95, 103),
+             ("ERROR", 40, 104), ("ERROR", 155, 156)]
+    for k, (level, event, arrival) in enumerate(lines):
+        text = f"[{level}] {day + dt.timedelta(minutes=event):%Y-%m-%d %H:%M:%S}.000 [t] L - m"
+        path = f"{workdir}/logs/part-{k}.parquet"
+        spark.createDataFrame([("h1", k, day + dt.timedelta(minutes=arrival), text)], LOG_SCHEMA) \
+            .coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + k, 1_700_000_000 + k))
+    counts = error_counts.error_count_stream(spark, f"{workdir}/logs/*/*.parquet", f"{workdir}/state",
+                                             f"{workdir}/ckpt", max_files_per_trigger=1)
+    hour = lambda h: day + dt.timedelta(hours=h)
+    assert sorted(map(tuple, counts.collect())) == [(hour(0), 2, 1), (hour(1), 1, 0), (hour(2), 1, 0)]
+    finished = error_counts.read_finished_hours(spark, f"{workdir}/state")
+    # The watermark ends at minute 125, past the first two hours.
+    assert sorted(map(tuple, finished.collect())) == [(hour(0), 2), (hour(1), 1)]
