@@ -7,8 +7,11 @@ from the folder that the environment variable ``TOKENIZER_DIR`` names on Spark's
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +74,28 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.drop_seen_texts(docs, index)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the CRC-32 of their ids as four little-endian bytes
+    each, instead of the ids."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            bounds = ids.offsets.to_numpy().tolist()
+            values = ids.values.to_numpy().astype("<u4", copy=False)
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])]
+            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "ids"]
+    return pieces.select(*(c for c in pieces.columns if c != "ids"), "ids").mapInArrow(
+        run, ", ".join([*kept, "ids_crc32 bigint"]))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as pieces of sequences of 2,048 ids under the 50,000-entry vocabulary."""
-    return packing.pack_sequences(_table(spark, data_dir, "documents"),
-                                  tokenizer_file("byte_bpe_50k.json"))
+    """All documents as pieces of sequences of 2,048 ids under the 50,000-entry vocabulary, with
+    a checksum of each piece's ids."""
+    packed = packing.pack_sequences(_table(spark, data_dir, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json"))
+    return with_checksums(packed).select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
+                                         "sequence_id", "offset")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ Null and empty texts consist of the end id. Documents of any length are cut as o
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,6 +23,9 @@ from pyspark.sql import functions as F
 from quarry.llm.arrow_text import strings, text_slices
 from quarry.session import cut_lineage
 
+#: Pieces are handed on in batches of about this many ids; a longer piece stands alone.
+BATCH_IDS = 1 << 20
+
 #: How byte-level vocabularies split a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -72,8 +74,9 @@ def write_tokens(docs: DataFrame, spec: bytes, end_id: int) -> DataFrame:
 
 def pack_sequences(docs: DataFrame, spec: bytes, end_id: int = 1,
                    length: int = 2048) -> DataFrame:
-    """One row per piece of a document: where it starts in the document, its length and CRC-32,
-    and its place as ``sequence_id`` and ``offset``."""
+    """One row per piece of a document: its ``ids``, where it starts in the document, its length,
+    and its place as ``sequence_id`` and ``offset``. The pieces of a sequence, by offset, are its
+    ids without gaps."""
     tokens = write_tokens(docs, spec, end_id)
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     # One row of two numbers per partition of the input, so it can be sent to every task.
@@ -94,16 +97,26 @@ def pack_sequences(docs: DataFrame, spec: bytes, end_id: int = 1,
             end = np.minimum((sequence + 1) * length, (start + size)[row])
             ids = [np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32)
                    for x, n in zip(batch.column("ids").to_pylist(), size.tolist())]
-            sums = [zlib.crc32(ids[r][a:b].astype("<u4").tobytes()) for r, a, b in zip(
-                row.tolist(), (begin - start[row]).tolist(), (end - start[row]).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(begin - start[row]),
-                 pa.array(end - begin), pa.array(sums, pa.int64()), pa.array(size[row]),
-                 pa.array(sequence), pa.array(begin - sequence * length)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(begin - start[row]),
+                       pa.array(end - begin), pa.array(size[row]), pa.array(sequence),
+                       pa.array(begin - sequence * length)]
+            part = np.cumsum(end - begin) // BATCH_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(row)]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    own = [ids[r][x:y] for r, x, y in zip(
+                        row[a:b].tolist(), (begin - start[row])[a:b].tolist(),
+                        (end - start[row])[a:b].tolist())]
+                    bounds = np.concatenate([[0], np.cumsum((end - begin)[a:b])]).astype(np.int32)
+                    values = np.concatenate(own).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(c.slice(a, b - a) for c in columns),
+                         pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))],
+                        ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (tokens.join(F.broadcast(places), "part")
             .select("doc_id", "part_at", "part_start", "doc_tokens", "ids")
-            .mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, "
-                             "doc_tokens bigint, sequence_id bigint, offset bigint"))
+            .mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, "
+                             "doc_tokens bigint, sequence_id bigint, offset bigint, "
+                             "ids array<int>"))
