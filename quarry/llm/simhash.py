@@ -155,14 +155,15 @@ def close_fingerprints(codes: DataFrame, most_bits: int = MOST_BITS) -> DataFram
 
 def group_similar(rows: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """``rows`` (``doc_id``, ``fingerprint``) with ``component_id``, the smallest id that can be
-    reached over links between close fingerprints."""
+    reached over links between close fingerprints, and ``root``, a fingerprint that stands for
+    the group. Ids may be missing or used again elsewhere; a root belongs to one group."""
     nodes = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     found = connected_components(close_fingerprints(nodes.select("fingerprint"), most_bits))
     placed = cut_lineage(nodes.join(found, nodes.fingerprint == found.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
     least = cut_lineage(placed.groupBy("root").agg(F.min("first_id").alias("component_id")))
     # Written down, so that the join can split the rows of a fingerprint with very many copies.
-    named = cut_lineage(placed.join(least, "root").select("fingerprint", "component_id"))
+    named = cut_lineage(placed.join(least, "root").select("fingerprint", "root", "component_id"))
     return rows.join(named, "fingerprint")
 
 
@@ -171,9 +172,11 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3,
     """One row of each group of similar documents, the one with the smallest id, with all its
     columns. Rows without an id stay only in groups without any id."""
     rows = group_similar(cut_lineage(fingerprints(docs, shingle)), most_bits)
-    kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component_id").agg(F.min("text_code").alias("kept_code")))
+    # Equal texts are in one group, so an id and a text together never name rows of two groups.
+    kept = rows.groupBy("root").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_code")).alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_code").alias("kept_code"))
     coded = docs.withColumn("kept_text_code", F.xxhash64("text"))
-    return (coded.join(kept, coded.doc_id.eqNullSafe(kept.component_id)
+    return (coded.join(kept, coded.doc_id.eqNullSafe(kept.kept_id)
                        & (coded.kept_text_code == kept.kept_code), "left_semi")
             .dropDuplicates(["doc_id", "kept_text_code"]).drop("kept_text_code"))

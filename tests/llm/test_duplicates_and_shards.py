@@ -100,6 +100,14 @@ def test_one_similar_document_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 5, 9]
 
 
+def test_unrelated_documents_stay_without_ids_and_with_reused_ids(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(300)) for c in "abcdef"]
+    docs = _docs(spark, [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]),
+                         (7, texts[3]), (None, texts[4]), (8, texts[4]), (7, texts[5]), (2, texts[5])])
+    kept = sorted((texts.index(r["text"]), r["doc_id"]) for r in simhash.keep_one_per_group(docs).collect())
+    assert kept == [(0, None), (1, None), (2, 7), (3, 7), (4, 8), (5, 2)]
+
+
 def test_shards_fit_their_limit_even_for_identical_rows(spark, workdir):
     rows = [(1, "x" * 100)] * 300 + [(i, "y" * i) for i in range(300)] + [(None, None), (7, "z" * 5000)]
     docs = _docs(spark, rows)
