@@ -12,9 +12,12 @@ A line is the set of its runs of five words. Two lines match if the sets' Jaccar
 - In a large group of near copies, most lines are first found to repeat the group's first line.
   They are known to go, so they are not paired with each other; all other pairs still are.
 
-Runs are compared by 32-bit codes. Lines of fewer than five words, such as headings, always
-stay. A document that loses all its words goes; documents without words stay as they are. Null
-texts stay null. Rows that repeat with the same id and text count as one document.
+Runs are compared by 32-bit codes. A line of one to four words, such as a heading or a link, is
+a single run of all its words, so it matches the lines of the same words only. These are found by
+one 64-bit code of the words, without pairing lines.
+
+A document that loses all its words goes; documents and lines without words stay as they are.
+Null texts stay null. Rows that repeat with the same id and text count as one document.
 """
 
 from __future__ import annotations
@@ -50,25 +53,27 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _runs(lines: DataFrame) -> DataFrame:
-    """``lines`` of five words or more, with the codes of their ``runs`` instead of the text."""
+    """``lines`` that have words, with the codes of their ``runs`` instead of the text. Lines of
+    fewer words than a run have none, but a code of all their words, ``short``."""
     line = F.col("line")
     for white in "\t\x0b\f\r":
         line = F.replace(line, F.lit(white), F.lit(" "))
     kept = [c for c in lines.columns if c != "line"]
     words = lines.select(*kept, _once(F.transform(
-        F.array_remove(F.split(line, " "), ""), lambda word: F.hash(word))).alias("w"))
-    return words.where(F.size("w") >= RUN_WORDS).select(*kept, _once(F.expr(
-        f"transform(slice(w, 1, size(w) - {RUN_WORDS - 1}),"
+        F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word))).alias("w"))
+    short = F.when(F.size("w") < RUN_WORDS, F.xxhash64("w")).alias("short")
+    return words.where(F.size("w") > 0).select(*kept, short, _once(F.expr(
+        f"transform(slice(w, 1, greatest(size(w) - {RUN_WORDS - 1}, 0)),"
         " (x, i) -> hash(x, w[i + 1], w[i + 2], w[i + 3], w[i + 4]))")).alias("runs"))
 
 
 def _line_sets(lines: DataFrame) -> DataFrame:
     """Each distinct line once: its ``code``, its ``first`` place, and the set of its ``runs``
-    with its ``size`` and its two ``ends``, the least and the greatest."""
+    with its ``size`` and its two ``ends``, the least and the greatest; or its code ``short``."""
     sets = _runs(lines).groupBy("code").agg(
-        F.min(F.struct("doc", "place")).alias("first"),
+        F.min(F.struct("doc", "place")).alias("first"), F.any_value("short").alias("short"),
         F.array_distinct(F.any_value("runs")).alias("runs"))
-    return _finished(sets.select("code", "first", "runs", F.size("runs").alias("size"),
+    return _finished(sets.select("code", "first", "short", "runs", F.size("runs").alias("size"),
                                  F.array(F.array_min("runs"), F.array_max("runs")).alias("ends")))
 
 
@@ -169,11 +174,20 @@ def _later_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                                     .otherwise(F.col("code_b")).alias("code")).distinct())
 
 
+def _later_short_codes(sets: DataFrame) -> DataFrame:
+    """``code`` of the short lines that have the words of an earlier one between other spaces."""
+    short = sets.where("short IS NOT NULL").select("code", "first", "short")
+    firsts = (short.groupBy("short").agg(F.count("*").alias("n"), F.min("first").alias("kept"))
+              .where("n > 1"))
+    return short.join(firsts, "short").where(F.col("first") != F.col("kept")).select("code")
+
+
 def _later_codes(sets: DataFrame) -> DataFrame:
     """``code`` of the lines that are similar to one that comes first somewhere earlier."""
-    gone = _later_of(_pairs_with_first(sets), sets)
-    rest = _later_of(_paired_codes(sets, gone), sets.hint("merge"))
-    return gone.union(rest).distinct()
+    long = sets.where("short IS NULL")
+    gone = _later_of(_pairs_with_first(long), long)
+    rest = _later_of(_paired_codes(long, gone), long.hint("merge"))
+    return gone.union(rest).distinct().union(_later_short_codes(sets))
 
 
 def _line_states(lines: DataFrame) -> DataFrame:
@@ -187,7 +201,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``places``, the lines to remove from each document."""
     lines = _lines(docs)
     state = _line_states(lines)
-    # Of equal lines that stay, all but the first go. Short lines have no set and stay.
+    # Of equal lines that stay, all but the first go. Lines without words have no state and stay.
     return (lines.select("code", "doc", "place").join(state, "code")
             .where(F.col("gone").isNotNull() | (F.struct("doc", "place") != F.col("first")))
             .groupBy("doc").agg(F.collect_set("place").alias("places")))

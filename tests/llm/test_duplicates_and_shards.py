@@ -31,7 +31,15 @@ def test_exact_duplicates_over_two_batches(spark, workdir):
 
 def _runs(line):
     words = [w for w in line.replace("\t", " ").split(" ") if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+
+
+def test_short_lines_stay_once(spark):
+    rows = [(3, "Read more\nthird"), (1, "Read more\n\nfirst of all"), (2, " Read\tmore \n\nRead less"),
+            (4, "Read more"), (5, "more Read\nfirst of all\nsecond"), (6, "\n")]
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    assert kept == {1: "Read more\n\nfirst of all", 2: "\nRead less", 3: "third",
+                    5: "more Read\nsecond", 6: "\n"}
 
 
 def test_line_removal_equals_comparing_all_lines(spark):
