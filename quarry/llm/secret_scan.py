@@ -4,8 +4,8 @@ Three forms are always reported: ``assign`` (a password, secret, token or key gi
 six characters or more), ``access`` (cloud access key ids) and ``hex`` (24 or more lower-case
 hexadecimal digits). Other long strings go through a battery of tests. Each test asks how
 likely ordinary writing of that length would look this random: by how evenly the characters
-use the alphabet of the encoding they seem to be in (chi-squared), by how often letters,
-capitals and digits take turns (runs), and by how little a character tells about the next
+use the alphabet of the encoding they seem to be in (chi-squared), by how often words, capitals
+and numbers take turns beyond what is usual in that alphabet (runs), and by how little a character tells about the next
 (serial correlation). The three answers are combined, and the strings of a text that stay below
 the false-discovery rate are reported as ``random``; long strings, for which the tests can tell
 more, get a larger share of that rate.
@@ -35,18 +35,24 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
-#: Alphabets of common encodings, the narrowest that holds a string is taken, with the share
-#: of equal pairs among characters that ordinary writing of that alphabet shows.
+#: Alphabets of common encodings; the narrowest that holds a string is taken. For each: its size,
+#: the share of equal pairs among characters that ordinary writing of that alphabet shows, and
+#: how often such writing starts a new part, going from one character to the next.
 ENCODINGS = (
-    ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16, 0.12),
-    ("base32", re.compile(r"[A-Z2-7]+"), 32, 0.066),
-    ("letters", re.compile(r"[a-z]+"), 26, 0.066),
-    ("base62", re.compile(r"[A-Za-z0-9]+"), 62, 0.06),
-    ("base64", re.compile(r"[A-Za-z0-9+/_-]+"), 64, 0.06),
+    ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16, 0.12, 0.12),
+    ("letters", re.compile(r"[a-z]+"), 26, 0.066, 0.05),
+    ("base32", re.compile(r"[A-Z2-7]+|[a-z2-7]+"), 32, 0.066, 0.05),
+    ("base36", re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36, 0.066, 0.05),
+    ("base62", re.compile(r"[A-Za-z0-9]+"), 62, 0.06, 0.14),
+    ("base64", re.compile(r"[A-Za-z0-9+/_-]+"), 64, 0.06, 0.08),
 )
-#: How often ordinary writing changes between small letters, capitals, digits and marks.
-TURN_RATE = 0.12
-FALSE_DISCOVERY_RATE = 1e-6
+#: Parts of ordinary names: words, capitalised or not, abbreviations and numbers.
+PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+MARKS = re.compile(r"[+/_-]+")
+#: At this rate over nine in ten random keys of 32 characters are found in each encoding that mixes
+#: letters and digits, and long names and paths in program texts are seldom taken for keys. Random
+#: small letters alone are too close to writing: most such strings are missed.
+FALSE_DISCOVERY_RATE = 0.01
 
 
 class Finding(NamedTuple):
@@ -60,13 +66,21 @@ def _below(z: float) -> float:
     return max(0.5 * math.erfc(-z / math.sqrt(2)), 1e-300)
 
 
+def _reach(share: float, rate: float, n: int) -> float:
+    """Bound on how likely ``n`` trials that succeed at ``rate`` reach a ``share`` above it."""
+    if share <= rate:
+        return 1.0
+    other = 0.0 if share >= 1 else (1 - share) * math.log((1 - share) / (1 - rate))
+    return max(math.exp(-n * (share * math.log(share / rate) + other)), 1e-300)
+
+
 def writing_p_value(text: str) -> float:
     """How likely ordinary writing looks at least as random as ``text``; 1 for numbers and for
     strings in no known encoding."""
     text = text.rstrip("=")
     if re.fullmatch(r"[0-9/_+-]*", text):
         return 1.0
-    size, pairs = next(((k, p) for _, form, k, p in ENCODINGS if form.fullmatch(text)), (0, 0))
+    size, pairs, rate = next((e[2:] for e in ENCODINGS if e[1].fullmatch(text)), (0, 0, 0))
     n = len(text)
     if not size or n < 2:
         return 1.0
@@ -80,10 +94,9 @@ def writing_p_value(text: str) -> float:
     near = (freedom + excess) / scale
     even = _below(((max(statistic, 0) / scale / near) ** (1 / 3) - 1 + 2 / (9 * near))
                   / math.sqrt(2 / (9 * near)))
-    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in text]
-    turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    expected = (n - 1) * TURN_RATE
-    runs = _below(-(turns - 0.5 - expected) / math.sqrt(expected * (1 - TURN_RATE)))
+    # Parts that a mark sets off are ordinary in paths and names, so only the others count.
+    turns = sum(len(PARTS.findall(x)) - 1 for x in MARKS.split(text) if x) / (n - 1)
+    runs = _reach(turns, rate, n - 1)
     spread = codes.std()
     serial = 0.0 if not spread else float(
         ((codes[1:] - codes.mean()) * (codes[:-1] - codes.mean())).mean()) / spread ** 2
