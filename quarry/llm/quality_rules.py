@@ -3,8 +3,12 @@
 Fixed rules drop texts of under 20 words and texts of which over 30 % of the words lie in runs
 of eight that occur twice or more. For the other measures there are no fixed limits: mergeable
 quantile sketches describe how each measure is distributed within a language and source, and a
-document fails where it lies far outside its group's usual range. Groups with few documents use
-the merged sketch of their language, or of all documents.
+document fails where it lies far outside its group's usual range, or that of its language. Groups
+with few documents use the merged sketch of their language, or of all documents.
+
+A range is as wide as the narrower side of the middle half of the values. Junk lies mostly on one
+side, so much of it in a group doesn't widen the range; where it is the larger part, the range of
+the language still holds.
 
 Null texts have no words. Null languages and sources are groups of their own.
 """
@@ -27,7 +31,7 @@ INK = ((np.arange(256) & 0xC0) != 0x80) & ~WHITE
 
 #: Each measure with the least spread it is given: documents within a few spreads of the middle
 #: pass even where most of their group have exactly the same value.
-MEASURES = {"word_length": 0.5, "symbol_share": 0.01, "repeated_line_share": 0.05}
+MEASURES = {"word_length": 0.15, "symbol_share": 0.01, "repeated_line_share": 0.03}
 SPREADS = 8.0
 LEAST_DOCUMENTS = 200
 
@@ -69,13 +73,17 @@ def group_limits(rows: DataFrame) -> DataFrame:
               .join(F.broadcast(whole).alias("w")))
     limits = []
     for name, least in MEASURES.items():
-        sketch = (F.when(F.col("g.n") >= LEAST_DOCUMENTS, F.col(f"g.{name}"))
-                  .when(F.col("l.n") >= LEAST_DOCUMENTS, F.col(f"l.{name}"))
-                  .otherwise(F.col(f"w.{name}")))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-                             for q in (0.25, 0.5, 0.75))
-        spread = SPREADS * F.greatest(high - low, F.lit(least))
-        limits += [(middle - spread).alias(f"{name}_low"), (middle + spread).alias(f"{name}_high")]
+        outer = (F.when(F.col("l.n") >= LEAST_DOCUMENTS, F.col(f"l.{name}"))
+                 .otherwise(F.col(f"w.{name}")))
+        own = F.when(F.col("g.n") >= LEAST_DOCUMENTS, F.col(f"g.{name}")).otherwise(outer)
+        lows, highs = [], []
+        for sketch in (own, outer):
+            low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+                                 for q in (0.25, 0.5, 0.75))
+            spread = SPREADS * F.greatest(F.least(middle - low, high - middle), F.lit(least))
+            lows.append(middle - spread)
+            highs.append(middle + spread)
+        limits += [F.greatest(*lows).alias(f"{name}_low"), F.least(*highs).alias(f"{name}_high")]
     return levels.select("g.lang", "g.source", *limits)
 
 
