@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -73,9 +73,25 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, limit: int) -> None:
     """Write all rows as Parquet with one folder, ``shard_bits=...``, per shard."""
-    shards = assign_shards(docs, limit).select(
-        "row_key", F.concat(F.lit("b"), "shard").alias("shard_bits"))
+    shards = assign_shards(docs, limit).groupBy(
+        "row_key", F.concat(F.lit("b"), "shard").alias("shard_bits")).agg(
+        F.count("*").cast("int").alias("row_copies"))
     key = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("row_key")
-    # Identical rows are reduced to one, which then meets the shard of each copy.
+    # Identical rows are reduced to one, which goes once to each of their shards and is copied there.
     (docs.select("*", key).dropDuplicates(["row_key"]).join(shards, "row_key").drop("row_key")
-     .repartition("shard_bits").write.partitionBy("shard_bits").parquet(path))
+     .repartition("shard_bits")
+     .withColumn("row_copies", F.explode(F.sequence(F.lit(1), "row_copies"))).drop("row_copies")
+     .write.partitionBy("shard_bits").parquet(path))
+
+
+def written_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shard of every row that ``write_shards`` wrote to ``path``, with its size in bytes and
+    rows, as found in the files."""
+    bits = F.col("shard_bits")
+    rows = cut_lineage(spark.read.parquet(path).select(
+        "doc_id", F.substring(bits, 2, HASH_BITS).alias("shard"),
+        (F.length(bits) - 1).alias("depth"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")))
+    sizes = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"),
+                                      F.count("*").alias("shard_rows"))
+    return rows.join(sizes, "shard")

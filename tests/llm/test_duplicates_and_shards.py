@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, line_dedup, sharding, simhash
+from quarry.llm import exact_dedup, jobs, line_dedup, sharding, simhash
 from quarry.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, code string, n_chars bigint"
@@ -130,6 +130,20 @@ def test_shards_fit_their_limit_even_for_identical_rows(spark, workdir):
     sharding.write_shards(docs, f"{workdir}/shards", 3000)
     back = spark.read.parquet(f"{workdir}/shards")
     assert back.count() == len(rows) and back.select(F.countDistinct("shard_bits")).first()[0] == len(shards)
+    columns = ["doc_id", "shard", "depth", "bytes", "shard_bytes", "shard_rows"]
+    written = sharding.written_shards(spark, f"{workdir}/shards").select(columns).collect()
+    assert sorted(map(str, written)) == sorted(
+        map(str, sharding.assign_shards(docs, 3000).select(columns).collect()))
+
+
+def test_sharding_job_writes_all_documents(spark, workdir, monkeypatch):
+    rows = [(1, "same text")] * 50 + [(2, "other"), (None, None)]
+    _docs(spark, rows).write.parquet(f"{workdir}/documents.parquet")
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: f"{workdir}/{name}")
+    assert jobs.document_shards(spark, workdir).count() == len(rows)
+    back = spark.read.parquet(f"{workdir}/shards").select("doc_id", "text").collect()
+    assert sorted(map(str, back)) == sorted(map(str, spark.createDataFrame(
+        rows, "doc_id bigint, text string").collect()))
 
 
 def test_near_copies_in_a_large_group_go_and_links_outside_it_stay(spark):
