@@ -6,17 +6,21 @@ from the folder that the environment variable ``TOKENIZER_DIR`` names on Spark's
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (exact_dedup, line_dedup, packing, pieces, quality_model, quality_rules,
-                        secret_scan, sharding, simhash, toxicity)
+from quarry.llm import (exact_dedup, fill_middle, line_dedup, packing, pieces, pivot_search,
+                        quality_model, quality_rules, secret_scan, sharding, simhash,
+                        token_alignment, toxicity)
 from quarry.llm.labelled import fold
 from quarry.session import cut_lineage, scratch_path
 
@@ -121,3 +125,70 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, network).select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding, from a
+    search of all others; components count in whole 256ths."""
+    vectors = _table(spark, data_dir, "embeddings")
+    index = pivot_search.build_index(vectors, scratch_path(spark, "vector-index"), scale=256)
+    return index.search(vectors.where("vec_id % 50 = 0"), 5)
+
+
+def _group_texts(batch: pa.RecordBatch, size: int = 1 << 16) -> list[str]:
+    """Each row's groups of aligned tokens in decimal, such as ``1,2|1;3|2,3``."""
+    ids, last, n = [], [], []
+    for side in "ab":
+        ids.append(batch.column(f"{side}_ids").flatten().to_numpy().astype(np.int64))
+        n.append(batch.column(f"{side}_sizes").flatten().to_numpy())
+        last.append(np.cumsum(n[-1], dtype=np.int64))
+    # Where each token stands once every group's tokens of both sides follow each other.
+    spelled = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+    for mark, own, other in ((1, 0, 1), (2, 1, 0)):
+        ids[own][last[own] - 1] += mark * size
+        before = last[other] if own else last[other] - n[other]
+        spelled[np.arange(len(ids[own])) + np.repeat(before, n[own])] = ids[own]
+    parts = [f"{x % size}{',|;'[x // size]}" for x in np.unique(spelled).tolist()]
+    parts = np.array(parts, object)[np.unique(spelled, return_inverse=True)[1]].tolist()
+    lengths = sum(pc.list_value_length(batch.column(f"{s}_ids")).to_numpy() for s in "ab")
+    ends = np.append(0, np.cumsum(lengths)).tolist()
+    return ["".join(parts[a:b])[:-1] for a, b in zip(ends, ends[1:])]
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the 50,000-entry vocabulary and the 32,000-piece model cut every document: tokens and
+    common groups, a digest of the groups, and how usual their linked tokens are in the corpus."""
+    path = scratch_path(spark, "aligned-tokens")
+    token_alignment.align_tokens(
+        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model")).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    counts = cut_lineage(token_alignment.count_links(aligned))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                n_a, n_b, groups = (pc.list_value_length(batch.column(c)).cast(pa.int64())
+                                    for c in ("a_ids", "b_ids", "a_sizes"))
+                digests = [text and hashlib.sha256(text.encode()).hexdigest()
+                           for text in _group_texts(batch)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), n_a, n_b, groups, groups, batch.column("n_best"),
+                     batch.column("count_sum"), pa.array(digests, pa.string())],
+                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                     "groups_sha256"])
+
+    return token_alignment.score_links(aligned, counts).mapInArrow(
+        run, f"doc_id {aligned.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, "
+             "n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
+             "groups_sha256 string")
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for learning to fill in the middle, with digests of the new text
+    and of the original as rebuilt from it."""
+    moved = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored_text(), 256).alias("restored_sha256"))

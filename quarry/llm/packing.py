@@ -50,6 +50,26 @@ def byte_encoder(spec: bytes):
                              special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def _reference_encoder(spec: bytes, special: bool):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(spec)
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
+
+
+def encode_bytes(spec: bytes, text: str, special: bool = True) -> np.ndarray:
+    """Ids of a text under a byte-level vocabulary. With ``special``, the strings of special
+    tokens stand for these tokens; otherwise they are ordinary text."""
+    allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+    try:
+        return byte_encoder(spec).encode_to_numpy(text, **allowed)
+    except ValueError:  # its splitter gives up on very long runs of white space
+        tokenizer = _reference_encoder(spec, special)
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def write_tokens(docs: DataFrame, spec: bytes, end_id: int) -> DataFrame:
     """First pass: each row's ids as little-endian numbers, and its place in its partition. The
     ids are kept in the checkpoint folder, so later passes see the same partitions."""
@@ -58,7 +78,7 @@ def write_tokens(docs: DataFrame, spec: bytes, end_id: int) -> DataFrame:
         kind = np.uint16 if max(encoder.n_vocab, end_id + 1) <= 1 << 16 else np.uint32
         part, at = TaskContext.get().partitionId(), 0
         for rows in text_slices(batches):
-            ids = [np.array([*encoder.encode(t, allowed_special="all"), end_id], kind)
+            ids = [np.append(encode_bytes(spec, t), end_id).astype(kind)
                    for t in strings(rows.column("text"))]
             sizes = np.array([len(x) for x in ids], np.int64)
             yield pa.RecordBatch.from_arrays(
