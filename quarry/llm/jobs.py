@@ -10,11 +10,11 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,24 +135,30 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(vectors.where("vec_id % 50 = 0"), 5)
 
 
-def _group_texts(batch: pa.RecordBatch, size: int = 1 << 16) -> list[str]:
-    """Each row's groups of aligned tokens in decimal, such as ``1,2|1;3|2,3``."""
-    ids, last, n = [], [], []
-    for side in "ab":
-        ids.append(batch.column(f"{side}_ids").flatten().to_numpy().astype(np.int64))
-        n.append(batch.column(f"{side}_sizes").flatten().to_numpy())
-        last.append(np.cumsum(n[-1], dtype=np.int64))
-    # Where each token stands once every group's tokens of both sides follow each other.
-    spelled = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
-    for mark, own, other in ((1, 0, 1), (2, 1, 0)):
-        ids[own][last[own] - 1] += mark * size
-        before = last[other] if own else last[other] - n[other]
-        spelled[np.arange(len(ids[own])) + np.repeat(before, n[own])] = ids[own]
-    parts = [f"{x % size}{',|;'[x // size]}" for x in np.unique(spelled).tolist()]
-    parts = np.array(parts, object)[np.unique(spelled, return_inverse=True)[1]].tolist()
-    lengths = sum(pc.list_value_length(batch.column(f"{s}_ids")).to_numpy() for s in "ab")
-    ends = np.append(0, np.cumsum(lengths)).tolist()
-    return ["".join(parts[a:b])[:-1] for a, b in zip(ends, ends[1:])]
+@lru_cache(maxsize=1)
+def _numerals(size: int) -> pa.Array:
+    """All numbers below ``size`` in decimal, followed by a comma, a bar or a semicolon."""
+    return pa.array([f"{i}{mark}" for mark in ",|;" for i in range(size)], pa.large_string())
+
+
+def _group_digests(batch: pa.RecordBatch, size: int = 1 << 16) -> list[str]:
+    """SHA-256 of each row's groups of aligned tokens, spelled like ``1,2|1;3|2,3``; rows without
+    tokens have an empty one."""
+    (a_ids, a_ends), (b_ids, b_ends), (a_n, _), (b_n, _) = (
+        token_alignment.unpack(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    a_last, b_last = np.cumsum(a_n, dtype=np.int64), np.cumsum(b_n, dtype=np.int64)
+    a_codes, b_codes = a_ids.astype(np.int64), b_ids.astype(np.int64)
+    a_codes[a_last - 1] += size
+    b_codes[b_last - 1] += 2 * size
+    # Within a group, the tokens of the first side come before those of the second.
+    codes = np.zeros(len(a_ids) + len(b_ids), np.int64)
+    codes[np.arange(len(a_ids)) + np.repeat(b_last - b_n, a_n)] = a_codes
+    codes[np.arange(len(b_ids)) + np.repeat(a_last, b_n)] = b_codes
+    spelled = _numerals(size).take(pa.array(codes))
+    places = np.frombuffer(spelled.buffers()[1], np.int64)[np.append(0, a_ends + b_ends)].tolist()
+    text = memoryview(spelled.buffers()[2] or b"")
+    return [hashlib.sha256(text[a:b - 1]).hexdigest() if b > a else ""
+            for a, b in zip(places, places[1:])]
 
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,18 +172,14 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = cut_lineage(token_alignment.count_links(aligned))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                n_a, n_b, groups = (pc.list_value_length(batch.column(c)).cast(pa.int64())
-                                    for c in ("a_ids", "b_ids", "a_sizes"))
-                digests = [text and hashlib.sha256(text.encode()).hexdigest()
-                           for text in _group_texts(batch)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), n_a, n_b, groups, groups, batch.column("n_best"),
-                     batch.column("count_sum"), pa.array(digests, pa.string())],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                     "groups_sha256"])
+        for batch in token_alignment.row_slices(batches):
+            n_a, n_b, groups = (pa.array(np.diff(token_alignment.unpack(batch.column(c))[1],
+                                                 prepend=0)) for c in ("a_ids", "b_ids", "a_sizes"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), n_a, n_b, groups, groups, batch.column("n_best"),
+                 batch.column("count_sum"), pa.array(_group_digests(batch), pa.string())],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                 "groups_sha256"])
 
     return token_alignment.score_links(aligned, counts).mapInArrow(
         run, f"doc_id {aligned.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, "

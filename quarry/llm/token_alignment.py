@@ -40,10 +40,14 @@ class _Side:
     """Lengths and bytes of one vocabulary's tokens, and which of them start with a space."""
 
     def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.size = np.array([len(t) for t in tokens], np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens], bool)
 
+    def spell(self, ids: np.ndarray) -> memoryview:
+        """The bytes of all tokens, one after the other."""
+        return memoryview(self.tokens.take(pa.array(ids)).buffers()[2] or b"")
+
 
 @lru_cache(maxsize=2)
 def _vocabularies(byte_spec: bytes, piece_model: bytes):
@@ -124,51 +128,74 @@ def _runs(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
         None, pa.py_buffer((cuts * 4).astype(np.int64)), pa.py_buffer(ids.astype(np.int32))])
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
-                                    pa.array(values.astype(np.int32)))
+def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and how many each list has."""
+    n = np.array([len(x) for x in lists], np.int64)
+    return np.concatenate([np.asarray(x, np.int32) for x in lists]), n
+
+
+def _spelled_right(sides: list, texts: list[str]) -> np.ndarray:
+    """Which texts have tokens that spell a space and the text, on both sides."""
+    right = np.array([bool(t) for t in texts])
+    for side, ids, n in sides:
+        spelled = side.spell(ids)
+        ends = np.append(0, np.cumsum(side.size[ids]))[np.append(0, np.cumsum(n))].tolist()
+        for i in np.flatnonzero(right):
+            right[i] = bytes(spelled[ends[i]:ends[i + 1]]) == (" " + texts[i]).encode()
+    return right
+
+
+def _packed(values: np.ndarray, n: np.ndarray) -> pa.Array:
+    """The values of each row as bytes, four each."""
+    return _runs(values, np.append(0, np.cumsum(n))).cast(pa.binary())
 
 
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a packed column in one array, and where each row's values end."""
+    ends = np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64) // 4
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4"), ends
+
+
+ALIGNED = "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
 
 def align_tokens(docs: DataFrame, byte_spec: bytes, piece_model: bytes) -> DataFrame:
     """Per row of ``docs``: the ids under the byte-level vocabulary (``a_ids``) and the piece
-    model (``b_ids``), and how many of them each group takes (``a_sizes``, ``b_sizes``)."""
+    model (``b_ids``), and how many of them each group takes (``a_sizes``, ``b_sizes``). All four
+    are packed as 32-bit little-endian numbers, which Spark moves much faster than arrays."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, pieces = _vocabularies(byte_spec, piece_model)
         aligner = _Aligner(a, b)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=1 << 20):
             texts = strings(part.column("text"))
-            b_lists = pieces.encode(texts, num_threads=1)
-            a_lists, ends = [], []
-            for i, text in enumerate(texts):
-                whole = (" " + text).encode()
-                own = encode_bytes(byte_spec, " " + text, special=False) if text else []
-                if (not text or b"".join([b.tokens[t] for t in b_lists[i]]) != whole
-                        or b"".join([a.tokens[t] for t in own]) != whole):
-                    own, b_lists[i], whole = [], [], b""
-                a_lists.append(np.asarray(own, np.int32))
-                ends.append(len(whole))
-            a_n, b_n = ([len(x) for x in lists] for lists in (a_lists, b_lists))
-            a_ids = np.concatenate(a_lists)
-            b_ids = np.concatenate([np.asarray(x, np.int32) for x in b_lists])
-            a_sizes, b_sizes, owner = aligner.align(a_ids, b_ids, np.cumsum(ends))
+            a_ids, a_n = _flat([encode_bytes(byte_spec, " " + t, special=False) for t in texts])
+            b_ids, b_n = _flat(pieces.encode(texts, num_threads=1))
+            right = _spelled_right([(a, a_ids, a_n), (b, b_ids, b_n)], texts)
+            a_ids, b_ids = a_ids[np.repeat(right, a_n)], b_ids[np.repeat(right, b_n)]
+            a_n, b_n = a_n * right, b_n * right
+            size = np.append(0, np.cumsum(a.size[a_ids]))[np.cumsum(a_n)]
+            a_sizes, b_sizes, owner = aligner.align(a_ids, b_ids, size)
             groups = np.bincount(owner, minlength=len(texts))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), _lists(a_ids, a_n), _lists(b_ids, b_n),
-                 _lists(a_sizes, groups), _lists(b_sizes, groups)],
+                [part.column("doc_id"), _packed(a_ids, a_n), _packed(b_ids, b_n),
+                 _packed(a_sizes, groups), _packed(b_sizes, groups)],
                 ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {ALIGNED}")
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, as a batch of long documents has very many tokens."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The linked ids of every group in the batch, as one number each."""
-    ends = [np.cumsum(batch.column(f"{s}_sizes").flatten().to_numpy(), dtype=np.int64) - 1
-            for s in "ab"]
-    a, b = (batch.column(f"{s}_ids").flatten().to_numpy()[at].astype(np.int64)
-            for s, at in zip("ab", ends))
+    a, b = (unpack(batch.column(f"{s}_ids"))[0][
+        np.cumsum(unpack(batch.column(f"{s}_sizes"))[0], dtype=np.int64) - 1].astype(np.int64)
+        for s in "ab")
     return a << 32 | b
 
 
@@ -176,9 +203,16 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """Each linked pair of ids (``pair``, the byte-level id in its upper half), how many links
     hold it (``count``), and whether no other pair of its piece has more (``best``)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(_links(batch), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "count"])
+        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in row_slices(batches):
+            links, n = np.unique(_links(batch), return_counts=True)
+            pairs, at = np.unique(np.append(pairs, links), return_inverse=True)
+            counts = np.bincount(at, np.append(counts, n), len(pairs)).astype(np.int64)
+            if len(pairs) > PAIRS:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)],
+                                                 ["pair", "count"])
+                pairs = counts = pairs[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
     counts = (aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes")
               .mapInArrow(run, "pair bigint, count bigint")
               .groupBy("pair").agg(F.sum("count").alias("count"))
@@ -205,12 +239,12 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _adder(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             links = _links(batch)
             if len(pairs):
                 at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
                 known = pairs[at] == links
-                ends = np.append(0, np.cumsum(pc.list_value_length(batch.column("a_sizes"))))
+                ends = np.append(0, unpack(batch.column("a_sizes"))[1])
                 for name, values in (("n_best", best[at] & known), ("count_sum", counts[at] * known)):
                     sums = np.append(0, np.cumsum(values, dtype=np.int64))[ends]
                     place = batch.schema.get_field_index(name)
