@@ -164,27 +164,28 @@ def _group_digests(batch: pa.RecordBatch, size: int = 1 << 16) -> list[str]:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the 50,000-entry vocabulary and the 32,000-piece model cut every document: tokens and
     common groups, a digest of the groups, and how usual their linked tokens are in the corpus."""
-    path = scratch_path(spark, "aligned-tokens")
-    token_alignment.align_tokens(
-        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
-        tokenizer_file("piece_bpe_32k.model")).write.parquet(path)
-    aligned = spark.read.parquet(path)
-    counts = cut_lineage(token_alignment.count_links(aligned))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in token_alignment.row_slices(batches):
+        for batch in token_alignment.aligned_batches(batches, *files):
             n_a, n_b, groups = (pa.array(np.diff(token_alignment.unpack(batch.column(c))[1],
                                                  prepend=0)) for c in ("a_ids", "b_ids", "a_sizes"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), n_a, n_b, groups, groups, batch.column("n_best"),
-                 batch.column("count_sum"), pa.array(_group_digests(batch), pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                 "groups_sha256"])
-
-    return token_alignment.score_links(aligned, counts).mapInArrow(
-        run, f"doc_id {aligned.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, "
-             "n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
-             "groups_sha256 string")
+                [batch.column("doc_id"), n_a, n_b, groups, pa.array(_group_digests(batch), pa.string()),
+                 token_alignment.linked_ids(batch)],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+    # Only the links and the digests of the aligned tokens are kept for the second pass.
+    path = scratch_path(spark, "aligned-tokens")
+    docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a bigint, "
+                         "n_b bigint, n_groups bigint, groups_sha256 string, links binary"
+                    ).write.parquet(path)
+    linked = spark.read.parquet(path)
+    counts = cut_lineage(token_alignment.count_links(linked))
+    return token_alignment.score_links(linked, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best",
+        "count_sum", "groups_sha256")
 
 
 def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,53 +159,67 @@ def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 ALIGNED = "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 
 
+def aligned_batches(batches: Iterable[pa.RecordBatch], byte_spec: bytes,
+                    piece_model: bytes) -> Iterator[pa.RecordBatch]:
+    """What :func:`align_tokens` returns, for batches of ``doc_id`` and ``text`` in a task."""
+    a, b, pieces = _vocabularies(byte_spec, piece_model)
+    aligner = _Aligner(a, b)
+    for part in text_slices(batches, limit=1 << 20):
+        texts = strings(part.column("text"))
+        a_ids, a_n = _flat([encode_bytes(byte_spec, " " + t, special=False) for t in texts])
+        b_ids, b_n = _flat(pieces.encode(texts, num_threads=1))
+        right = _spelled_right([(a, a_ids, a_n), (b, b_ids, b_n)], texts)
+        a_ids, b_ids = a_ids[np.repeat(right, a_n)], b_ids[np.repeat(right, b_n)]
+        a_n, b_n = a_n * right, b_n * right
+        size = np.append(0, np.cumsum(a.size[a_ids]))[np.cumsum(a_n)]
+        a_sizes, b_sizes, owner = aligner.align(a_ids, b_ids, size)
+        groups = np.bincount(owner, minlength=len(texts))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), _packed(a_ids, a_n), _packed(b_ids, b_n),
+             _packed(a_sizes, groups), _packed(b_sizes, groups)],
+            ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+
+
 def align_tokens(docs: DataFrame, byte_spec: bytes, piece_model: bytes) -> DataFrame:
     """Per row of ``docs``: the ids under the byte-level vocabulary (``a_ids``) and the piece
     model (``b_ids``), and how many of them each group takes (``a_sizes``, ``b_sizes``). All four
     are packed as 32-bit little-endian numbers, which Spark moves much faster than arrays."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b, pieces = _vocabularies(byte_spec, piece_model)
-        aligner = _Aligner(a, b)
-        for part in text_slices(batches, limit=1 << 20):
-            texts = strings(part.column("text"))
-            a_ids, a_n = _flat([encode_bytes(byte_spec, " " + t, special=False) for t in texts])
-            b_ids, b_n = _flat(pieces.encode(texts, num_threads=1))
-            right = _spelled_right([(a, a_ids, a_n), (b, b_ids, b_n)], texts)
-            a_ids, b_ids = a_ids[np.repeat(right, a_n)], b_ids[np.repeat(right, b_n)]
-            a_n, b_n = a_n * right, b_n * right
-            size = np.append(0, np.cumsum(a.size[a_ids]))[np.cumsum(a_n)]
-            a_sizes, b_sizes, owner = aligner.align(a_ids, b_ids, size)
-            groups = np.bincount(owner, minlength=len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), _packed(a_ids, a_n), _packed(b_ids, b_n),
-                 _packed(a_sizes, groups), _packed(b_sizes, groups)],
-                ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {ALIGNED}")
+        lambda batches: aligned_batches(batches, byte_spec, piece_model),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {ALIGNED}")
 
 
-def row_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, as a batch of long documents has very many tokens."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+def linked_ids(batch: pa.RecordBatch) -> pa.Array:
+    """The ``links`` of each aligned row: for every group its last two ids as one packed 64-bit
+    number, the byte-level id in the upper half."""
+    (a, b), (ends, _) = zip(*(_last_ids(batch, side) for side in "ab"))
+    links = a.astype(np.int64) << 32 | b
+    return _packed(links.view(np.int32), 2 * np.diff(ends, prepend=0))
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The linked ids of every group in the batch, as one number each."""
-    a, b = (unpack(batch.column(f"{s}_ids"))[0][
-        np.cumsum(unpack(batch.column(f"{s}_sizes"))[0], dtype=np.int64) - 1].astype(np.int64)
-        for s in "ab")
-    return a << 32 | b
+def _last_ids(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The last id of every group, and where each row's groups end."""
+    sizes, ends = unpack(batch.column(f"{side}_sizes"))
+    return unpack(batch.column(f"{side}_ids"))[0][np.cumsum(sizes, dtype=np.int64) - 1], ends
+
+
+def _link_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Smaller batches, as a batch of long documents has very many links, with the links of all
+    rows and where each row's links end."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            links, ends = unpack(part.column("links"))
+            yield part, links.view(np.int64), ends // 2
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """Each linked pair of ids (``pair``, the byte-level id in its upper half), how many links
-    hold it (``count``), and whether no other pair of its piece has more (``best``)."""
+def count_links(linked: DataFrame) -> DataFrame:
+    """Each linked ``pair`` of ids in the ``links`` of all rows, how many links hold it
+    (``count``), and whether no other pair of its piece has more (``best``)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in row_slices(batches):
-            links, n = np.unique(_links(batch), return_counts=True)
+        for _, links, _ in _link_slices(batches):
+            links, n = np.unique(links, return_counts=True)
             pairs, at = np.unique(np.append(pairs, links), return_inverse=True)
             counts = np.bincount(at, np.append(counts, n), len(pairs)).astype(np.int64)
             if len(pairs) > PAIRS:
@@ -213,8 +227,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
                                                  ["pair", "count"])
                 pairs = counts = pairs[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
-    counts = (aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes")
-              .mapInArrow(run, "pair bigint, count bigint")
+    counts = (linked.select("links").mapInArrow(run, "pair bigint, count bigint")
               .groupBy("pair").agg(F.sum("count").alias("count"))
               .withColumn("piece", F.expr("pair & 4294967295")))
     most = counts.groupBy("piece").agg(F.max("count").alias("most"))
@@ -222,14 +235,14 @@ def count_links(aligned: DataFrame) -> DataFrame:
                                              (F.col("count") == F.col("most")).alias("best"))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_best``, the links of each row that are the best of their piece, and
+def score_links(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``linked`` with ``n_best``, the ``links`` of each row that are the best of their piece, and
     ``count_sum``, the sum of its links' counts. ``counts`` is read in parts of limited size, so
     it may hold any number of pairs."""
     parts = max(1, -(-counts.count() // PAIRS))
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema)
-    out = aligned.withColumns({"n_best": F.lit(0).cast("bigint"),
-                               "count_sum": F.lit(0).cast("bigint")})
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in linked.schema)
+    out = linked.withColumns({"n_best": F.lit(0).cast("bigint"),
+                              "count_sum": F.lit(0).cast("bigint")})
     for part in range(parts):
         own = counts.where(F.expr(f"pmod(xxhash64(pair), {parts}) = {part}")).sort("pair").toArrow()
         out = out.mapInArrow(_adder(*(own[c].to_numpy() for c in ("pair", "count", "best"))),
@@ -239,14 +252,12 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _adder(pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
-            links = _links(batch)
+        for batch, links, ends in _link_slices(batches):
             if len(pairs):
                 at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
                 known = pairs[at] == links
-                ends = np.append(0, unpack(batch.column("a_sizes"))[1])
                 for name, values in (("n_best", best[at] & known), ("count_sum", counts[at] * known)):
-                    sums = np.append(0, np.cumsum(values, dtype=np.int64))[ends]
+                    sums = np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, ends)]
                     place = batch.schema.get_field_index(name)
                     batch = batch.set_column(place, name, pa.array(
                         batch.column(name).to_numpy() + np.diff(sums)))
