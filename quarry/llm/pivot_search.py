@@ -83,7 +83,7 @@ class PivotIndex:
     def distances(self, vectors: np.ndarray, norms: np.ndarray, level: bool) -> np.ndarray:
         """Distances to the pivots; indexed vectors are ``level``, brought to the top length."""
         pivots = self.sample[:PIVOTS].astype(np.float64)
-        raised = np.sqrt(self.top - (pivots ** 2).sum(1))
+        raised = np.sqrt(np.maximum(self.top - (pivots ** 2).sum(1), 0))
         products = vectors.astype(np.float64) @ pivots.T
         if level:
             products += np.sqrt(np.maximum(self.top - norms, 0))[:, None] * raised
