@@ -126,6 +126,14 @@ def compact_text(spark: SparkSession, data_dir: str, target: str | None = None,
     return read_text(spark, path)
 
 
+def book_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hand all book lines over as plain text files (under ``target``, or a new folder in the
+    shared checkpoint folder), and return them as read back, one row per line."""
+    path = target or scratch_path(spark, "book_text")
+    write_text(load_books(spark, data_dir), path)
+    return read_text(spark, path)
+
+
 def word_frequencies_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned word counts per book."""
     return count_by_key(tokens(load_books(spark, data_dir)), ["book_id", "word"], "n")

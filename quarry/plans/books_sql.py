@@ -74,6 +74,12 @@ ordered AS (SELECT word AS first,
 SELECT first, second, COUNT(*) AS n FROM ordered WHERE second IS NOT NULL GROUP BY 1, 2
 """
 
+BOOK_WORD_INDEX_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT word, book_id, COUNT(*) AS occurrences, list_sort(list(DISTINCT line_number)) AS lines
+FROM toks GROUP BY word, book_id
+"""
+
 NON_BLANK_LINES_SQL = f"""
 SELECT book_id, line_number, value FROM book_lines
 WHERE NOT regexp_full_match(value, '{JAVA_WHITESPACE_CLASS}*')
@@ -85,6 +91,11 @@ SELECT book_id, line_number, trimmed AS value FROM (
 WHERE NOT regexp_full_match(trimmed, '{JAVA_WHITESPACE_CLASS}*')
 """
 
+# A value that holds line feeds comes back as several lines; carriage returns stay.
+BOOK_TEXT_SQL = """
+SELECT unnest(string_split(value, chr(10))) AS value FROM book_lines
+"""
+
 COMPACT_TEXT_SQL = f"""
 SELECT value FROM book_lines WHERE NOT regexp_full_match(value, '{JAVA_WHITESPACE_CLASS}*')
 """

@@ -19,6 +19,7 @@ from quarry.operators.joins import small_side
 from quarry.operators.user_functions import map_by_function
 from quarry.session import scratch_path
 from quarry.sources.files import read_table
+from quarry.sources.nested_xml import read_xml, trimmed_text, write_xml, xml_text
 from quarry.sources.sinks import write_csv
 
 CUSTOMER_COLUMNS = ["customer_number", "customer_name", "contact_last_name", "contact_first_name",
@@ -167,3 +168,47 @@ def customers_without_rep(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("unknown"))
     return (customers.filter(F.col("sales_rep_employee_number").isNull() | ~F.col("rep_known"))
             .select("customer_number", "customer_name", reason.alias("reason")))
+
+
+# ------------------------------------------------------------------ nested XML
+
+PERSON_SCHEMA = ("_id bigint, firstname string, lastname string, "
+                 "addresses struct<address: array<struct<street string, city string, state string>>>")
+
+
+def write_persons(customers: DataFrame, uri: str) -> None:
+    """Write one ``person`` element per customer number, with the contact's name and one or two
+    addresses. The second has the second address line as its street, and is left out without one.
+    Missing values, ``null`` spelled out among them, become empty elements."""
+    text = lambda c: F.when(F.btrim(F.col(c), F.lit(" ")) != "null", F.col(c))
+    address = lambda street: F.struct(xml_text(text(street)).alias("street"),
+                                      xml_text(text("city")).alias("city"),
+                                      xml_text(text("state")).alias("state"))
+    second = F.coalesce(F.btrim(text("address_line2"), F.lit(" ")), F.lit("")) != ""
+    addresses = F.when(second, F.array(address("address_line1"), address("address_line2"))) \
+        .otherwise(F.array(address("address_line1")))
+    persons = customers.dropDuplicates(["customer_number"]).select(
+        F.col("customer_number").alias("_id"),
+        xml_text(text("contact_first_name")).alias("firstname"),
+        xml_text(text("contact_last_name")).alias("lastname"),
+        F.struct(addresses.alias("address")).alias("addresses"))
+    write_xml(persons, uri, root="persons", row="person")
+
+
+def read_person_addresses(spark: SparkSession, uri: str) -> DataFrame:
+    """One row per address of the ``person`` elements at ``uri``, numbered from 1 per person."""
+    persons = read_xml(spark, uri, "person", PERSON_SCHEMA)
+    rows = persons.select(F.col("_id").alias("id"), "firstname", "lastname",
+                          F.posexplode("addresses.address").alias("at", "address"))
+    return rows.select(
+        "id", *(trimmed_text(F.col(c)).alias(c) for c in ("firstname", "lastname")),
+        (F.col("at") + 1).alias("address_no"),
+        *(trimmed_text(F.col("address")[c]).alias(c) for c in ("street", "city", "state")))
+
+
+def customer_address_xml(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hand the customers' addresses over as nested XML (under ``target``, or a new folder in the
+    shared checkpoint folder), and return them as read back: one row per address."""
+    path = target or scratch_path(spark, "persons")
+    write_persons(load_customers(spark, data_dir), path)
+    return read_person_addresses(spark, path)

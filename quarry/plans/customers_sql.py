@@ -69,3 +69,23 @@ SELECT customer_number, customer_name,
        CASE WHEN sales_rep_employee_number IS NULL THEN 'missing' ELSE 'unknown' END AS reason
 FROM clean_known WHERE sales_rep_employee_number IS NULL OR NOT rep_known
 """
+
+
+def _element(c: str) -> str:
+    """A text as it comes back from XML: missing values and empty texts are NULL."""
+    kept = rf"regexp_replace({c}, '[^\t\n\r\x{{20}}-\x{{D7FF}}\x{{E000}}-\x{{FFFD}}\x{{10000}}-\x{{10FFFF}}]', '', 'g')"
+    return f"CASE WHEN trim({c}, ' ') <> 'null' THEN nullif(trim({kept}, ' ' || chr(9) || chr(10) || chr(13)), '') END"
+
+
+CUSTOMER_ADDRESS_XML_SQL = f"""
+WITH dedup AS (SELECT DISTINCT ON (customer_number) * FROM customer_records),
+addresses AS (
+  SELECT *, 1 AS address_no, address_line1 AS street FROM dedup
+  UNION ALL
+  SELECT *, 2, address_line2 FROM dedup WHERE trim(address_line2, ' ') NOT IN ('', 'null')
+)
+SELECT customer_number AS id, {_element('contact_first_name')} AS firstname,
+       {_element('contact_last_name')} AS lastname, CAST(address_no AS INTEGER) AS address_no,
+       {_element('street')} AS street, {_element('city')} AS city, {_element('state')} AS state
+FROM addresses
+"""

@@ -225,6 +225,43 @@ def top_error_loggers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return sort_by_value(counts, "errors", "logger", k=k, rank="rank")
 
 
+CAUSE = "Caused by: "
+
+
+def root_causes(lines: DataFrame) -> DataFrame:
+    """The ERROR entries of classified lines, each with its root cause, ``exception``.
+
+    That is the name before the colon in the last attached line that starts with "Caused by: ", or
+    else in the first attached line. Both are kept as the extreme line number of the entry with
+    its name, so no trace is ever put together, however long it is.
+    """
+    text = F.when(F.col("value").startswith(CAUSE), F.substr("value", F.lit(len(CAUSE) + 1))) \
+        .otherwise(F.col("value"))
+    named = F.struct("line_number", F.btrim(F.substring_index(text, ":", 1), F.lit(" \t")).alias("name"))
+    causes = (lines.filter(~F.col("is_entry") & F.col("owner").isNotNull())
+              .groupBy("log_file", F.col("owner").alias("line_number"))
+              .agg(F.max(F.when(F.col("value").startswith(CAUSE), named)).alias("_last_cause"),
+                   F.min(named).alias("_first_line")))
+    errors = lines.filter(F.col("is_entry") & (F.col("level") == "ERROR")).select(
+        "log_file", "line_number", "event_time")
+    return errors.join(causes, ["log_file", "line_number"], "left").select(
+        "log_file", "line_number", "event_time",
+        F.coalesce("_last_cause", "_first_line")["name"].alias("exception"))
+
+
+def error_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root causes of logged errors: entries, log files, and when they were first and last seen.
+    Entries without attached lines are counted under NULL."""
+    lines = cut_lineage(classify_log_lines(first_arrivals(load_log(spark, data_dir))))
+    # One row per cause and file first, so that a frequent cause is counted in many tasks.
+    per_file = root_causes(lines).groupBy("exception", "log_file").agg(
+        F.count(F.lit(1)).alias("errors"), F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"))
+    return per_file.groupBy("exception").agg(
+        F.sum("errors").alias("errors"), F.count(F.lit(1)).alias("log_files"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 def entry_lags(log: DataFrame) -> DataFrame:
     """Per entry line (level and parsable time): earliest arrival and lag in seconds."""
     fields = entry_fields()

@@ -71,6 +71,17 @@ WITH {ENTRIES_CTE}
 SELECT * FROM entries
 """
 
+ERROR_ROOT_CAUSES_SQL = f"""
+WITH {ENTRIES_CTE},
+errors AS (SELECT *, string_split(detail, chr(10)) AS parts FROM entries WHERE level = 'ERROR'),
+causes AS (SELECT *, list_filter(parts, lambda x: starts_with(x, 'Caused by: ')) AS named FROM errors),
+names AS (SELECT *, CASE WHEN len(named) > 0 THEN substr(named[-1], 12) ELSE parts[1] END AS line FROM causes)
+SELECT regexp_replace(string_split(line, ':')[1], '^[ \\t]+|[ \\t]+$', '', 'g') AS exception,
+       COUNT(*) AS errors, COUNT(DISTINCT log_file) AS log_files, MIN(event_time) AS first_seen,
+       MAX(event_time) AS last_seen
+FROM names GROUP BY 1
+"""
+
 ERROR_RATE_PER_MINUTE_SQL = f"""
 WITH {ENTRIES_CTE}
 SELECT log_file, date_trunc('minute', event_time) AS window_start,

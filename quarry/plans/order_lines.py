@@ -18,7 +18,7 @@ aggregate with a partial phase, so that product never travels as one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import parse_decimal, round_cents, round_cents_decimal
@@ -38,8 +38,9 @@ HEADER_WITH_DISCOUNT = "orderNumber,productCode,quantityOrdered,priceEach,orderL
 HEADERS = (HEADER, HEADER_WITH_DISCOUNT)
 
 MONEY = "decimal(18,2)"
-# Prices as summed: fractions of a cent count, and the sum is rounded once.
-EXACT_PRICE = "decimal(18,6)"
+# Prices as multiplied: fractions of a cent count, and sums are rounded once. It holds every price
+# that fits MONEY, and its product with any quantity fits a decimal, so no amount can overflow.
+EXACT_PRICE = "decimal(22,6)"
 # Discounts are fractions such as 0.15; kept exact for the net amount.
 DISCOUNT_DECIMAL = "decimal(12,6)"
 
@@ -68,10 +69,22 @@ ORDER_LINE_FIELDS = {
 }
 
 
-def _parsed_fields(price_type: str = MONEY) -> dict:
+def _parsed_fields() -> dict:
     """Field expressions over one split of the line; the casts also reject numbers that
     overflow their type. Only meaningful where the line matches the valid-line pattern."""
-    return delimited_fields("value", ORDER_LINE_FIELDS | {"price_each": (3, price_type)}, ",")
+    return delimited_fields("value", ORDER_LINE_FIELDS, ",")
+
+
+def line_amount(quantity: str = "quantity", price: str = "price_exact"):
+    """quantity × price to a millionth, without overflow for an integer quantity and an
+    ``EXACT_PRICE``."""
+    return F.col(quantity) * F.col(price)
+
+
+def money(amount) -> Column:
+    """An exact amount in cents, halves toward +infinity; NULL if it has over 16 digits before the
+    point."""
+    return round_cents_decimal(amount).try_cast(MONEY)
 
 
 def _is_valid(parsed: dict):
@@ -96,18 +109,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", kind.alias("kind"), *[e.alias(n) for n, e in parsed.items()])
 
 
-def valid_lines(lines: DataFrame, price_type: str = MONEY) -> DataFrame:
-    """Valid lines only, with parsed fields and ``amount`` = quantity × price, both of
-    ``price_type``; jobs that sum amounts take ``EXACT_PRICE``.
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """Valid lines only, with parsed fields, ``price_each`` in cents, and ``amount``, the quantity
+    times the price as written.
 
     Validity is one regular expression over the whole line plus the casts, evaluated in
     the scan's filter; headers and blank lines never match it. Each surviving line is
     split once for its fields.
     """
-    parsed = _parsed_fields(price_type)
+    parsed = _parsed_fields()
+    exact = delimited_fields("value", {"price_exact": (3, EXACT_PRICE)}, ",")
     kept = lines.filter(_is_valid(parsed))
-    return (kept.select("*", F.lit(KIND_VALID).alias("kind"), *[e.alias(n) for n, e in parsed.items()])
-            .withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(price_type)))
+    return (kept.select("*", F.lit(KIND_VALID).alias("kind"),
+                        *[e.alias(n) for n, e in (parsed | exact).items()])
+            .withColumn("amount", line_amount()).drop("price_exact"))
 
 
 def strict_lines(lines: DataFrame) -> DataFrame:
@@ -116,9 +131,9 @@ def strict_lines(lines: DataFrame) -> DataFrame:
     clean). Adds the parsed fields and ``amount``."""
     kept = drop_header_lines(lines, HEADERS).filter(~is_blank("value"))
     fields = {k: v for k, v in ORDER_LINE_FIELDS.items() if k != "discount_text"}
-    parsed = delimited_fields("value", fields, ",", strict=True)
+    parsed = delimited_fields("value", fields | {"price_exact": (3, EXACT_PRICE)}, ",", strict=True)
     out = kept.select("*", *[e.alias(n) for n, e in parsed.items()])
-    return out.withColumn("amount", (F.col("quantity") * F.col("price_each")).cast(MONEY))
+    return out.withColumn("amount", line_amount()).drop("price_exact")
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -168,7 +183,7 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 
 
 def net_amount(amount: str = "amount", discount: str = "discount_exact"):
-    """quantity × price × (1 − discount), exact, with a NULL discount counting as 0."""
+    """quantity × price × (1 − discount) to a millionth, with a NULL discount counting as 0."""
     return F.col(amount) * (F.lit(1) - F.coalesce(F.col(discount), F.lit(0).cast(DISCOUNT_DECIMAL)))
 
 
@@ -183,7 +198,7 @@ def order_lines_without_headers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def revenue_by_product(lines: DataFrame) -> DataFrame:
     """(product, revenue): exact sum of quantity × price per product code, rounded to cents."""
-    amounts = valid_lines(lines, EXACT_PRICE).select(F.col("product_code").alias("product"), "amount")
+    amounts = valid_lines(lines).select(F.col("product_code").alias("product"), "amount")
     return sum_by_key(amounts, "product", "amount", "_exact").select(
         "product", round_cents("_exact").alias("revenue"))
 
@@ -228,9 +243,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid line: file, line number, product and exact amount."""
+    """One row per valid line: file, line number, product and amount in cents."""
     return valid_lines(load_lines(spark, data_dir)).select(
-        "file_name", "line_number", F.col("product_code").alias("product"), "amount")
+        "file_name", "line_number", F.col("product_code").alias("product"),
+        money(F.col("amount")).alias("amount"))
 
 
 def product_amount_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +272,7 @@ def product_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def discounted_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, gross and net-of-discount revenue and the number of discounted lines."""
     lines = load_lines(spark, data_dir)
-    valid = with_discount(valid_lines(lines, EXACT_PRICE), lines)
+    valid = with_discount(valid_lines(lines), lines)
     return valid.groupBy(F.col("product_code").alias("product")).agg(
         round_cents(F.sum("amount")).alias("gross"),
         round_cents(F.sum(net_amount())).alias("net"),
@@ -277,7 +293,7 @@ def largest_line_amount(spark: SparkSession, data_dir: str, fn=max) -> DataFrame
     amounts = valid_lines(load_lines(spark, data_dir)).select("amount")
     reduced = reduce_by_function(amounts, "amount", fn, alias="max_amount")
     lines = amounts.agg(F.count(F.lit(1))).scalar()
-    return reduced.select(F.col("max_amount").cast(MONEY).alias("max_amount"), lines.alias("lines"))
+    return reduced.select(money(F.col("max_amount")).alias("max_amount"), lines.alias("lines"))
 
 
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,12 +307,12 @@ def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order number of valid lines: line count, total quantity, gross and net value."""
     lines = load_lines(spark, data_dir)
-    valid = with_discount(valid_lines(lines, EXACT_PRICE), lines)
+    valid = with_discount(valid_lines(lines), lines)
     return valid.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
-        round_cents_decimal(F.sum("amount")).cast(MONEY).alias("gross"),
-        round_cents_decimal(F.sum(net_amount())).cast(MONEY).alias("net"),
+        money(F.sum("amount")).alias("gross"),
+        money(F.sum(net_amount())).alias("net"),
     )
 
 
@@ -335,7 +351,7 @@ def revenue_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     exact = "decimal(38,6)"
     amounts = cut_lineage(
-        valid_lines(load_lines(spark, data_dir), EXACT_PRICE)
+        valid_lines(load_lines(spark, data_dir))
         .groupBy(F.col("product_code").alias("product"), F.col("amount").alias("_each"))
         .agg(F.sum("amount").cast(exact).alias("amount")).drop("_each"))
     by_sum = sum_by_key(amounts, "product", "amount", "_sum").select(

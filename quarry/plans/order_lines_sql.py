@@ -22,6 +22,7 @@ valid AS (
          f[2] AS product_code,
          TRY_CAST(trim(f[3]) AS INTEGER) AS quantity,
          TRY_CAST(trim(f[4]) AS DECIMAL(18,2)) AS price_each,
+         TRY_CAST(trim(f[4]) AS DECIMAL(22,6)) AS price_exact,
          TRY_CAST(trim(f[5]) AS INTEGER) AS order_line_number,
          f[6] AS discount_text
   FROM classified
@@ -38,7 +39,7 @@ valid AS (
     AND TRY_CAST(trim(f[5]) AS INTEGER) IS NOT NULL
 ),
 amounts AS (
-  SELECT *, CAST(quantity * price_each AS DECIMAL(18,2)) AS amount FROM valid
+  SELECT *, quantity * price_exact AS amount FROM valid
 ),
 layouts AS (
   SELECT file_name,

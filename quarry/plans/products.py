@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import small_side
 from quarry.operators.rows import top_k_per_group
-from quarry.plans.order_lines import EXACT_PRICE, MONEY, load_lines, revenue_by_product, valid_lines
+from quarry.plans.order_lines import MONEY, load_lines, revenue_by_product, valid_lines
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.committed import commit_version, read_committed
 from quarry.sources.files import read_table
@@ -111,7 +111,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product code on valid lines: exact revenue, units and line count."""
-    return valid_lines(load_lines(spark, data_dir), EXACT_PRICE).groupBy("product_code").agg(
+    return valid_lines(load_lines(spark, data_dir)).groupBy("product_code").agg(
         F.sum("amount").alias("revenue_exact"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.count(F.lit(1)).alias("lines"))
@@ -156,7 +156,7 @@ def price_below_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return (lines.join(catalog, "product_code")
             .filter(F.col("price_each") < F.col("buy_price"))
             .select("file_name", "line_number", "product_code", "price_each", "buy_price",
-                    ((F.col("buy_price") - F.col("price_each")) * F.col("quantity")).cast(MONEY)
+                    ((F.col("buy_price") - F.col("price_each")) * F.col("quantity")).try_cast(MONEY)
                     .alias("loss")))
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from quarry.operators.joins import small_side
 from quarry.plans.customers import cleaned_customers
 from quarry.plans.orders import revenue_per_customer
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.files import read_table
+from quarry.sources.fixed_width import read_fixed_width, write_fixed_width
 
 # Spellings of a missing value in the office sheet.
 NULL_SPELLINGS = ("null", "NULL")
@@ -143,3 +144,26 @@ def office_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return (offices.join(reps, "office_code", "left").join(revenue, "office_code", "left")
             .select("office_code", "territory", F.coalesce("reps", F.lit(0)).cast("long").alias("reps"),
                     F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue")))
+
+
+# Fields of the employee file and their widths in characters.
+STAFF_FILE = {"employee_number": (8, "bigint"), "last_name": (10, "string"), "first_name": (14, "string"),
+              "email": (32, "string"), "job_title": (20, "string")}
+
+
+def write_staff_file(staff: DataFrame, target: str) -> dict[str, str]:
+    """Write the employees as fixed-width text, and those whose number is too long for its field,
+    which would turn them into somebody else, to a quarantine table. Returns both folders."""
+    paths = {"staff": f"{target}/staff", "quarantine": f"{target}/quarantine"}
+    fits = F.coalesce(F.char_length(F.col("employee_number").cast("string"))
+                      <= STAFF_FILE["employee_number"][0], F.lit(True))
+    write_fixed_width(staff.where(fits), paths["staff"], {c: w for c, (w, _) in STAFF_FILE.items()})
+    staff.where(~fits).write.mode("errorifexists").parquet(paths["quarantine"])
+    return paths
+
+
+def fixed_width_staff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hand the employees over as a fixed-width file (under ``target``, or a new folder in the
+    shared checkpoint folder), and return them as read back by position."""
+    written = write_staff_file(load_staff(spark, data_dir), target or scratch_path(spark, "staff_file"))
+    return read_fixed_width(spark, written["staff"], STAFF_FILE)

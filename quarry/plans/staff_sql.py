@@ -69,3 +69,14 @@ SELECT o.office_code, {_OFFICE_NULL.format(c='o.territory')} AS territory, coale
        coalesce(CAST(orev.revenue AS DOUBLE), 0.0) AS revenue
 FROM offices o LEFT JOIN reps USING (office_code) LEFT JOIN orev USING (office_code)
 """
+
+
+def _field(c: str, width: int) -> str:
+    return f"nullif(trim(substr(translate({c}, chr(13) || chr(10), '  '), 1, {width}), ' '), '') AS {c}"
+
+
+FIXED_WIDTH_STAFF_SQL = f"""
+SELECT employee_number, {_field('last_name', 10)}, {_field('first_name', 14)}, {_field('email', 32)},
+       {_field('job_title', 20)}
+FROM staff WHERE length(CAST(employee_number AS VARCHAR)) <= 8
+"""

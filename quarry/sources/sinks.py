@@ -7,20 +7,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def write_text(df: DataFrame, uri: str, column: str = "value", *, num_files: int | None = None,
                order_by: Sequence[str | Column] | None = None) -> None:
     """Write one line per row of ``column`` to a new folder at ``uri``; fail if it exists.
 
     ``num_files`` sets the number of part files (default: one per partition, written in
-    parallel). With ``order_by`` the lines follow that ordering across the part files:
-    Spark range-partitions and sorts in parallel, and for a single file the sorted ranges
-    are concatenated in order by one writing task. A NULL value becomes an empty line.
+    parallel). With ``order_by`` the lines follow that ordering across the part files, which
+    are sorted in parallel. For a single file the sorted ranges are written to the shared
+    checkpoint folder first, so that the one writing task only joins them in order. A NULL
+    value becomes an empty line.
     """
-    if order_by:
+    if order_by and num_files == 1:
+        out = cut_lineage(df.orderBy(*order_by).select(column)).coalesce(1)
+    elif order_by and num_files:
+        out = df.repartitionByRange(num_files, *order_by).sortWithinPartitions(*order_by)
+    elif order_by:
         out = df.orderBy(*order_by)
-        if num_files is not None:
-            out = out.coalesce(num_files)
     elif num_files is not None:
         # A shuffle rather than coalesce keeps the upstream scan parallel.
         out = df.repartition(num_files)
