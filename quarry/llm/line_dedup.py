@@ -1,23 +1,21 @@
 """Remove lines that nearly repeat an earlier line, with DataFrame operations only.
 
-A line is the set of its runs of five words. Two lines match if the sets' Jaccard similarity is
-0.8 or more; the later one, by document id and place, is removed. All matches are found:
-
-- Runs are ordered by how rare they are, which is the same order for every line.
-- Similar sets share a run among the first fifth of each (prefix filter), so only lines that
-  share such a run are paired.
-- Pairs whose sizes (length filter), remaining runs (positional filter) or parities of the
-  sets rule out the similarity are dropped before they are written.
+A line is the set of its words. Two lines match if the sets' Jaccard similarity is 0.8 or more; the
+later one, by document id and place, is removed. So a line of twenty words goes if one of them
+differs from an earlier line. All matches are found:
+
+- Lines with the same words are found by one code of the whole set, without pairing.
+- Words are ordered by how rare they are, which is the same order for every line. Similar sets
+  share a word among the first fifth of each (prefix filter), so only such lines are paired.
+- Pairs whose sizes (length filter), remaining words (positional filter) or parities of the sets
+  rule out the similarity are dropped as soon as they meet.
 - The similarity of the rest is computed from the whole sets.
 - In a large group of near copies, most lines are first found to repeat the group's first line.
   They are known to go, so they are not paired with each other; all other pairs still are.
 
-Runs are compared by 32-bit codes. A line of one to four words, such as a heading or a link, is
-a single run of all its words, so it matches the lines of the same words only. These are found by
-one 64-bit code of the words, without pairing lines.
-
 A document that loses all its words goes; documents and lines without words stay as they are.
-Null texts stay null. Rows that repeat with the same id and text count as one document.
+Null texts stay null. Rows that repeat with the same id and text count as one document. Other
+columns keep their values whatever their names.
 """
 
 from __future__ import annotations
@@ -30,12 +28,12 @@ from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
 
-RUN_WORDS = 5
 #: Similarity of 4/5, in whole numbers so that no pair is lost to rounding.
 PART, WHOLE = 4, 5
-#: Rarity is counted in this many groups of runs, however large the corpus is.
-GROUP_BITS = 14
-#: Lines that share their least or greatest run with so many others are compared with the first.
+#: Rarity is counted in this many groups of words, however large the corpus is. A frequent word
+#: stands out in its group, so prefixes hold rare words at any size.
+GROUP_BITS = 16
+#: Lines that share one of their two rarest words with so many others are compared with the first.
 LARGE_GROUP = 20
 
 
@@ -52,29 +50,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("*", F.xxhash64("line").alias("code"))
 
 
-def _runs(lines: DataFrame) -> DataFrame:
-    """``lines`` that have words, with the codes of their ``runs`` instead of the text. Lines of
-    fewer words than a run have none, but a code of all their words, ``short``."""
+def _pieces() -> Column:
+    """The words of a ``line``, and empty texts where spaces meet."""
     line = F.col("line")
-    for white in "\t\x0b\f\r":
+    for white in "\t\x0b\f\r":  # faster than one translation
         line = F.replace(line, F.lit(white), F.lit(" "))
-    kept = [c for c in lines.columns if c != "line"]
-    words = lines.select(*kept, _once(F.transform(
-        F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word))).alias("w"))
-    short = F.when(F.size("w") < RUN_WORDS, F.xxhash64("w")).alias("short")
-    return words.where(F.size("w") > 0).select(*kept, short, _once(F.expr(
-        f"transform(slice(w, 1, greatest(size(w) - {RUN_WORDS - 1}, 0)),"
-        " (x, i) -> hash(x, w[i + 1], w[i + 2], w[i + 3], w[i + 4]))")).alias("runs"))
+    return F.split(line, " ")
 
 
-def _line_sets(lines: DataFrame) -> DataFrame:
-    """Each distinct line once: its ``code``, its ``first`` place, and the set of its ``runs``
-    with its ``size`` and its two ``ends``, the least and the greatest; or its code ``short``."""
-    sets = _runs(lines).groupBy("code").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.any_value("short").alias("short"),
-        F.array_distinct(F.any_value("runs")).alias("runs"))
-    return _finished(sets.select("code", "first", "short", "runs", F.size("runs").alias("size"),
-                                 F.array(F.array_min("runs"), F.array_max("runs")).alias("ends")))
+def _words() -> Column:
+    """The 64-bit codes of the words in a ``line``, each once."""
+    return F.array_distinct(F.transform(F.array_remove(_pieces(), ""), lambda word: F.xxhash64(word)))
 
 
 def _finished(df: DataFrame) -> DataFrame:
@@ -89,111 +75,116 @@ def _finished(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _rarity(sets: DataFrame) -> Column:
-    """An array that gives each group of runs its rank by frequency, in the leading bits of an
-    int. Its size is fixed."""
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line that has words once: its ``code``, its ``first`` place and its text."""
+    worded = lines.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
+    return _finished(worded.groupBy("code").agg(
+        F.min(F.struct("doc", "place")).alias("first"), F.any_value("line").alias("line")))
+
+
+def _rarity(distinct: DataFrame) -> Column:
+    """An array that gives each group of words its rank by frequency, in the leading bits of a
+    number. Its size is fixed."""
     groups = 1 << GROUP_BITS
-    counts = dict(sets.select(F.explode("runs").alias("run"))
-                  .groupBy((F.col("run").bitwiseAND(groups - 1)).alias("group")).count().collect())
+    counts = (distinct.select(F.explode(_pieces()).alias("word"))
+              .groupBy(F.xxhash64("word").bitwiseAND(groups - 1).alias("group")).count().toArrow())
+    found = dict(zip(counts["group"].to_pylist(), counts["count"].to_pylist()))
     ranks = [0] * groups
-    for rank, group in enumerate(sorted(range(groups), key=lambda g: (counts.get(g, 0), g))):
-        ranks[group] = (rank - groups // 2) * (1 << 32 - GROUP_BITS)
-    return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
-
-
-def _prefixes(sets: DataFrame, gone: DataFrame) -> DataFrame:
-    """The rarest fifth of each line's runs, with their places ``at`` in the order of rarity and
-    the run ``before``. Of the 64 bits of ``rest``, each tells whether an odd number of the
-    line's runs from place ``block`` on, which is at or just before ``at``, fall on it. A run's
-    code is turned so that its group's rank leads; different codes stay different. Lines of
-    which ``gone`` has the code are marked."""
-    ranks, groups = _rarity(sets), 1 << GROUP_BITS
-    ranked = F.transform("runs", lambda run: F.get(ranks, run.bitwiseAND(groups - 1))
-                         .bitwiseOR(F.shiftrightunsigned(run, GROUP_BITS)))
-    marked = sets.join(gone.withColumn("gone", F.lit(True)), "code", "left")
-    ordered = marked.select("code", "size", "gone", _once(F.sort_array(ranked)).alias("ordered"))
-    flip = "(bits, x) -> bits ^ shiftleft(1L, x & 63)"
-    rare = ordered.select("code", "size", "gone", _once(F.struct(
-        F.expr(f"slice(ordered, 1, size - ({PART} * size + {WHOLE - 1}) div {WHOLE} + 1)")
-        .alias("runs"), F.expr(f"aggregate(ordered, 0L, {flip})").alias("parity"))).alias("rare"))
-    step = "CAST(1 + size(rare.runs) div 8 AS INT)"
-    # The parity is taken for up to eight evenly spaced places; each costs a pass over the runs
-    # before it. As with all long arrays here, the outer form of explode keeps Spark from
-    # computing them a second time to look for empty ones.
-    blocks = rare.select("code", "size", "gone", "rare", F.explode_outer(F.expr(
-        f"sequence(0, size(rare.runs) - 1, {step})")).alias("block"))
-    return blocks.select(
-        "code", "size", "gone", "block",
-        F.expr(f"aggregate(slice(rare.runs, 1, block), rare.parity, {flip})").alias("rest"),
-        F.explode_outer(F.expr(
-            f"transform(slice(rare.runs, block + 1, {step}), (run, k) -> struct(block + k AS at,"
-            " run AS run, get(rare.runs, block + k - 1) AS before))")).alias("own")
-    ).select("code", "size", "gone", "block", "rest", "own.*")
+    for rank, group in enumerate(sorted(range(groups), key=lambda g: (found.get(g, 0), g))):
+        ranks[group] = (rank - groups // 2) * (1 << 64 - GROUP_BITS)
+    return F.from_json(F.lit(json.dumps(ranks)), "array<bigint>")
+
+
+def _line_sets(distinct: DataFrame) -> DataFrame:
+    """Per distinct line: its ``size`` in different words, a code of the whole ``set``, and its
+    ``prefix``, the rarest fifth of its words, rarest first. Of the 64 bits of ``parity``, each
+    tells whether an odd number of the line's words fall on it.
+
+    A word's code is turned so that the rank of its group leads; different codes stay different.
+    """
+    ranks, groups = _rarity(distinct), 1 << GROUP_BITS
+    ranked = F.transform("words", lambda word: F.get(ranks, word.bitwiseAND(groups - 1).cast("int"))
+                         .bitwiseOR(F.shiftrightunsigned(word, GROUP_BITS)))
+    ordered = (distinct.select("code", "first", _once(_words()).alias("words"))
+               .select("code", "first", _once(F.sort_array(ranked)).alias("words")))
+    return _finished(ordered.select(
+        "code", "first", F.size("words").alias("size"), F.xxhash64("words").alias("set"),
+        F.expr("aggregate(words, 0L, (bits, x) -> bits ^ shiftleft(1L, CAST(x & 63 AS INT)))").alias("parity"),
+        F.expr(f"slice(words, 1, size(words) - ({PART} * size(words) + {WHOLE - 1}) div {WHOLE} + 1)")
+        .alias("prefix")))
+
+
+#: What sizes and parities say of the lines ``a`` and ``b``: similar sets differ in at most a ninth
+#: of their words, and in at least as many as their parities differ in bits.
+MAY_MATCH = (f"{WHOLE} * least(a.size, b.size) >= {PART} * greatest(a.size, b.size)"
+             f" AND {PART + WHOLE} * bit_count(a.parity ^ b.parity) <= a.size + b.size")
+
+
+def _same_words(sets: DataFrame) -> DataFrame:
+    """``code`` of the lines that have exactly the words of an earlier one."""
+    firsts = (sets.groupBy("set").agg(F.count("*").alias("n"), F.min("first").alias("kept"))
+              .where("n > 1").select("set", "kept"))
+    return _finished(sets.select("code", "first", "set").join(firsts, "set")
+                     .where(F.col("first") != F.col("kept")).select("code"))
 
 
 def _pairs_with_first(sets: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of the first line and each other line of large groups that share
-    their least or greatest run."""
-    ends = sets.select("code", "first", F.explode("ends").alias("end"))
-    large = _finished(ends.groupBy("end").count().where(F.col("count") >= LARGE_GROUP).select("end"))
-    members = _finished(ends.join(large, "end"))
-    firsts = members.groupBy("end").agg(F.min(F.struct("first", "code"))["code"].alias("code_a"))
-    return _finished(members.join(firsts, "end").where(F.col("code") != F.col("code_a"))
-                     .select("code_a", F.col("code").alias("code_b")).distinct())
+    one of their two rarest words."""
+    ends = sets.select("code", "first", "size", "parity",
+                       F.explode(F.slice("prefix", 1, 2)).alias("end"))
+    firsts = ends.groupBy("end").agg(
+        F.count("*").alias("n"), F.min(F.struct("first", "code", "size", "parity")).alias("a")).where(
+        F.col("n") >= LARGE_GROUP).select("end", "a.*")
+    return _finished(ends.alias("b").join(firsts.alias("a"), F.expr(
+        f"a.end = b.end AND a.code <> b.code AND {MAY_MATCH}"))
+        .select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
 
 def _paired_codes(sets: DataFrame, gone: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of all lines that may be similar, unless both are in ``gone``."""
-    prefix = _prefixes(sets, gone)
-    a, b = prefix.alias("a"), prefix.alias("b")
-    # At the first run that two lines share, all runs before it differ, and at least as many of
-    # the rest as their parities differ in bits. Later shared runs needn't find the pair again.
-    least = f"{PART} * (a.size + b.size)"
-    return _finished(a.join(b, F.expr(
-        "a.run = b.run AND coalesce(a.before <> b.before, true)"
+    marked = sets.join(gone.withColumn("gone", F.lit(True)), "code", "left")
+    # The outer form of explode keeps Spark from computing long arrays a second time to look for
+    # empty ones.
+    prefix = marked.select("code", "size", "parity", "gone", F.explode_outer(F.expr(
+        "transform(prefix, (word, i) -> struct(i AS at, word, get(prefix, i - 1) AS before))"))
+        .alias("own")).select("code", "size", "parity", "gone", "own.*")
+    # At the first word that two lines share, all words before it differ. Later shared words
+    # needn't find the pair again.
+    return _finished(prefix.alias("a").join(prefix.alias("b"), F.expr(
+        "a.word = b.word AND coalesce(a.before <> b.before, true)"
         " AND (a.gone IS NULL OR b.gone IS NULL)"
         " AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
-        f" AND {WHOLE} * b.size >= {PART} * a.size"
-        f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {least}"
-        f" AND {PART + WHOLE} * (a.size + b.size - a.block - b.block - bit_count(a.rest ^ b.rest))"
-        f" >= 2 * {least}"
+        f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {PART} * (a.size + b.size)"
+        f" AND {MAY_MATCH}"
     )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
 
-def _later_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``code`` of the later line of each of the ``pairs`` that is similar."""
     wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
-    paired = _finished(sets.join(wanted, "code", "left_semi"))
+    paired = _finished(distinct.join(wanted, "code", "left_semi")
+                       .select("code", "first", _words().alias("words")))
     side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
-                                   F.col("runs").alias(f"runs_{s}"),
+                                   F.col("words").alias(f"words_{s}"),
                                    F.col("first").alias(f"first_{s}"))
-    shared = F.size(F.array_intersect("runs_a", "runs_b"))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
     similar = (pairs.join(side("a"), "code_a").join(side("b"), "code_b")
-               .where((PART + WHOLE) * shared >= PART * (F.size("runs_a") + F.size("runs_b"))))
+               .where((PART + WHOLE) * shared >= PART * (F.size("words_a") + F.size("words_b"))))
     return _finished(similar.select(F.when(F.col("first_a") > F.col("first_b"), F.col("code_a"))
                                     .otherwise(F.col("code_b")).alias("code")).distinct())
 
 
-def _later_short_codes(sets: DataFrame) -> DataFrame:
-    """``code`` of the short lines that have the words of an earlier one between other spaces."""
-    short = sets.where("short IS NOT NULL").select("code", "first", "short")
-    firsts = (short.groupBy("short").agg(F.count("*").alias("n"), F.min("first").alias("kept"))
-              .where("n > 1"))
-    return short.join(firsts, "short").where(F.col("first") != F.col("kept")).select("code")
-
-
-def _later_codes(sets: DataFrame) -> DataFrame:
-    """``code`` of the lines that are similar to one that comes first somewhere earlier."""
-    long = sets.where("short IS NULL")
-    gone = _later_of(_pairs_with_first(long), long)
-    rest = _later_of(_paired_codes(long, gone), long.hint("merge"))
-    return gone.union(rest).distinct().union(_later_short_codes(sets))
-
-
 def _line_states(lines: DataFrame) -> DataFrame:
     """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
-    sets = _line_sets(lines)
-    gone = _later_codes(sets).withColumn("gone", F.lit(True))
+    distinct = _distinct_lines(lines)
+    sets = _line_sets(distinct)
+    same = _same_words(sets)
+    # The first of the lines with the same words stands for all of them.
+    alone = sets.join(same, "code", "left_anti")
+    near = _later_of(_pairs_with_first(alone), distinct)
+    rest = _later_of(_paired_codes(alone, near), distinct)
+    gone = same.union(near).union(rest).distinct().withColumn("gone", F.lit(True))
     return _finished(sets.select("code", "first").hint("merge").join(gone, "code", "left"))
 
 
@@ -210,18 +201,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns without their repeated lines; ``n_chars``, where there is one, is
     counted anew for changed texts."""
-    gone = repeated_lines(docs).select(F.col("doc.doc_id").alias("gone_id"),
-                                       F.col("doc.code").alias("gone_code"),
-                                       F.col("places").alias("gone_places"))
-    rows = docs.join(gone, docs.doc_id.eqNullSafe(gone.gone_id)
-                     & (F.xxhash64(docs.text) == gone.gone_code), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, place:
-                                 ~F.array_contains("gone_places", place)), "\n")
-    changed = F.col("gone_places").isNotNull()
-    rows = rows.withColumn("text", F.when(changed, left).otherwise(F.col("text")))
-    rows = rows.where(~changed | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    gone = repeated_lines(docs)
+    own = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("code"))
+    rows = own.join(gone, F.col("row.doc_id").eqNullSafe(F.col("doc.doc_id"))
+                    & (F.col("code") == F.col("doc.code")), "left")
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, place:
+                                 ~F.array_contains("places", place)), "\n")
+    changed = F.col("places").isNotNull()
+    rows = rows.select("row", changed.alias("changed"),
+                       F.when(changed, left).otherwise(F.col("row.text")).alias("text"))
+    rows = rows.where(~F.col("changed") | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        rows = rows.withColumn("n_chars", F.when(changed, F.char_length("text").cast(kind))
-                               .otherwise(F.col("n_chars")))
-    return rows.select(*(f"`{c}`" for c in docs.columns))
+        new["n_chars"] = F.when(F.col("changed"), F.char_length("text").cast(kind)).otherwise(
+            F.col("row.n_chars"))
+    return rows.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

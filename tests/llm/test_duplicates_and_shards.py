@@ -29,36 +29,46 @@ def test_exact_duplicates_over_two_batches(spark, workdir):
     assert exact_dedup.drop_seen_texts(_docs(spark, []).limit(0), index).count() == 0
 
 
-def _runs(line):
-    words = [w for w in line.replace("\t", " ").split(" ") if w]
-    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+def _words(line):
+    return set(line.replace("\t", " ").split(" ")) - {""}
 
 
 def test_short_lines_stay_once(spark):
     rows = [(3, "Read more\nthird"), (1, "Read more\n\nfirst of all"), (2, " Read\tmore \n\nRead less"),
             (4, "Read more"), (5, "more Read\nfirst of all\nsecond"), (6, "\n")]
     kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
-    assert kept == {1: "Read more\n\nfirst of all", 2: "\nRead less", 3: "third",
-                    5: "more Read\nsecond", 6: "\n"}
+    assert kept == {1: "Read more\n\nfirst of all", 2: "\nRead less", 3: "third", 5: "second", 6: "\n"}
+
+
+@pytest.mark.parametrize("size, goes", [(8, False), (9, True), (12, True), (20, True), (40, True)])
+def test_a_line_with_one_changed_word_goes(spark, size, goes):
+    words = [f"w{i}" for i in range(size)]
+    changed = words[:size // 2] + ["other"] + words[size // 2 + 1:]
+    # ``places`` and ``gone`` are names that the removal uses itself; here they are just extra.
+    docs = spark.createDataFrame([(1, " ".join(words), "p", 1), (2, " ".join(changed), "q", 2)],
+                                 "doc_id bigint, text string, places string, gone int")
+    kept = line_dedup.remove_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"]: r["places"] for r in kept.collect()} == ({1: "p"} if goes else {1: "p", 2: "q"})
 
 
 def test_line_removal_equals_comparing_all_lines(spark):
     rng = np.random.default_rng(4)
-    base = [list(rng.choice(list("abcdefgh"), rng.integers(3, 60))) for _ in range(12)]
+    base = [[f"w{i}" for i in rng.integers(0, 90, rng.integers(2, 60))] for _ in range(12)]
     rows = []
     for doc in range(40):
         lines = []
         for _ in range(rng.integers(0, 4)):
             words = list(base[rng.integers(len(base))])
-            for _ in range(rng.integers(0, 3)):
+            for _ in range(rng.integers(0, 6)):
                 words[rng.integers(len(words))] = str(rng.integers(9))
             lines.append(" ".join(words))
         rows.append((doc, "\n".join(lines)))
     rows += [(40, None), (41, "")]
-    places = [(d, p, line, _runs(line)) for d, t in rows for p, line in enumerate((t or "").split("\n"))]
+    places = [(d, p, line, _words(line)) for d, t in rows for p, line in enumerate((t or "").split("\n"))]
     expected = {}
-    for k, (doc, place, line, runs) in enumerate(places):
-        if not any(runs and other and 5 * len(runs & other) >= 4 * len(runs | other)
+    for k, (doc, place, line, words) in enumerate(places):
+        if not any(words and other and 5 * len(words & other) >= 4 * len(words | other)
                    for *_, other in places[:k]):
             expected.setdefault(doc, []).append(line)
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
@@ -154,11 +164,7 @@ def test_near_copies_in_a_large_group_go_and_links_outside_it_stay(spark):
     texts.append(" ".join(f"v{i}" for i in range(30)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
-    def runs(text):
-        w = text.split()
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
-
-    sets = [runs(t) for t in texts]
+    sets = [set(t.split()) for t in texts]
     expected = {i for i, s in enumerate(sets)
                 if not any(5 * len(s & e) >= 4 * len(s | e) for e in sets[:i])}
     got = {r["doc_id"] for r in line_dedup.remove_repeated_lines(docs).collect()}
