@@ -13,6 +13,9 @@ differs from an earlier line. All matches are found:
 - In a large group of near copies, most lines are first found to repeat the group's first line.
   They are known to go, so they are not paired with each other; all other pairs still are.
 
+Words are compared by 32-bit codes. There are about as many codes as a huge corpus has different
+words, so few lines meet for a shared code alone, and two lines hardly ever seem one word closer.
+
 A document that loses all its words goes; documents and lines without words stay as they are.
 Null texts stay null. Rows that repeat with the same id and text count as one document. Other
 columns keep their values whatever their names.
@@ -33,6 +36,8 @@ PART, WHOLE = 4, 5
 #: Rarity is counted in this many groups of words, however large the corpus is. A frequent word
 #: stands out in its group, so prefixes hold rare words at any size.
 GROUP_BITS = 16
+#: Lines of more words get a second parity, as the bits of one don't tell them apart.
+LONG_LINE = 90
 #: Lines that share one of their two rarest words with so many others are compared with the first.
 LARGE_GROUP = 20
 
@@ -59,8 +64,8 @@ def _pieces() -> Column:
 
 
 def _words() -> Column:
-    """The 64-bit codes of the words in a ``line``, each once."""
-    return F.array_distinct(F.transform(F.array_remove(_pieces(), ""), lambda word: F.xxhash64(word)))
+    """The codes of the words in a ``line``, each once."""
+    return F.array_distinct(F.transform(F.array_remove(_pieces(), ""), lambda word: F.hash(word)))
 
 
 def _finished(df: DataFrame) -> DataFrame:
@@ -76,48 +81,57 @@ def _finished(df: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line that has words once: its ``code``, its ``first`` place and its text."""
+    """Each line that has words once: its ``code``, its ``first`` place and its ``words``."""
     worded = lines.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
-    return _finished(worded.groupBy("code").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.any_value("line").alias("line")))
+    once = worded.groupBy("code").agg(F.min(F.struct("doc", "place")).alias("first"),
+                                      F.any_value("line").alias("line"))
+    return _finished(once.select("code", "first", _words().alias("words")))
 
 
 def _rarity(distinct: DataFrame) -> Column:
     """An array that gives each group of words its rank by frequency, in the leading bits of a
     number. Its size is fixed."""
     groups = 1 << GROUP_BITS
-    counts = (distinct.select(F.explode(_pieces()).alias("word"))
-              .groupBy(F.xxhash64("word").bitwiseAND(groups - 1).alias("group")).count().toArrow())
+    counts = (distinct.select(F.explode_outer("words").alias("word"))
+              .groupBy(F.col("word").bitwiseAND(groups - 1).alias("group")).count().toArrow())
     found = dict(zip(counts["group"].to_pylist(), counts["count"].to_pylist()))
     ranks = [0] * groups
     for rank, group in enumerate(sorted(range(groups), key=lambda g: (found.get(g, 0), g))):
-        ranks[group] = (rank - groups // 2) * (1 << 64 - GROUP_BITS)
-    return F.from_json(F.lit(json.dumps(ranks)), "array<bigint>")
+        ranks[group] = (rank - groups // 2) * (1 << 32 - GROUP_BITS)
+    return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
+
+
+def _parity(shift: int) -> Column:
+    """Of 64 bits, each tells whether an odd number of the ``words`` fall on it."""
+    return F.expr("aggregate(words, 0L, (bits, word) ->"
+                  f" bits ^ shiftleft(1L, shiftrightunsigned(word, {shift}) & 63))")
 
 
 def _line_sets(distinct: DataFrame) -> DataFrame:
-    """Per distinct line: its ``size`` in different words, a code of the whole ``set``, and its
-    ``prefix``, the rarest fifth of its words, rarest first. Of the 64 bits of ``parity``, each
-    tells whether an odd number of the line's words fall on it.
+    """Per distinct line: its ``size`` in different words, a code of the whole ``set``, parities
+    of its words, and its ``prefix``, the rarest fifth of its words, rarest first.
 
     A word's code is turned so that the rank of its group leads; different codes stay different.
     """
     ranks, groups = _rarity(distinct), 1 << GROUP_BITS
-    ranked = F.transform("words", lambda word: F.get(ranks, word.bitwiseAND(groups - 1).cast("int"))
+    ranked = F.transform("words", lambda word: F.get(ranks, word.bitwiseAND(groups - 1))
                          .bitwiseOR(F.shiftrightunsigned(word, GROUP_BITS)))
-    ordered = (distinct.select("code", "first", _once(_words()).alias("words"))
-               .select("code", "first", _once(F.sort_array(ranked)).alias("words")))
+    ordered = distinct.select("code", "first", _once(F.sort_array(ranked)).alias("words"))
     return _finished(ordered.select(
         "code", "first", F.size("words").alias("size"), F.xxhash64("words").alias("set"),
-        F.expr("aggregate(words, 0L, (bits, x) -> bits ^ shiftleft(1L, CAST(x & 63 AS INT)))").alias("parity"),
+        _parity(0).alias("parity"),
+        F.when(F.size("words") > LONG_LINE, _parity(6)).otherwise(F.lit(0)).alias("parity_2"),
         F.expr(f"slice(words, 1, size(words) - ({PART} * size(words) + {WHOLE - 1}) div {WHOLE} + 1)")
         .alias("prefix")))
 
 
-#: What sizes and parities say of the lines ``a`` and ``b``: similar sets differ in at most a ninth
-#: of their words, and in at least as many as their parities differ in bits.
-MAY_MATCH = (f"{WHOLE} * least(a.size, b.size) >= {PART} * greatest(a.size, b.size)"
-             f" AND {PART + WHOLE} * bit_count(a.parity ^ b.parity) <= a.size + b.size")
+def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """Whether sizes and parities leave it open that two lines are similar: similar sets differ in
+    at most a ninth of their words, and in at least as many as their parities differ in bits."""
+    both, least = a["size"] + b["size"], F.least(a["size"], b["size"])
+    differ = lambda c: (PART + WHOLE) * F.bit_count(a[c].bitwiseXOR(b[c])) <= both
+    return ((WHOLE * least >= PART * F.greatest(a["size"], b["size"])) & differ("parity")
+            & ((least <= LONG_LINE) | differ("parity_2")))
 
 
 def _same_words(sets: DataFrame) -> DataFrame:
@@ -131,40 +145,42 @@ def _same_words(sets: DataFrame) -> DataFrame:
 def _pairs_with_first(sets: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of the first line and each other line of large groups that share
     one of their two rarest words."""
-    ends = sets.select("code", "first", "size", "parity",
+    ends = sets.select("code", "first", "size", "parity", "parity_2",
                        F.explode(F.slice("prefix", 1, 2)).alias("end"))
-    firsts = ends.groupBy("end").agg(
-        F.count("*").alias("n"), F.min(F.struct("first", "code", "size", "parity")).alias("a")).where(
-        F.col("n") >= LARGE_GROUP).select("end", "a.*")
-    return _finished(ends.alias("b").join(firsts.alias("a"), F.expr(
-        f"a.end = b.end AND a.code <> b.code AND {MAY_MATCH}"))
-        .select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
+    firsts = ends.groupBy("end").agg(F.count("*").alias("n"), F.min(F.struct(
+        "first", "code", "size", "parity", "parity_2")).alias("a")).where(F.col("n") >= LARGE_GROUP)
+    a, b = ({c: F.col(f"{prefix}{c}") for c in ends.columns[:-1]} for prefix in ("a.", ""))
+    return _finished(ends.join(firsts, "end").where((a["code"] != b["code"]) & _may_match(a, b))
+                     .select(a["code"].alias("code_a"), b["code"].alias("code_b")).distinct())
 
 
 def _paired_codes(sets: DataFrame, gone: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of all lines that may be similar, unless both are in ``gone``."""
     marked = sets.join(gone.withColumn("gone", F.lit(True)), "code", "left")
-    # The outer form of explode keeps Spark from computing long arrays a second time to look for
-    # empty ones.
-    prefix = marked.select("code", "size", "parity", "gone", F.explode_outer(F.expr(
-        "transform(prefix, (word, i) -> struct(i AS at, word, get(prefix, i - 1) AS before))"))
-        .alias("own")).select("code", "size", "parity", "gone", "own.*")
-    # At the first word that two lines share, all words before it differ. Later shared words
-    # needn't find the pair again.
-    return _finished(prefix.alias("a").join(prefix.alias("b"), F.expr(
-        "a.word = b.word AND coalesce(a.before <> b.before, true)"
-        " AND (a.gone IS NULL OR b.gone IS NULL)"
-        " AND (b.size < a.size OR b.size = a.size AND b.code < a.code)"
-        f" AND {PART + WHOLE} * least(a.size - a.at, b.size - b.at) >= {PART} * (a.size + b.size)"
-        f" AND {MAY_MATCH}"
-    )).select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
+    # Very many rows are moved here, so the small numbers of each share one column. The outer form
+    # of explode keeps Spark from computing long arrays a second time to look for empty ones.
+    known = F.shiftleft(F.col("size").cast("bigint"), 32).bitwiseOR(F.when(F.col("gone"), 1 << 31).otherwise(0))
+    prefix = marked.select("code", "parity", "parity_2", known.alias("known"),
+                           F.posexplode_outer("prefix").alias("at", "word")).select(
+        "code", "parity", "parity_2", "word", F.col("known").bitwiseOR(F.col("at").cast("bigint")).alias("known"))
+    side = lambda s: prefix.select(*(F.col(c).alias(f"{c}_{s}") for c in prefix.columns))
+    fields = lambda s: {
+        "size": F.shiftright(f"known_{s}", 32), "at": F.col(f"known_{s}").bitwiseAND((1 << 31) - 1),
+        "stays": F.col(f"known_{s}").bitwiseAND(1 << 31) == 0, "code": F.col(f"code_{s}"),
+        "parity": F.col(f"parity_{s}"), "parity_2": F.col(f"parity_2_{s}")}
+    a, b = fields("a"), fields("b")
+    smaller = (b["size"] < a["size"]) | ((b["size"] == a["size"]) & (b["code"] < a["code"]))
+    # At the first word that two lines share, all words before it differ.
+    shared = F.least(a["size"] - a["at"], b["size"] - b["at"])
+    meets = ((F.col("word_a") == F.col("word_b")) & smaller & (a["stays"] | b["stays"])
+             & ((PART + WHOLE) * shared >= PART * (a["size"] + b["size"])) & _may_match(a, b))
+    return _finished(side("a").join(side("b"), meets).select("code_a", "code_b").distinct())
 
 
 def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``code`` of the later line of each of the ``pairs`` that is similar."""
     wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
-    paired = _finished(distinct.join(wanted, "code", "left_semi")
-                       .select("code", "first", _words().alias("words")))
+    paired = _finished(distinct.join(wanted, "code", "left_semi"))
     side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
                                    F.col("words").alias(f"words_{s}"),
                                    F.col("first").alias(f"first_{s}"))
