@@ -7,8 +7,10 @@ differs from an earlier line. All matches are found:
 - Lines with the same words are found by one code of the whole set, without pairing.
 - Words are ordered by how rare they are, which is the same order for every line. Similar sets
   share a word among the first fifth of each (prefix filter), so only such lines are paired.
-- Pairs whose sizes (length filter), remaining words (positional filter) or parities of the sets
-  rule out the similarity are dropped as soon as they meet.
+- Pairs whose sizes (length filter), places of the shared word (positional filter) or parities of
+  the sets rule out the similarity are dropped as soon as they meet.
+- Similar lines share not one but several of their rarest words, the more the longer they are.
+  Pairs that share too few are dropped before their words are looked up.
 - The similarity of the rest is computed from the whole sets.
 - In a large group of near copies, most lines are first found to repeat the group's first line.
   They are known to go, so they are not paired with each other; all other pairs still are.
@@ -36,8 +38,6 @@ PART, WHOLE = 4, 5
 #: Rarity is counted in this many groups of words, however large the corpus is. A frequent word
 #: stands out in its group, so prefixes hold rare words at any size.
 GROUP_BITS = 16
-#: Lines of more words get a second parity, as the bits of one don't tell them apart.
-LONG_LINE = 90
 #: Lines that share one of their two rarest words with so many others are compared with the first.
 LARGE_GROUP = 20
 
@@ -101,15 +101,10 @@ def _rarity(distinct: DataFrame) -> Column:
     return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
 
 
-def _parity(shift: int) -> Column:
-    """Of 64 bits, each tells whether an odd number of the ``words`` fall on it."""
-    return F.expr("aggregate(words, 0L, (bits, word) ->"
-                  f" bits ^ shiftleft(1L, shiftrightunsigned(word, {shift}) & 63))")
-
-
 def _line_sets(distinct: DataFrame) -> DataFrame:
-    """Per distinct line: its ``size`` in different words, a code of the whole ``set``, parities
-    of its words, and its ``prefix``, the rarest fifth of its words, rarest first.
+    """Per distinct line: its ``size`` in different words, a code of the whole ``set``, and its
+    ``prefix``, the rarest fifth of its words, rarest first. Of the 64 bits of ``parity``, each
+    tells whether an odd number of the line's words fall on it.
 
     A word's code is turned so that the rank of its group leads; different codes stay different.
     """
@@ -119,8 +114,7 @@ def _line_sets(distinct: DataFrame) -> DataFrame:
     ordered = distinct.select("code", "first", _once(F.sort_array(ranked)).alias("words"))
     return _finished(ordered.select(
         "code", "first", F.size("words").alias("size"), F.xxhash64("words").alias("set"),
-        _parity(0).alias("parity"),
-        F.when(F.size("words") > LONG_LINE, _parity(6)).otherwise(F.lit(0)).alias("parity_2"),
+        F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63))").alias("parity"),
         F.expr(f"slice(words, 1, size(words) - ({PART} * size(words) + {WHOLE - 1}) div {WHOLE} + 1)")
         .alias("prefix")))
 
@@ -128,10 +122,14 @@ def _line_sets(distinct: DataFrame) -> DataFrame:
 def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
     """Whether sizes and parities leave it open that two lines are similar: similar sets differ in
     at most a ninth of their words, and in at least as many as their parities differ in bits."""
-    both, least = a["size"] + b["size"], F.least(a["size"], b["size"])
-    differ = lambda c: (PART + WHOLE) * F.bit_count(a[c].bitwiseXOR(b[c])) <= both
-    return ((WHOLE * least >= PART * F.greatest(a["size"], b["size"])) & differ("parity")
-            & ((least <= LONG_LINE) | differ("parity_2")))
+    both = a["size"] + b["size"]
+    return ((WHOLE * F.least(a["size"], b["size"]) >= PART * F.greatest(a["size"], b["size"]))
+            & ((PART + WHOLE) * F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= both))
+
+
+def _ceil(a: Column, b: int) -> Column:
+    """a / b rounded up, in whole numbers."""
+    return F.floor((a + (b - 1)) / b)
 
 
 def _same_words(sets: DataFrame) -> DataFrame:
@@ -145,10 +143,10 @@ def _same_words(sets: DataFrame) -> DataFrame:
 def _pairs_with_first(sets: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of the first line and each other line of large groups that share
     one of their two rarest words."""
-    ends = sets.select("code", "first", "size", "parity", "parity_2",
+    ends = sets.select("code", "first", "size", "parity",
                        F.explode(F.slice("prefix", 1, 2)).alias("end"))
     firsts = ends.groupBy("end").agg(F.count("*").alias("n"), F.min(F.struct(
-        "first", "code", "size", "parity", "parity_2")).alias("a")).where(F.col("n") >= LARGE_GROUP)
+        "first", "code", "size", "parity")).alias("a")).where(F.col("n") >= LARGE_GROUP)
     a, b = ({c: F.col(f"{prefix}{c}") for c in ends.columns[:-1]} for prefix in ("a.", ""))
     return _finished(ends.join(firsts, "end").where((a["code"] != b["code"]) & _may_match(a, b))
                      .select(a["code"].alias("code_a"), b["code"].alias("code_b")).distinct())
@@ -160,21 +158,28 @@ def _paired_codes(sets: DataFrame, gone: DataFrame) -> DataFrame:
     # Very many rows are moved here, so the small numbers of each share one column. The outer form
     # of explode keeps Spark from computing long arrays a second time to look for empty ones.
     known = F.shiftleft(F.col("size").cast("bigint"), 32).bitwiseOR(F.when(F.col("gone"), 1 << 31).otherwise(0))
-    prefix = marked.select("code", "parity", "parity_2", known.alias("known"),
+    prefix = marked.select("code", "parity", known.alias("known"),
                            F.posexplode_outer("prefix").alias("at", "word")).select(
-        "code", "parity", "parity_2", "word", F.col("known").bitwiseOR(F.col("at").cast("bigint")).alias("known"))
+        "code", "parity", "word", F.col("known").bitwiseOR(F.col("at").cast("bigint")).alias("known"))
     side = lambda s: prefix.select(*(F.col(c).alias(f"{c}_{s}") for c in prefix.columns))
     fields = lambda s: {
         "size": F.shiftright(f"known_{s}", 32), "at": F.col(f"known_{s}").bitwiseAND((1 << 31) - 1),
         "stays": F.col(f"known_{s}").bitwiseAND(1 << 31) == 0, "code": F.col(f"code_{s}"),
-        "parity": F.col(f"parity_{s}"), "parity_2": F.col(f"parity_2_{s}")}
+        "parity": F.col(f"parity_{s}")}
     a, b = fields("a"), fields("b")
     smaller = (b["size"] < a["size"]) | ((b["size"] == a["size"]) & (b["code"] < a["code"]))
-    # At the first word that two lines share, all words before it differ.
-    shared = F.least(a["size"] - a["at"], b["size"] - b["at"])
+    both = a["size"] + b["size"]
+    # Words before a shared one are shared with words before it only, and so are those after it.
+    most = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
     meets = ((F.col("word_a") == F.col("word_b")) & smaller & (a["stays"] | b["stays"])
-             & ((PART + WHOLE) * shared >= PART * (a["size"] + b["size"])) & _may_match(a, b))
-    return _finished(side("a").join(side("b"), meets).select("code_a", "code_b").distinct())
+             & ((PART + WHOLE) * most >= PART * both) & _may_match(a, b))
+    # Words outside the prefix of one line at least can be shared without being seen here; all other
+    # words that the similarity takes must be.
+    unseen = _ceil(PART * a["size"], WHOLE) - 1
+    needed = _ceil(PART * both, PART + WHOLE) - unseen
+    return _finished(side("a").join(side("b"), meets)
+                     .groupBy("code_a", "code_b", needed.alias("needed")).agg(F.count("*").alias("shared"))
+                     .where("shared >= needed").select("code_a", "code_b"))
 
 
 def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
