@@ -12,7 +12,7 @@ differs from an earlier line. All matches are found:
 - Similar lines share not one but several of their rarest words, the more the longer they are.
   Pairs that share too few are dropped before their words are looked up.
 - The similarity of the rest is computed from the whole sets.
-- In a large group of near copies, most lines are first found to repeat the group's first line.
+- In a group of near copies, most lines are first found to repeat one of the group's first lines.
   They are known to go, so they are not paired with each other; all other pairs still are.
 
 Words are compared by 32-bit codes. There are about as many codes as a huge corpus has different
@@ -28,7 +28,7 @@ from __future__ import annotations
 import gc
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
@@ -38,8 +38,9 @@ PART, WHOLE = 4, 5
 #: Rarity is counted in this many groups of words, however large the corpus is. A frequent word
 #: stands out in its group, so prefixes hold rare words at any size.
 GROUP_BITS = 16
-#: Lines that share one of their two rarest words with so many others are compared with the first.
-LARGE_GROUP = 20
+#: Near copies mostly have the same words with the least codes, and with the greatest ones. Lines
+#: that share so many such words are compared with the first few of them.
+END_WORDS, FIRST_LINES = 3, 8
 
 
 def _once(value: Column) -> Column:
@@ -104,19 +105,24 @@ def _rarity(distinct: DataFrame) -> Column:
 def _line_sets(distinct: DataFrame) -> DataFrame:
     """Per distinct line: its ``size`` in different words, a code of the whole ``set``, and its
     ``prefix``, the rarest fifth of its words, rarest first. Of the 64 bits of ``parity``, each
-    tells whether an odd number of the line's words fall on it.
+    tells whether an odd number of the line's words fall on it. The ``ends`` are hashes of the
+    few words with the least and the greatest codes, and in longer lines of those next to them.
 
     A word's code is turned so that the rank of its group leads; different codes stay different.
     """
     ranks, groups = _rarity(distinct), 1 << GROUP_BITS
     ranked = F.transform("words", lambda word: F.get(ranks, word.bitwiseAND(groups - 1))
                          .bitwiseOR(F.shiftrightunsigned(word, GROUP_BITS)))
-    ordered = distinct.select("code", "first", _once(F.sort_array(ranked)).alias("words"))
+    ordered = distinct.select("code", "first", _once(F.sort_array(ranked)).alias("words"),
+                              F.sort_array("words").alias("by_code"))
     return _finished(ordered.select(
         "code", "first", F.size("words").alias("size"), F.xxhash64("words").alias("set"),
         F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63))").alias("parity"),
         F.expr(f"slice(words, 1, size(words) - ({PART} * size(words) + {WHOLE - 1}) div {WHOLE} + 1)")
-        .alias("prefix")))
+        .alias("prefix"),
+        F.expr("transform(slice(array(1, -{0}, {0} + 1, -2 * {0}), 1, if(size(by_code) < 4 * {0}, 2, 4)),"
+               " at -> xxhash64(slice(by_code, greatest(at, if(at < 0, -size(by_code), 1)), {0})))"
+               .format(END_WORDS)).alias("ends")))
 
 
 def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
@@ -141,14 +147,14 @@ def _same_words(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_with_first(sets: DataFrame) -> DataFrame:
-    """``code_a`` and ``code_b`` of the first line and each other line of large groups that share
-    one of their two rarest words."""
-    ends = sets.select("code", "first", "size", "parity",
-                       F.explode(F.slice("prefix", 1, 2)).alias("end"))
-    firsts = ends.groupBy("end").agg(F.count("*").alias("n"), F.min(F.struct(
-        "first", "code", "size", "parity")).alias("a")).where(F.col("n") >= LARGE_GROUP)
+    """``code_a`` and ``code_b`` of the first few lines of each group that shares one of its
+    ``ends``, and of every later line of the group."""
+    ends = sets.select("code", "first", "size", "parity", F.explode("ends").alias("end"))
+    in_order = Window.partitionBy("end").orderBy("first")
+    firsts = (ends.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= FIRST_LINES)
+              .select("end", F.struct("code", "first", "size", "parity").alias("a")))
     a, b = ({c: F.col(f"{prefix}{c}") for c in ends.columns[:-1]} for prefix in ("a.", ""))
-    return _finished(ends.join(firsts, "end").where((a["code"] != b["code"]) & _may_match(a, b))
+    return _finished(ends.join(firsts, "end").where((a["first"] < b["first"]) & _may_match(a, b))
                      .select(a["code"].alias("code_a"), b["code"].alias("code_b")).distinct())
 
 
