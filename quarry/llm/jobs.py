@@ -65,10 +65,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents in shards of at most 64 MiB of text to the shared checkpoint folder;
     the shard of every document, as read from there."""
-    path = scratch_path(spark, "shards")
-    sharding.write_shards(_table(spark, data_dir, "documents"), path, 64 << 20)
-    return sharding.written_shards(spark, path).select(
-        "doc_id", "shard", "depth", "bytes", "shard_bytes", "shard_rows")
+    written = sharding.write_shards(_table(spark, data_dir, "documents"),
+                                    scratch_path(spark, "shards"), 64 << 20)
+    return written.select("doc_id", "shard", "depth", "bytes", "shard_bytes", "shard_rows")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

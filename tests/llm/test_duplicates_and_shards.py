@@ -129,21 +129,37 @@ def test_unrelated_documents_stay_without_ids_and_with_reused_ids(spark):
 def test_shards_fit_their_limit_even_for_identical_rows(spark, workdir):
     rows = [(1, "x" * 100)] * 300 + [(i, "y" * i) for i in range(300)] + [(None, None), (7, "z" * 5000)]
     docs = _docs(spark, rows)
-    placed = sharding.assign_shards(docs, 3000).collect()
+    placed = sharding.write_shards(docs, f"{workdir}/shards", 3000).collect()
     assert len(placed) == len(rows)
     shards = {}
     for r in placed:
         shards.setdefault(r["shard"], []).append(r["bytes"])
     assert all(sum(s) <= 3000 or len(s) == 1 for s in shards.values())
+    assert all((r["shard_bytes"], r["shard_rows"], r["depth"])
+               == (sum(shards[r["shard"]]), len(shards[r["shard"]]), len(r["shard"])) for r in placed)
     names = sorted(shards)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
-    sharding.write_shards(docs, f"{workdir}/shards", 3000)
+    # Only shards that were too large have been split.
+    for name in names:
+        before = [size for other in names if other.startswith(name[:-1]) for size in shards[other]]
+        assert not name or sum(before) > 3000 and len(before) > 1
     back = spark.read.parquet(f"{workdir}/shards")
-    assert back.count() == len(rows) and back.select(F.countDistinct("shard_bits")).first()[0] == len(shards)
-    columns = ["doc_id", "shard", "depth", "bytes", "shard_bytes", "shard_rows"]
-    written = sharding.written_shards(spark, f"{workdir}/shards").select(columns).collect()
-    assert sorted(map(str, written)) == sorted(
-        map(str, sharding.assign_shards(docs, 3000).select(columns).collect()))
+    assert back.select(F.countDistinct("shard_bits")).first()[0] == len(shards)
+    assert sorted(map(str, back.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+
+
+def test_rows_with_nulls_in_other_columns_stay_apart(spark, workdir):
+    rows = [(1, "t", "web", None, "a"), (1, "t", None, "web", "a"), (1, "t", None, "web", "a")]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, row_key string, shard_bits string")
+    assert sharding.write_shards(docs, f"{workdir}/nulls", 1).count() == 3
+    back = spark.read.parquet(f"{workdir}/nulls").select(docs.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
+
+
+def test_an_empty_table_has_no_shards(spark, workdir):
+    docs = _docs(spark, []).limit(0)
+    assert sharding.write_shards(docs, f"{workdir}/none", 10).collect() == []
 
 
 def test_sharding_job_writes_all_documents(spark, workdir, monkeypatch):
