@@ -3,7 +3,8 @@
 The words of a batch are encoded together: their symbols lie in one flat array, and each round
 finds every word's best pair, merges it wherever it occurs and closes the gaps, until no word
 has a pair left. The ids equal those of the model's own library. A null text counts as empty
-and gives no ids but the end id; texts of any length are encoded whole.
+and gives no ids but the end id; texts of any length are encoded whole. Very long words, such as
+encoded files, are merged one by one, as rounds over all of their symbols would take too long.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import codecs
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from quarry.llm.arrow_text import strings, text_slices
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
+#: Words of more characters are merged on their own.
+LONG_WORD = 2000
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
@@ -104,12 +108,54 @@ class PieceModel:
         found = self.pair_keys[at] == keys
         return np.where(found, self.pair_ranks[at], NO_PAIR), self.pair_symbols[at]
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of every pair."""
+        return dict(zip(self.pair_keys.tolist(),
+                        zip(self.pair_ranks.tolist(), self.pair_symbols.tolist())))
+
+    def _merge_long(self, symbol: np.ndarray) -> np.ndarray:
+        """The symbols of one word after all merges, the best pair first and the leftmost of equal
+        ones. Pairs wait in a heap as one number each, their rank and place."""
+        n, merges = len(symbol), self.merges
+        first, _ = self._pairs(symbol[:-1], symbol[1:])
+        waiting = np.sort(first.astype(np.int64) << 32 | np.arange(n - 1))[:(first < NO_PAIR).sum()].tolist()
+        symbols, rank = symbol.tolist(), [*first.tolist(), NO_PAIR]
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        while waiting:
+            best = heappop(waiting)
+            at = best & 0xFFFFFFFF
+            if rank[at] != best >> 32:
+                continue  # one of its symbols was merged before
+            gone = after[at]
+            symbols[at] = merges[symbols[at] << 32 | symbols[gone]][1]
+            symbols[gone], rank[gone], rank[at] = -1, NO_PAIR, NO_PAIR
+            after[at] = after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for place in (before[at], at):
+                if place >= 0 and after[place] < n:
+                    found = merges.get(symbols[place] << 32 | symbols[after[place]])
+                    rank[place] = found[0] if found else NO_PAIR
+                    if found:
+                        heappush(waiting, found[0] << 32 | place)
+        merged = np.array(symbols, np.int32)
+        return merged[merged >= 0]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and where each word's ids start in it."""
         points = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), np.uint32)
         symbol = self.symbol_of[points]
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        sizes = np.bincount(word, minlength=len(words))
+        if (sizes > LONG_WORD).any():
+            ends = np.cumsum(sizes)
+            for w in np.flatnonzero(sizes > LONG_WORD):
+                own = self._merge_long(symbol[ends[w] - sizes[w]:ends[w]])
+                done.append((np.full(len(own), w), own))
+            short = sizes[word] <= LONG_WORD
+            word, symbol = word[short], symbol[short]
 
         rank = np.full(len(symbol), NO_PAIR, np.int32)
         into = np.zeros(len(symbol), np.int32)

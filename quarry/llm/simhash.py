@@ -176,7 +176,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3,
     kept = rows.groupBy("root").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_code")).alias("kept")).select(
         F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_code").alias("kept_code"))
-    coded = docs.withColumn("kept_text_code", F.xxhash64("text"))
-    return (coded.join(kept, coded.doc_id.eqNullSafe(kept.kept_id)
-                       & (coded.kept_text_code == kept.kept_code), "left_semi")
-            .dropDuplicates(["doc_id", "kept_text_code"]).drop("kept_text_code"))
+    coded = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("code"))
+    return (coded.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                       & (F.col("code") == F.col("kept_code")), "left_semi")
+            .dropDuplicates(["doc_id", "code"]).select("row.*"))

@@ -29,6 +29,25 @@ def test_exact_duplicates_over_two_batches(spark, workdir):
     assert exact_dedup.drop_seen_texts(_docs(spark, []).limit(0), index).count() == 0
 
 
+def test_texts_of_earlier_batches_go_even_without_ids(spark, workdir):
+    index = exact_dedup.DigestIndex(spark, f"{workdir}/named", 2)
+    kept = lambda batch, rows: sorted(r["kept"] for r in exact_dedup.drop_seen_texts(
+        _docs(spark, rows), index, batch).collect())
+    assert kept("monday", [(None, "same"), (4, "other")]) == [True, True]
+    assert kept("tuesday", [(None, "same"), (4, "other"), (None, "new")]) == [False, False, True]
+    assert kept("monday", [(None, "same"), (4, "other")]) == [True, True]
+    small = index.compacted(f"{workdir}/compacted")
+    assert sorted(map(str, small.rows().collect())) == sorted(map(str, index.rows().collect()))
+
+
+def test_similar_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x", 1), (2, "a b c d", "y", 2), (3, "other words here", "z", 3)],
+                                 "doc_id long, text string, kept_text_code string, row int")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["kept_text_code"] for r in kept.collect()) == ["x", "z"]
+
+
 def _words(line):
     return set(line.replace("\t", " ").split(" ")) - {""}
 
