@@ -189,6 +189,19 @@ def test_order_number_gaps_and_reject_reasons(spark, workdir):
     assert reasons == {("old.csv", "too_few_fields"): 1, ("old.csv", "bad_quantity"): 1, ("old.csv", "bad_price"): 1}
 
 
+def test_order_number_gaps_may_be_wide(spark, workdir):
+    schema = "order_number long"
+    names = [("f", 1, "5,S1,1,1.00,1"), ("f", 2, "9000,S1,1,1.00,1"), ("f", 3, "9001,S1,1,1.00,1")]
+    small = write_tables(spark, f"{workdir}/small", order_headers=([(-5000,), (9000,), (9000,)], schema),
+                         order_detail_lines=(names, LINES_SCHEMA))
+    got = sorted(map(tuple, orders.order_number_gaps(spark, small).collect()))
+    assert got == [(n, int(n == 5)) for n in range(-4999, 9000)]
+    # The first gaps come without a shuffle of the four thousand million numbers between the two.
+    wide = write_tables(spark, f"{workdir}/wide", order_headers=([(1,), (4 * 10 ** 9,)], schema),
+                        order_detail_lines=(names, LINES_SCHEMA))
+    assert len(orders.order_number_gaps(spark, wide).take(5)) == 5
+
+
 def test_strict_parsing_fails_on_a_bad_line(spark, workdir):
     from pyspark.errors import PySparkException
 
