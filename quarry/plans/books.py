@@ -18,7 +18,8 @@ from quarry.functions.text import (code_points, is_blank, is_not_blank, is_stop_
                                    strip_punctuation, trim_control)
 from quarry.operators.aggregates import count_by_key
 from quarry.operators.filters import filter_non_blank
-from quarry.operators.rows import sample_exact, sort_by_value, top_k_per_group
+from quarry.operators.rows import global_row_number, sample_exact, sort_by_value, top_k_per_group
+from quarry.operators.set_overlap import similar_set_pairs
 from quarry.session import scratch_path
 from quarry.sources.files import read_table, read_text
 from quarry.sources.sinks import write_text
@@ -199,39 +200,18 @@ def duplicate_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_book_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Book pairs whose word sets have Jaccard similarity of at least ``threshold``.
 
-    Exact set-similarity join by prefix filtering (Vernica, Carey and Li, SIGMOD 2010):
-    words are ordered from rarest to most common; two sets with Jaccard >= t must share
-    a word among the first ``|A| - ceil(t|A|) + 1`` words of each, and their sizes must
-    be within a factor t. Candidate pairs come only from those prefixes and pass the
-    size filter; every candidate is then verified by an exact intersection count.
+    Books share most of their common words, so nearly all pairs need an exact count. Words are
+    numbered, the most common first, and each book's words become a few bitmaps; shared words are
+    counted from these, without a row per pair and word.
     """
-    words = tokens(load_books(spark, data_dir)).select("book_id", "word").distinct()
-    sizes = words.groupBy("book_id").agg(F.count(F.lit(1)).alias("_size"))
-    doc_freq = words.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = words.join(doc_freq, "word").join(sizes, "book_id")
-    ranked = prefix_words(ranked, threshold)
-    a = ranked.select(F.col("book_id").alias("book_a"), "word", F.col("_size").alias("_size_a"))
-    b = ranked.select(F.col("book_id").alias("book_b"), "word", F.col("_size").alias("_size_b"))
-    candidates = (a.join(b, "word")
-                  .filter((F.col("book_a") < F.col("book_b"))
-                          # The slack keeps sizes that meet the bound exactly.
-                          & (F.col("_size_b") >= F.col("_size_a") * threshold - 1e-9)
-                          & (F.col("_size_a") >= F.col("_size_b") * threshold - 1e-9))
-                  .select("book_a", "book_b", "_size_a", "_size_b").distinct())
-    words_a = words.select(F.col("book_id").alias("book_a"), "word")
-    words_b = words.select(F.col("book_id").alias("book_b"), "word", F.lit(1).alias("_hit"))
-    common = (candidates.join(words_a, "book_a").join(words_b, ["book_b", "word"])
-              .groupBy("book_a", "book_b", "_size_a", "_size_b").agg(F.count(F.lit(1)).alias("common")))
-    jaccard = F.col("common") / (F.col("_size_a") + F.col("_size_b") - F.col("common"))
-    return (common.withColumn("jaccard", jaccard).filter(F.col("jaccard") >= threshold)
-            .select("book_a", "book_b", "jaccard", "common"))
-
-
-def prefix_words(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Keep each book's prefix words: its rarest ``size - ceil(t * size) + 1`` words."""
-    w = Window.partitionBy("book_id").orderBy(F.col("_df").asc(), F.col("word").asc())
-    prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold) - F.lit(1e-9)) + 1
-    return ranked.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= prefix_len)
+    path = scratch_path(spark, "book-words")
+    tokens(load_books(spark, data_dir)).select("book_id", "word").distinct().write.parquet(path)
+    words = spark.read.parquet(path).select(F.col("book_id").alias("set_id"), "word")
+    shared = words.groupBy("word").agg(F.count("*").alias("books")).filter(F.col("books") > 1)
+    numbered = global_row_number(shared, [F.col("books").desc(), F.col("word")], "member")
+    pairs = similar_set_pairs(words.join(numbered, "word").select("set_id", "member"),
+                              words.groupBy("set_id").agg(F.count("*").alias("size")), threshold)
+    return pairs.withColumnsRenamed({"set_a": "book_a", "set_b": "book_b"})
 
 
 def line_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from quarry.operators import set_overlap
 from quarry.plans import books, logs
 from tests.conftest import write_tables
 
@@ -183,6 +185,20 @@ def test_similar_books_at_exactly_the_threshold(spark, workdir):
     assert [(r["book_a"], r["book_b"], r["common"]) for r in pairs] == [(1, 2, 55)]
 
 
+def test_similar_sets_in_several_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(set_overlap, "BLOCK_SETS", 4)
+    rng = random.Random(3)
+    base = rng.sample(range(1, 100_000), 40)
+    sets = {i: set(rng.sample(base, 30)) | {rng.randrange(1, 100_000)} for i in range(-5, 14)}
+    members = spark.createDataFrame([(i, m) for i, s in sets.items() for m in s], "set_id long, member long")
+    sizes = spark.createDataFrame([(i, len(s)) for i, s in sets.items()], "set_id long, size long")
+    got = {(r["set_a"], r["set_b"]): (r["jaccard"], r["common"])
+           for r in set_overlap.similar_set_pairs(members, sizes, 0.6).collect()}
+    expected = {(a, b): (len(sets[a] & sets[b]) / len(sets[a] | sets[b]), len(sets[a] & sets[b]))
+                for a, b in itertools.combinations(sorted(sets), 2)}
+    assert got == {pair: v for pair, v in expected.items() if v[0] >= 0.6} and got
+
+
 def test_written_lines_keep_carriage_returns(spark, workdir):
     lines = [(1, 1, "a\rb"), (1, 2, "c\r")]
     write_tables(spark, workdir, book_lines=(lines, "book_id bigint, line_number bigint, value string"))
