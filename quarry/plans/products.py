@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import small_side
-from quarry.operators.rows import top_k_per_group
+from quarry.operators.rows import top_k_per_group, union_all
 from quarry.plans.order_lines import MONEY, load_lines, revenue_by_product, valid_lines
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.committed import commit_version, read_committed
@@ -184,17 +184,52 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frequent_itemsets(basket_df: DataFrame, min_count: int) -> DataFrame:
-    """Item sets contained in at least ``min_count`` baskets, found with parallel FP-growth."""
+    """Item sets contained in at least ``min_count`` baskets.
+
+    Sets of up to three items are counted directly, each size from the frequent sets of the size
+    before. Larger sets have frequent triples only, so parallel FP-growth gets just the baskets with
+    four items or more in such triples, and only these items.
+    The number of frequent sets depends on the wanted share of baskets, not on how many baskets
+    there are; so they are small enough to be broadcast.
+    """
     from pyspark.ml.fpm import FPGrowth
 
-    n = basket_df.count()
-    if n == 0:
-        return basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint")
+    def frequent(rows: DataFrame) -> DataFrame:
+        return cut_lineage(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("freq"))
+                           .filter(F.col("freq") >= min_count))
+
+    def only(rows: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
+        """The rows whose items of these names are one of the frequent sets."""
+        return rows.join(F.broadcast(sets.drop("freq").toDF(*names)), list(names), "left_semi")
+
+    def with_next(rows: DataFrame, name: str) -> DataFrame:
+        """Each row with each of its later items."""
+        return rows.select("*", F.posexplode("rest").alias("_at", name)).withColumn(
+            "rest", F.expr("slice(rest, _at + 2, size(rest))")).drop("_at")
+
+    def baskets_of(rows: DataFrame, *names: str) -> DataFrame:
+        """Baskets of the items in these rows, if there are more of them than in one row."""
+        items = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array(*names)))))
+        return cut_lineage(rows.groupBy("order_number").agg(items.alias("rest"))
+                           .filter(F.size("rest") > len(names)))
+    singles = frequent(basket_df.select(F.explode("items").alias("a")))
+    firsts = only(with_next(basket_df.select("order_number", F.col("items").alias("rest")), "a"), singles, "a")
+    pairs = only(with_next(firsts, "b"), singles, "b")
+    doubles = frequent(pairs.select("a", "b"))
+    left = baskets_of(only(pairs, doubles, "a", "b"), "a", "b")
+    pairs = only(with_next(with_next(left, "a"), "b"), doubles, "a", "b")
+    threes = only(only(with_next(pairs, "c"), doubles, "a", "c"), doubles, "b", "c")
+    triples = frequent(threes.select("a", "b", "c"))
+    left = baskets_of(only(threes, triples, "a", "b", "c"), "a", "b", "c")
+    found = union_all(*(sets.select(F.array(*sets.columns[:-1]).alias("items"), "freq")
+                        for sets in (singles, doubles, triples)))
+    n = left.count()
+    if n < min_count:
+        return found
     # FP-growth keeps sets with freq >= ceil(minSupport * n); half a basket below the
     # wanted count avoids rounding up past it.
-    support = min(1.0, (min_count - 0.5) / n)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
-    return model.freqItemsets
+    model = FPGrowth(itemsCol="rest", minSupport=(min_count - 0.5) / n, minConfidence=1.0).fit(left)
+    return found.union(model.freqItemsets.filter(F.size("items") > 3))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_support: float = 0.002) -> DataFrame:

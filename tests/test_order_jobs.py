@@ -144,6 +144,24 @@ def test_frequent_product_sets_match_brute_force(spark, workdir):
     assert ab["orders"] == 5 and ab["support"] == 5 / 8 and ab["confidence_ab"] == 5 / 6
 
 
+@pytest.mark.parametrize("largest, longest", [(3, 3), (6, 5)])
+def test_product_sets_of_any_size_match_brute_force(spark, workdir, monkeypatch, largest, longest):
+    from pyspark.ml.fpm import FPGrowth
+
+    if largest == 3:  # such sets are counted without building trees of all baskets
+        monkeypatch.setattr(FPGrowth, "fit", None)
+    groups = ["ABCDEF"[:largest], "CDEGHI"[:largest]]
+    baskets = {n: set(groups[n % 2]) - {"ABCDEFGHI"[n % 9]} | {"XYZ"[n % 3]} for n in range(60)}
+    rows = [("f", i, f"{order},{item},1,1.00,1") for i, (order, item) in
+            enumerate((n, item) for n, items in baskets.items() for item in sorted(items))]
+    data = write_tables(spark, workdir, order_detail_lines=(rows, LINES_SCHEMA))
+    got = {tuple(r["items"]): (r["size"], r["orders"])
+           for r in products.frequent_product_sets(spark, data, 0.2).collect()}
+    expected = {combo: (size, n) for size in range(1, 8) for combo in itertools.combinations("ABCDEFGHIXYZ", size)
+                if (n := sum(items >= set(combo) for items in baskets.values())) >= 12}
+    assert got == expected and max(map(len, got)) == longest
+
+
 WEATHER_SCHEMA = ("source_file string, obs_date string, actual_mean_temp int, actual_min_temp int, "
                   "actual_max_temp int, average_min_temp int, average_max_temp int, record_min_temp int, "
                   "record_max_temp int, record_min_temp_year int, record_max_temp_year int, "
