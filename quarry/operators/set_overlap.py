@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 #: Sets and bitmaps of 4 kB in a block.
 BLOCK_SETS, BLOCK_BITMAPS = 512, 16384
 
@@ -23,10 +25,9 @@ def similar_set_pairs(members: DataFrame, sizes: DataFrame, threshold: float) ->
     ``members`` has one row per ``set_id`` and ``member``, a number from 1; members of one set only
     may be left out. ``sizes`` has the full ``size`` of each ``set_id``.
     """
-    maps = members.groupBy("set_id", F.bitmap_bucket_number("member").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("member")).alias("bits"))
-    per_set = members.groupBy("set_id").agg(F.count_distinct(F.bitmap_bucket_number("member")).alias("n"))
-    total = per_set.agg(F.count("*").alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("maps")).first()
+    maps = cut_lineage(members.groupBy("set_id", F.bitmap_bucket_number("member").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("member")).alias("bits")))
+    total = maps.agg(F.count_distinct("set_id").alias("sets"), F.count("*").alias("maps")).first()
     blocks = max(-(-total["sets"] // BLOCK_SETS), -(-total["maps"] // BLOCK_BITMAPS), 1)
     dealt = maps.join(sizes, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), F.lit(blocks)))
     grouped = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(
