@@ -49,7 +49,8 @@ def _whole_numbers(column: pa.Array, scale: float) -> tuple[np.ndarray, ...]:
     place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     with np.errstate(over="ignore", invalid="ignore"):
         values = np.floor(values * scale)
-        norms = np.bincount(row, values * values, len(sizes))
+        # Without any component, bincount gives whole numbers, which can't be infinite.
+        norms = np.bincount(row, values * values, len(sizes)).astype(np.float64)
     norms[column.is_null().to_numpy(zero_copy_only=False) | ~(norms < TOP_NORM)] = np.inf
     return values, row, place, norms
 
