@@ -4,16 +4,13 @@ A line is the set of its words. Two lines match if the sets' Jaccard similarity
 later one, by document id and place, is removed. So a line of twenty words goes if one of them
 differs from an earlier line. All matches are found:
 
-- Lines with the same words are found by one code of the whole set, without pairing.
-- Words are ordered by how rare they are, which is the same order for every line. Similar sets
-  share a word among the first fifth of each (prefix filter), so only such lines are paired.
-- Pairs whose sizes (length filter), places of the shared word (positional filter) or parities of
-  the sets rule out the similarity are dropped as soon as they meet.
-- Similar lines share not one but several of their rarest words, the more the longer they are.
-  Pairs that share too few are dropped before their words are looked up.
+- The words of a line are dealt to parts by their hash. Similar lines differ in few words, so some of
+  their parts are the same. Only lines that share such a part, of several words mostly, are paired.
+- The parts with the rarest words are looked at, just as many as it takes to miss no similar line.
+- Pairs with too many different parts are dropped before their words are looked up.
 - The similarity of the rest is computed from the whole sets.
-- In a group of near copies, most lines are first found to repeat one of the group's first lines.
-  They are known to go, so they are not paired with each other; all other pairs still are.
+- In a group of near copies, most lines are first found to repeat the earliest one. They are known to
+  go, so they are not compared with other lines before them; all other pairs still are.
 
 Words are compared by 32-bit codes. There are about as many codes as a huge corpus has different
 words, so few lines meet for a shared code alone, and two lines hardly ever seem one word closer.
@@ -27,26 +24,23 @@ from __future__ import annotations
 
 import gc
 import json
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
 
 #: Similarity of 4/5, in whole numbers so that no pair is lost to rounding.
 PART, WHOLE = 4, 5
-#: Rarity is counted in this many groups of words, however large the corpus is. A frequent word
-#: stands out in its group, so prefixes hold rare words at any size.
+#: Rarity is counted in groups of words, 2 to this power, however large the corpus is. A frequent
+#: word stands out in its group.
 GROUP_BITS = 16
-#: Near copies mostly have the same words with the least codes, and with the greatest ones. Lines
-#: that share so many such words are compared with the first few of them.
-END_WORDS, FIRST_LINES = 3, 8
-
-
-def _once(value: Column) -> Column:
-    """A generator of just this value. Spark computes it once per row then, instead of copying
-    its expression into every later filter and function that refers to it."""
-    return F.explode(F.array(value))
+#: Lines of at most 13 words (``SCALE`` / 2) have scale 1, of at most 26 words scale 2, and so on.
+#: Up to scale 4 they have one section, of 16 parts at most.
+SCALE, PARTS = 27, 16
+#: Signatures are compared in so many rounds, a power of two.
+ROUNDS = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -69,10 +63,11 @@ def _words() -> Column:
     return F.array_distinct(F.transform(F.array_remove(_pieces(), ""), lambda word: F.hash(word)))
 
 
-def _finished(df: DataFrame) -> DataFrame:
+def _finished(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` to a table of this run, and let Spark delete the shuffle files behind it,
     which it does once the driver's garbage is collected; the later steps need the disk."""
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, "lines")
+    spark = df.sparkSession
+    path = path or scratch_path(spark, "lines")
     df.write.parquet(path)
     del df
     for _ in range(2):  # what the first round frees may hold more
@@ -81,111 +76,118 @@ def _finished(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run has written and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def _distinct_lines(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Each line that has words once: its ``code``, its ``first`` place and its ``words``."""
     worded = lines.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
     once = worded.groupBy("code").agg(F.min(F.struct("doc", "place")).alias("first"),
                                       F.any_value("line").alias("line"))
-    return _finished(once.select("code", "first", _words().alias("words")))
+    return _finished(once.select("code", "first", _words().alias("words")), path)
 
 
 def _rarity(distinct: DataFrame) -> Column:
-    """An array that gives each group of words its rank by frequency, in the leading bits of a
-    number. Its size is fixed."""
+    """An array that gives the rarity of each group of words, in bits. Its size is fixed."""
     groups = 1 << GROUP_BITS
-    counts = (distinct.select(F.explode_outer("words").alias("word"))
+    counts = (distinct.select(F.explode("words").alias("word"))
               .groupBy(F.col("word").bitwiseAND(groups - 1).alias("group")).count().toArrow())
     found = dict(zip(counts["group"].to_pylist(), counts["count"].to_pylist()))
-    ranks = [0] * groups
-    for rank, group in enumerate(sorted(range(groups), key=lambda g: (found.get(g, 0), g))):
-        ranks[group] = (rank - groups // 2) * (1 << 32 - GROUP_BITS)
-    return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
+    most = max(found.values(), default=1)
+    bits = [(most // found.get(group, 1)).bit_length() for group in range(groups)]
+    return F.from_json(F.lit(json.dumps(bits)), "array<int>")
+
 
+def _signatures(distinct: DataFrame, path: str) -> DataFrame:
+    """Each section of every line with its ``signatures``: two similar lines have one in common.
 
-def _line_sets(distinct: DataFrame) -> DataFrame:
-    """Per distinct line: its ``size`` in different words, a code of the whole ``set``, and its
-    ``prefix``, the rarest fifth of its words, rarest first. Of the 64 bits of ``parity``, each
-    tells whether an odd number of the line's words fall on it. The ``ends`` are hashes of the
-    few words with the least and the greatest codes, and in longer lines of those next to them.
+    Words are dealt by their hash to parts, and long lines have several sections of parts. Each word
+    in which two lines differ changes one part, so in one section at least, no more parts differ
+    than that section's share. The parts with the rarest words, one more than that, are taken.
 
-    A word's code is turned so that the rank of its group leads; different codes stay different.
+    The number of parts follows from the ``scale``, which doubles with the size of the lines. Lines
+    that may be similar to some of the next scale are dealt in both ways.
     """
-    ranks, groups = _rarity(distinct), 1 << GROUP_BITS
-    ranked = F.transform("words", lambda word: F.get(ranks, word.bitwiseAND(groups - 1))
-                         .bitwiseOR(F.shiftrightunsigned(word, GROUP_BITS)))
-    ordered = distinct.select("code", "first", _once(F.sort_array(ranked)).alias("words"),
-                              F.sort_array("words").alias("by_code"))
-    return _finished(ordered.select(
-        "code", "first", F.size("words").alias("size"), F.xxhash64("words").alias("set"),
-        F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63))").alias("parity"),
-        F.expr(f"slice(words, 1, size(words) - ({PART} * size(words) + {WHOLE - 1}) div {WHOLE} + 1)")
-        .alias("prefix"),
-        F.expr("transform(slice(array(1, -{0}, {0} + 1, -2 * {0}), 1, if(size(by_code) < 4 * {0}, 2, 4)),"
-               " at -> xxhash64(slice(by_code, greatest(at, if(at < 0, -size(by_code), 1)), {0})))"
-               .format(END_WORDS)).alias("ends")))
-
-
-def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
-    """Whether sizes and parities leave it open that two lines are similar: similar sets differ in
-    at most a ninth of their words, and in at least as many as their parities differ in bits."""
-    both = a["size"] + b["size"]
-    return ((WHOLE * F.least(a["size"], b["size"]) >= PART * F.greatest(a["size"], b["size"]))
-            & ((PART + WHOLE) * F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= both))
-
-
-def _ceil(a: Column, b: int) -> Column:
-    """a / b rounded up, in whole numbers."""
-    return F.floor((a + (b - 1)) / b)
-
-
-def _same_words(sets: DataFrame) -> DataFrame:
-    """``code`` of the lines that have exactly the words of an earlier one."""
-    firsts = (sets.groupBy("set").agg(F.count("*").alias("n"), F.min("first").alias("kept"))
-              .where("n > 1").select("set", "kept"))
-    return _finished(sets.select("code", "first", "set").join(firsts, "set")
-                     .where(F.col("first") != F.col("kept")).select("code"))
-
-
-def _pairs_with_first(sets: DataFrame) -> DataFrame:
-    """``code_a`` and ``code_b`` of the first few lines of each group that shares one of its
-    ``ends``, and of every later line of the group."""
-    ends = sets.select("code", "first", "size", "parity", F.explode("ends").alias("end"))
-    in_order = Window.partitionBy("end").orderBy("first")
-    firsts = (ends.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= FIRST_LINES)
-              .select("end", F.struct("code", "first", "size", "parity").alias("a")))
-    a, b = ({c: F.col(f"{prefix}{c}") for c in ends.columns[:-1]} for prefix in ("a.", ""))
-    return _finished(ends.join(firsts, "end").where((a["first"] < b["first"]) & _may_match(a, b))
-                     .select(a["code"].alias("code_a"), b["code"].alias("code_b")).distinct())
-
-
-def _paired_codes(sets: DataFrame, gone: DataFrame) -> DataFrame:
-    """``code_a`` and ``code_b`` of all lines that may be similar, unless both are in ``gone``."""
-    marked = sets.join(gone.withColumn("gone", F.lit(True)), "code", "left")
-    # Very many rows are moved here, so the small numbers of each share one column. The outer form
-    # of explode keeps Spark from computing long arrays a second time to look for empty ones.
-    known = F.shiftleft(F.col("size").cast("bigint"), 32).bitwiseOR(F.when(F.col("gone"), 1 << 31).otherwise(0))
-    prefix = marked.select("code", "parity", known.alias("known"),
-                           F.posexplode_outer("prefix").alias("at", "word")).select(
-        "code", "parity", "word", F.col("known").bitwiseOR(F.col("at").cast("bigint")).alias("known"))
-    side = lambda s: prefix.select(*(F.col(c).alias(f"{c}_{s}") for c in prefix.columns))
-    fields = lambda s: {
-        "size": F.shiftright(f"known_{s}", 32), "at": F.col(f"known_{s}").bitwiseAND((1 << 31) - 1),
-        "stays": F.col(f"known_{s}").bitwiseAND(1 << 31) == 0, "code": F.col(f"code_{s}"),
-        "parity": F.col(f"parity_{s}")}
-    a, b = fields("a"), fields("b")
-    smaller = (b["size"] < a["size"]) | ((b["size"] == a["size"]) & (b["code"] < a["code"]))
-    both = a["size"] + b["size"]
-    # Words before a shared one are shared with words before it only, and so are those after it.
-    most = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
-    meets = ((F.col("word_a") == F.col("word_b")) & smaller & (a["stays"] | b["stays"])
-             & ((PART + WHOLE) * most >= PART * both) & _may_match(a, b))
-    # Words outside the prefix of one line at least can be shared without being seen here; all other
-    # words that the similarity takes must be.
-    unseen = _ceil(PART * a["size"], WHOLE) - 1
-    needed = _ceil(PART * both, PART + WHOLE) - unseen
-    return _finished(side("a").join(side("b"), meets)
-                     .groupBy("code_a", "code_b", needed.alias("needed")).agg(F.count("*").alias("shared"))
-                     .where("shared >= needed").select("code_a", "code_b"))
+    size, scale = F.col("size"), F.col("scale")
+    largest = F.floor(size * WHOLE / PART).cast("int")  # line that may be similar
+    lines = distinct.select("code", F.col("first.doc.doc_id").alias("doc_id"),
+                            F.col("first.place").alias("place"), "words", F.size("words").alias("size"))
+    steps = F.floor(2 * size / SCALE).cast("int")
+    lines = lines.withColumn("own", F.when(steps == 0, 1).otherwise(
+        F.pow(F.lit(2), F.length(F.bin(steps)))).cast("int"))
+    scales = F.when(2 * largest >= SCALE * F.col("own"), F.array("own", 2 * F.col("own"))).otherwise(F.array("own"))
+    lines = lines.withColumn("scale", F.explode(scales))
+    words = lines.select("code", "doc_id", "place", "size", "scale", F.explode("words").alias("word"))
+    words = words.withColumn("hash", F.xxhash64("word", "scale"))
+    rarity = F.get(_rarity(distinct), F.col("word").bitwiseAND((1 << GROUP_BITS) - 1))
+    sections, parts = F.greatest(F.lit(1), F.floor(scale / 4).cast("int")), F.least(F.lit(PARTS), 4 * scale + 1)
+    # The rarity leads in the sum of a part, so that greater sums are of rarer words.
+    dealt = words.select("code", "doc_id", "place", "size", "scale",
+                         F.shiftright("hash", 10).bitwiseAND(sections - 1).alias("section"),
+                         F.shiftright(F.col("hash").bitwiseAND(1023) * parts, 10).alias("part"),
+                         (F.shiftleft(rarity.cast("bigint"), 44) + F.shiftrightunsigned("hash", 20)).alias("value"))
+    sums = dealt.groupBy("code", "doc_id", "place", "size", "scale", "section").agg(
+        *(F.sum(F.when(F.col("part") == k, F.col("value")).otherwise(0)).alias(f"part_{k}") for k in range(PARTS)))
+    # Similar lines of these sizes differ in so many words at most, and each section in its share.
+    apart = F.floor((size + F.least(largest, F.floor((SCALE * scale - 1) / 2))) / (PART + WHOLE))
+    share = F.floor(apart / sections).cast("int")
+    columns = [F.col(f"part_{k}") for k in range(PARTS)]
+    rarest = F.slice(F.sort_array(F.array(*columns), asc=False), 1, share + 1)
+    # Four bits of each part tell most other lines apart.
+    outline = reduce(Column.bitwiseOR, (F.shiftleft(c.bitwiseAND(15), 4 * k) for k, c in enumerate(columns)))
+    return _finished(sums.select("code", "doc_id", "place", share.cast("tinyint").alias("share"),
+                                 outline.alias("outline"), rarest.alias("signatures")), path)
+
+
+def _may_match(a: str, b: str) -> Column:
+    """Whether no more parts of two sections differ than their shares."""
+    differ = F.col(f"{a}.outline").bitwiseXOR(F.col(f"{b}.outline"))
+    for step in (1, 2):
+        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, step))
+    return (F.bit_count(differ.bitwiseAND(0x1111111111111111))
+            <= F.least(F.col(f"{a}.share"), F.col(f"{b}.share")))
+
+
+def _meetings(distinct: DataFrame) -> DataFrame:
+    """The lines that share a ``signature``, each as ``line`` with the ``earliest`` of them. They are
+    found in several rounds, each for its own signatures, so that less is on disk at once."""
+    group = Window.partitionBy("signature").orderBy("doc_id", "place", "code").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    line = F.struct("code", "share", "outline")
+    path = scratch_path(distinct.sparkSession, "lines")
+    sections = _signatures(distinct, path)
+    found = []
+    for turn in range(ROUNDS):
+        rows = (sections.withColumn("signature", F.explode("signatures")).drop("signatures")
+                .where(F.col("signature").bitwiseAND(ROUNDS - 1) == turn))
+        met = rows.select("signature", F.struct("doc_id", "place").alias("at"), line.alias("line"),
+                          F.count("*").over(group).alias("n"), F.first(line).over(group).alias("earliest"))
+        found.append(_finished(met.where((F.col("n") > 2) | ((F.col("n") == 2) & _may_match("line", "earliest")))
+                               .drop("n")))
+    _remove(distinct.sparkSession, path)
+    return reduce(DataFrame.union, found)
+
+
+def _pairs_with_earliest(meetings: DataFrame) -> DataFrame:
+    """``code_a`` and ``code_b`` of each line and the earliest ones that it shares a signature with."""
+    pairs = meetings.where((F.col("line.code") != F.col("earliest.code")) & _may_match("line", "earliest"))
+    return _finished(pairs.select(F.col("earliest.code").alias("code_a"), F.col("line.code").alias("code_b"))
+                     .distinct())
+
+
+def _other_pairs(meetings: DataFrame, gone: DataFrame) -> DataFrame:
+    """``code_a`` and ``code_b`` of all other lines that share a signature, where the later one is
+    not in ``gone``."""
+    others = meetings.where(F.col("line.code") != F.col("earliest.code"))
+    a = others.select("signature", F.col("at").alias("at_a"), F.col("line").alias("a"))
+    b = others.join(gone, F.col("line.code") == F.col("code"), "left_anti").select(
+        "signature", F.col("at").alias("at_b"), F.col("line").alias("b"))
+    pairs = a.join(b, (a["signature"] == b["signature"]) & (F.col("at_a") <= F.col("at_b"))
+                   & (F.col("a.code") != F.col("b.code")) & _may_match("a", "b"))
+    return _finished(pairs.select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).distinct())
 
 
 def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -204,15 +206,15 @@ def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def _line_states(lines: DataFrame) -> DataFrame:
     """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
-    distinct = _distinct_lines(lines)
-    sets = _line_sets(distinct)
-    same = _same_words(sets)
-    # The first of the lines with the same words stands for all of them.
-    alone = sets.join(same, "code", "left_anti")
-    near = _later_of(_pairs_with_first(alone), distinct)
-    rest = _later_of(_paired_codes(alone, near), distinct)
-    gone = same.union(near).union(rest).distinct().withColumn("gone", F.lit(True))
-    return _finished(sets.select("code", "first").hint("merge").join(gone, "code", "left"))
+    path = scratch_path(lines.sparkSession, "lines")
+    distinct = _distinct_lines(lines, path)
+    meetings = _meetings(distinct)
+    near = _later_of(_pairs_with_earliest(meetings), distinct)
+    rest = _later_of(_other_pairs(meetings, near), distinct)
+    gone = near.union(rest).distinct().withColumn("gone", F.lit(True))
+    state = _finished(distinct.select("code", "first").hint("merge").join(gone, "code", "left"))
+    _remove(lines.sparkSession, path)
+    return state
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -101,6 +101,17 @@ def test_line_removal_equals_comparing_all_lines(spark):
     assert got[40] is None and texts[40] is None
 
 
+def test_lines_that_only_share_frequent_words_are_not_paired(spark, workdir):
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"w{k}" for k in rng.choice(2000, 150, replace=False))) for i in range(600)]
+    rows.append((600, rows[7][1].replace(" ", " other ", 1)))
+    distinct = line_dedup._distinct_lines(line_dedup._lines(_docs(spark, rows)))
+    meetings = line_dedup._meetings(distinct)
+    first = line_dedup._pairs_with_earliest(meetings)
+    others = line_dedup._other_pairs(meetings, distinct.select("code").limit(0))
+    assert 1 <= first.union(others).distinct().count() <= 10
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = spark.createDataFrame(chain + [(1, k) for k in range(2, 50)] + [(70, 71), (9, 9)],
