@@ -7,7 +7,8 @@ differs from an earlier line. All matches are found:
 - The words of a line are dealt to parts by their hash. Similar lines differ in few words, so some of
   their parts are the same. Only lines that share such a part, of several words mostly, are paired.
 - The parts with the rarest words are looked at, just as many as it takes to miss no similar line.
-- Pairs with too many different parts are dropped before their words are looked up.
+- Each word also flips one of 64 bits. Lines differ in at least as many words as bits, so nearly all
+  pairs that are not similar are dropped before their words are looked up.
 - The similarity of the rest is computed from the whole sets.
 - In a group of near copies, most lines are first found to repeat the earliest one. They are known to
   go, so they are not compared with other lines before them; all other pairs still are.
@@ -51,11 +52,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _pieces() -> Column:
-    """The words of a ``line``, and empty texts where spaces meet."""
-    line = F.col("line")
-    for white in "\t\x0b\f\r":  # faster than one translation
-        line = F.replace(line, F.lit(white), F.lit(" "))
-    return F.split(line, " ")
+    """The words of a ``line``, and empty texts before and after them."""
+    return F.split("line", "[ \\t\\x0b\\f\\r]+")
 
 
 def _words() -> Column:
@@ -83,11 +81,12 @@ def _remove(spark: SparkSession, path: str) -> None:
 
 
 def _distinct_lines(lines: DataFrame, path: str | None = None) -> DataFrame:
-    """Each line that has words once: its ``code``, its ``first`` place and its ``words``."""
+    """Each line that has words once: its ``code``, its ``first`` place, its number of ``copies`` and
+    its ``words``."""
     worded = lines.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
     once = worded.groupBy("code").agg(F.min(F.struct("doc", "place")).alias("first"),
-                                      F.any_value("line").alias("line"))
-    return _finished(once.select("code", "first", _words().alias("words")), path)
+                                      F.count("*").alias("copies"), F.any_value("line").alias("line"))
+    return _finished(once.select("code", "first", "copies", _words().alias("words")), path)
 
 
 def _rarity(distinct: DataFrame) -> Column:
@@ -128,35 +127,37 @@ def _signatures(distinct: DataFrame, path: str) -> DataFrame:
     dealt = words.select("code", "doc_id", "place", "size", "scale",
                          F.shiftright("hash", 10).bitwiseAND(sections - 1).alias("section"),
                          F.shiftright(F.col("hash").bitwiseAND(1023) * parts, 10).alias("part"),
-                         (F.shiftleft(rarity.cast("bigint"), 44) + F.shiftrightunsigned("hash", 20)).alias("value"))
+                         (F.shiftleft(rarity.cast("bigint"), 44) + F.shiftrightunsigned("hash", 20)).alias("value"),
+                         F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 58) as int))").alias("bit"))
     sums = dealt.groupBy("code", "doc_id", "place", "size", "scale", "section").agg(
+        F.bit_xor("bit").alias("outline"),
         *(F.sum(F.when(F.col("part") == k, F.col("value")).otherwise(0)).alias(f"part_{k}") for k in range(PARTS)))
     # Similar lines of these sizes differ in so many words at most, and each section in its share.
     apart = F.floor((size + F.least(largest, F.floor((SCALE * scale - 1) / 2))) / (PART + WHOLE))
     share = F.floor(apart / sections).cast("int")
     columns = [F.col(f"part_{k}") for k in range(PARTS)]
     rarest = F.slice(F.sort_array(F.array(*columns), asc=False), 1, share + 1)
-    # Four bits of each part tell most other lines apart.
-    outline = reduce(Column.bitwiseOR, (F.shiftleft(c.bitwiseAND(15), 4 * k) for k, c in enumerate(columns)))
-    return _finished(sums.select("code", "doc_id", "place", share.cast("tinyint").alias("share"),
-                                 outline.alias("outline"), rarest.alias("signatures")), path)
+    # A line's size by section. It is exact, as there are 1, 2, 4 or so sections.
+    return _finished(sums.select("code", "doc_id", "place", (size / sections).alias("extent"), "outline",
+                                 rarest.alias("signatures")), path)
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Whether no more parts of two sections differ than their shares."""
-    differ = F.col(f"{a}.outline").bitwiseXOR(F.col(f"{b}.outline"))
-    for step in (1, 2):
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, step))
-    return (F.bit_count(differ.bitwiseAND(0x1111111111111111))
-            <= F.least(F.col(f"{a}.share"), F.col(f"{b}.share")))
+    """Whether two sections may differ in no more words than their share of what similar lines of
+    these sizes may differ in. Each bit that differs is a word at least."""
+    extent_a, extent_b = F.col(f"{a}.extent"), F.col(f"{b}.extent")
+    bits = F.bit_count(F.col(f"{a}.outline").bitwiseXOR(F.col(f"{b}.outline")))
+    apart = F.greatest(F.abs(extent_a - extent_b), bits)
+    return (PART + WHOLE) * apart <= (WHOLE - PART) * (extent_a + extent_b)
 
 
 def _meetings(distinct: DataFrame) -> DataFrame:
-    """The lines that share a ``signature``, each as ``line`` with the ``earliest`` of them. They are
-    found in several rounds, each for its own signatures, so that less is on disk at once."""
+    """The lines that share a ``signature`` with an earlier one, each as ``line``. ``match`` is the code
+    of the earliest of all, if it may be similar. They are found in several rounds, each for its own
+    signatures, so that less is on disk at once."""
     group = Window.partitionBy("signature").orderBy("doc_id", "place", "code").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    line = F.struct("code", "share", "outline")
+    line = F.struct("code", "extent", "outline")
     path = scratch_path(distinct.sparkSession, "lines")
     sections = _signatures(distinct, path)
     found = []
@@ -165,25 +166,25 @@ def _meetings(distinct: DataFrame) -> DataFrame:
                 .where(F.col("signature").bitwiseAND(ROUNDS - 1) == turn))
         met = rows.select("signature", F.struct("doc_id", "place").alias("at"), line.alias("line"),
                           F.count("*").over(group).alias("n"), F.first(line).over(group).alias("earliest"))
-        found.append(_finished(met.where((F.col("n") > 2) | ((F.col("n") == 2) & _may_match("line", "earliest")))
-                               .drop("n")))
+        later = met.where((F.col("line.code") != F.col("earliest.code"))
+                          & ((F.col("n") > 2) | _may_match("line", "earliest")))
+        found.append(_finished(later.select("signature", "at", "line", F.when(
+            _may_match("line", "earliest"), F.col("earliest.code")).alias("match"))))
     _remove(distinct.sparkSession, path)
     return reduce(DataFrame.union, found)
 
 
 def _pairs_with_earliest(meetings: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of each line and the earliest ones that it shares a signature with."""
-    pairs = meetings.where((F.col("line.code") != F.col("earliest.code")) & _may_match("line", "earliest"))
-    return _finished(pairs.select(F.col("earliest.code").alias("code_a"), F.col("line.code").alias("code_b"))
-                     .distinct())
+    pairs = meetings.where("match is not null")
+    return _finished(pairs.select(F.col("match").alias("code_a"), F.col("line.code").alias("code_b")).distinct())
 
 
 def _other_pairs(meetings: DataFrame, gone: DataFrame) -> DataFrame:
     """``code_a`` and ``code_b`` of all other lines that share a signature, where the later one is
     not in ``gone``."""
-    others = meetings.where(F.col("line.code") != F.col("earliest.code"))
-    a = others.select("signature", F.col("at").alias("at_a"), F.col("line").alias("a"))
-    b = others.join(gone, F.col("line.code") == F.col("code"), "left_anti").select(
+    a = meetings.select("signature", F.col("at").alias("at_a"), F.col("line").alias("a"))
+    b = meetings.join(gone, F.col("line.code") == F.col("code"), "left_anti").select(
         "signature", F.col("at").alias("at_b"), F.col("line").alias("b"))
     pairs = a.join(b, (a["signature"] == b["signature"]) & (F.col("at_a") <= F.col("at_b"))
                    & (F.col("a.code") != F.col("b.code")) & _may_match("a", "b"))
@@ -205,14 +206,16 @@ def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _line_states(lines: DataFrame) -> DataFrame:
-    """``first`` place of each distinct line, and ``gone`` if it repeats an earlier one."""
+    """``first`` place of each line with copies, and ``gone`` for each that repeats an earlier one.
+    Other lines are left out."""
     path = scratch_path(lines.sparkSession, "lines")
     distinct = _distinct_lines(lines, path)
     meetings = _meetings(distinct)
     near = _later_of(_pairs_with_earliest(meetings), distinct)
     rest = _later_of(_other_pairs(meetings, near), distinct)
     gone = near.union(rest).distinct().withColumn("gone", F.lit(True))
-    state = _finished(distinct.select("code", "first").hint("merge").join(gone, "code", "left"))
+    copied = distinct.where("copies > 1").select("code", "first")
+    state = _finished(copied.join(gone, "code", "full"))
     _remove(lines.sparkSession, path)
     return state
 
@@ -221,7 +224,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``places``, the lines to remove from each document."""
     lines = _lines(docs)
     state = _line_states(lines)
-    # Of equal lines that stay, all but the first go. Lines without words have no state and stay.
+    # Of equal lines that stay, all but the first go. Lines without a state stay.
     return (lines.select("code", "doc", "place").join(state, "code")
             .where(F.col("gone").isNotNull() | (F.struct("doc", "place") != F.col("first")))
             .groupBy("doc").agg(F.collect_set("place").alias("places")))

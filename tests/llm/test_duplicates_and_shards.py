@@ -112,6 +112,16 @@ def test_lines_that_only_share_frequent_words_are_not_paired(spark, workdir):
     assert 1 <= first.union(others).distinct().count() <= 10
 
 
+def test_short_lines_that_differ_in_one_word_are_not_paired(spark):
+    rows = [(i, f"see item number {i + 100} in our new list") for i in range(60)]  # 7 of 9 words shared
+    rows.append((60, rows[7][1] + " today"))
+    distinct = line_dedup._distinct_lines(line_dedup._lines(_docs(spark, rows)))
+    meetings = line_dedup._meetings(distinct)
+    pairs = line_dedup._pairs_with_earliest(meetings).union(
+        line_dedup._other_pairs(meetings, distinct.select("code").limit(0))).distinct()
+    assert 1 <= pairs.count() <= 100  # of 1,830
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = spark.createDataFrame(chain + [(1, k) for k in range(2, 50)] + [(70, 71), (9, 9)],
