@@ -7,8 +7,8 @@ differs from an earlier line. All matches are found:
 - The words of a line are dealt to parts by their hash. Similar lines differ in few words, so some of
   their parts are the same. Only lines that share such a part, of several words mostly, are paired.
 - The parts with the rarest words are looked at, just as many as it takes to miss no similar line.
-- Each word also flips one of 64 bits. Lines differ in at least as many words as bits, so nearly all
-  pairs that are not similar are dropped before their words are looked up.
+- Each word of a line also flips one of up to 256 bits. Lines differ in at least as many words as
+  bits, so nearly all pairs that are not similar are dropped before their words are looked up.
 - The similarity of the rest is computed from the whole sets.
 - In a group of near copies, most lines are first found to repeat the earliest one. They are known to
   go, so they are not compared with other lines before them; all other pairs still are.
@@ -40,6 +40,8 @@ GROUP_BITS = 16
 #: Lines of at most 13 words (``SCALE`` / 2) have scale 1, of at most 26 words scale 2, and so on.
 #: Up to scale 4 they have one section, of 16 parts at most.
 SCALE, PARTS = 27, 16
+#: The words of a section flip bits in so many numbers of 64 bits, and those of the rest in as many.
+OUTLINES = 2
 #: Signatures are compared in so many rounds, a power of two.
 ROUNDS = 4
 
@@ -52,8 +54,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _pieces() -> Column:
-    """The words of a ``line``, and empty texts before and after them."""
-    return F.split("line", "[ \\t\\x0b\\f\\r]+")
+    """The words of a ``line``, and empty texts around them. Splitting at one character is fastest."""
+    spaced = F.when(F.col("line").rlike("[\\t\\x0b\\f\\r]"), F.translate("line", "\t\x0b\f\r", "    "))
+    return F.split(spaced.otherwise(F.col("line")), " ")
 
 
 def _words() -> Column:
@@ -61,16 +64,21 @@ def _words() -> Column:
     return F.array_distinct(F.transform(F.array_remove(_pieces(), ""), lambda word: F.hash(word)))
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once the driver's garbage
+    is collected; the later steps need the disk."""
+    for _ in range(2):  # what the first round frees may hold more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+
+
 def _finished(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` to a table of this run, and let Spark delete the shuffle files behind it,
-    which it does once the driver's garbage is collected; the later steps need the disk."""
+    """Write ``df`` to a table of this run, and free the disk behind it."""
     spark = df.sparkSession
     path = path or scratch_path(spark, "lines")
     df.write.parquet(path)
     del df
-    for _ in range(2):  # what the first round frees may hold more
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
+    _free_shuffles(spark)
     return spark.read.parquet(path)
 
 
@@ -80,13 +88,24 @@ def _remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
+def _table_name(path: str) -> str:
+    return path.rsplit("/", 1)[-1].replace("-", "_")
+
+
 def _distinct_lines(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Each line that has words once: its ``code``, its ``first`` place, its number of ``copies`` and
-    its ``words``."""
+    its ``words``. They are kept in buckets by ``code``, so that later steps need not shuffle them."""
+    spark = lines.sparkSession
+    path = path or scratch_path(spark, "lines")
     worded = lines.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
     once = worded.groupBy("code").agg(F.min(F.struct("doc", "place")).alias("first"),
                                       F.count("*").alias("copies"), F.any_value("line").alias("line"))
-    return _finished(once.select("code", "first", "copies", _words().alias("words")), path)
+    rows = once.select("code", "first", "copies", _words().alias("words"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, "code").option("path", path).saveAsTable(_table_name(path))
+    del once, rows
+    _free_shuffles(spark)
+    return spark.table(_table_name(path))
 
 
 def _rarity(distinct: DataFrame) -> Column:
@@ -112,59 +131,66 @@ def _signatures(distinct: DataFrame, path: str) -> DataFrame:
     """
     size, scale = F.col("size"), F.col("scale")
     largest = F.floor(size * WHOLE / PART).cast("int")  # line that may be similar
-    lines = distinct.select("code", F.col("first.doc.doc_id").alias("doc_id"),
-                            F.col("first.place").alias("place"), "words", F.size("words").alias("size"))
+    lines = distinct.select("code", F.col("first.doc.doc_id").alias("doc_id"), "words",
+                            F.size("words").alias("size"))
     steps = F.floor(2 * size / SCALE).cast("int")
     lines = lines.withColumn("own", F.when(steps == 0, 1).otherwise(
         F.pow(F.lit(2), F.length(F.bin(steps)))).cast("int"))
     scales = F.when(2 * largest >= SCALE * F.col("own"), F.array("own", 2 * F.col("own"))).otherwise(F.array("own"))
     lines = lines.withColumn("scale", F.explode(scales))
-    words = lines.select("code", "doc_id", "place", "size", "scale", F.explode("words").alias("word"))
+    words = lines.select("code", "doc_id", "size", "scale", F.explode("words").alias("word"))
     words = words.withColumn("hash", F.xxhash64("word", "scale"))
     rarity = F.get(_rarity(distinct), F.col("word").bitwiseAND((1 << GROUP_BITS) - 1))
     sections, parts = F.greatest(F.lit(1), F.floor(scale / 4).cast("int")), F.least(F.lit(PARTS), 4 * scale + 1)
+    # Short lines need fewer bits to be told apart.
+    outlines = F.when(scale <= 2, 1).otherwise(OUTLINES)
     # The rarity leads in the sum of a part, so that greater sums are of rarer words.
-    dealt = words.select("code", "doc_id", "place", "size", "scale",
+    dealt = words.select("code", "doc_id", "size", "scale",
                          F.shiftright("hash", 10).bitwiseAND(sections - 1).alias("section"),
                          F.shiftright(F.col("hash").bitwiseAND(1023) * parts, 10).alias("part"),
                          (F.shiftleft(rarity.cast("bigint"), 44) + F.shiftrightunsigned("hash", 20)).alias("value"),
+                         F.shiftrightunsigned("hash", 50).bitwiseAND(outlines - 1).alias("outline"),
                          F.expr("shiftleft(1L, cast(shiftrightunsigned(hash, 58) as int))").alias("bit"))
-    sums = dealt.groupBy("code", "doc_id", "place", "size", "scale", "section").agg(
-        F.bit_xor("bit").alias("outline"),
+    sums = dealt.groupBy("code", "doc_id", "size", "scale", "section").agg(
+        *(F.bit_xor(F.when(F.col("outline") == k, F.col("bit")).otherwise(0)).alias(f"own_{k}")
+          for k in range(OUTLINES)),
         *(F.sum(F.when(F.col("part") == k, F.col("value")).otherwise(0)).alias(f"part_{k}") for k in range(PARTS)))
     # Similar lines of these sizes differ in so many words at most, and each section in its share.
     apart = F.floor((size + F.least(largest, F.floor((SCALE * scale - 1) / 2))) / (PART + WHOLE))
     share = F.floor(apart / sections).cast("int")
     columns = [F.col(f"part_{k}") for k in range(PARTS)]
     rarest = F.slice(F.sort_array(F.array(*columns), asc=False), 1, share + 1)
-    # A line's size by section. It is exact, as there are 1, 2, 4 or so sections.
-    return _finished(sums.select("code", "doc_id", "place", (size / sections).alias("extent"), "outline",
-                                 rarest.alias("signatures")), path)
+    whole = Window.partitionBy("code", "scale")
+    rest = (F.bit_xor(f"own_{k}").over(whole).bitwiseXOR(F.col(f"own_{k}")) for k in range(OUTLINES))
+    return _finished(sums.select("code", "doc_id", "size", sections.alias("sections"), rarest.alias("signatures"),
+                                 *(f"own_{k}" for k in range(OUTLINES)),
+                                 *(bits.alias(f"rest_{k}") for k, bits in enumerate(rest))), path)
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Whether two sections may differ in no more words than their share of what similar lines of
-    these sizes may differ in. Each bit that differs is a word at least."""
-    extent_a, extent_b = F.col(f"{a}.extent"), F.col(f"{b}.extent")
-    bits = F.bit_count(F.col(f"{a}.outline").bitwiseXOR(F.col(f"{b}.outline")))
-    apart = F.greatest(F.abs(extent_a - extent_b), bits)
-    return (PART + WHOLE) * apart <= (WHOLE - PART) * (extent_a + extent_b)
+    """Whether two lines may differ in no more words than similar lines of these sizes, and their
+    sections in no more than their share. Each bit that differs is a word at least."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    own, rest = (sum(F.bit_count(F.col(f"{a}.{part}_{k}").bitwiseXOR(F.col(f"{b}.{part}_{k}")))
+                     for k in range(OUTLINES)) for part in ("own", "rest"))
+    apart = F.greatest(F.abs(size_a - size_b), own + rest, own * F.col(f"{a}.sections"))
+    return (PART + WHOLE) * apart <= (WHOLE - PART) * (size_a + size_b)
 
 
 def _meetings(distinct: DataFrame) -> DataFrame:
     """The lines that share a ``signature`` with an earlier one, each as ``line``. ``match`` is the code
-    of the earliest of all, if it may be similar. They are found in several rounds, each for its own
+    of one in the earliest document, if it may be similar. They are found in several rounds, each for its own
     signatures, so that less is on disk at once."""
-    group = Window.partitionBy("signature").orderBy("doc_id", "place", "code").rowsBetween(
+    group = Window.partitionBy("signature").orderBy("doc_id", "code").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    line = F.struct("code", "extent", "outline")
+    line = F.struct("code", "size", "sections", *(f"{part}_{k}" for part in ("own", "rest") for k in range(OUTLINES)))
     path = scratch_path(distinct.sparkSession, "lines")
     sections = _signatures(distinct, path)
     found = []
     for turn in range(ROUNDS):
         rows = (sections.withColumn("signature", F.explode("signatures")).drop("signatures")
                 .where(F.col("signature").bitwiseAND(ROUNDS - 1) == turn))
-        met = rows.select("signature", F.struct("doc_id", "place").alias("at"), line.alias("line"),
+        met = rows.select("signature", F.struct("doc_id").alias("at"), line.alias("line"),
                           F.count("*").over(group).alias("n"), F.first(line).over(group).alias("earliest"))
         later = met.where((F.col("line.code") != F.col("earliest.code"))
                           & ((F.col("n") > 2) | _may_match("line", "earliest")))
@@ -194,7 +220,7 @@ def _other_pairs(meetings: DataFrame, gone: DataFrame) -> DataFrame:
 def _later_of(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``code`` of the later line of each of the ``pairs`` that is similar."""
     wanted = pairs.select(F.explode(F.array("code_a", "code_b")).alias("code")).distinct()
-    paired = _finished(distinct.join(wanted, "code", "left_semi"))
+    paired = _finished(distinct.join(wanted.hint("shuffle_hash"), "code", "left_semi"))
     side = lambda s: paired.select(F.col("code").alias(f"code_{s}"),
                                    F.col("words").alias(f"words_{s}"),
                                    F.col("first").alias(f"first_{s}"))
@@ -216,6 +242,7 @@ def _line_states(lines: DataFrame) -> DataFrame:
     gone = near.union(rest).distinct().withColumn("gone", F.lit(True))
     copied = distinct.where("copies > 1").select("code", "first")
     state = _finished(copied.join(gone, "code", "full"))
+    lines.sparkSession.sql(f"DROP TABLE {_table_name(path)}")
     _remove(lines.sparkSession, path)
     return state
 

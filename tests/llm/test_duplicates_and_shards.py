@@ -122,6 +122,22 @@ def test_short_lines_that_differ_in_one_word_are_not_paired(spark):
     assert 1 <= pairs.count() <= 100  # of 1,830
 
 
+def test_long_lines_are_only_paired_if_they_are_similar_as_a_whole(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(60):  # any two differ in 28 of 180 words, similar ones in 20 at most
+        words = [f"w{k}" for k in range(90)]
+        for k in rng.choice(90, 7, replace=False):
+            words[k] = f"x{i}-{k}"
+        rows.append((i, " ".join(words)))
+    rows.append((60, rows[7][1] + " today"))
+    distinct = line_dedup._distinct_lines(line_dedup._lines(_docs(spark, rows)))
+    meetings = line_dedup._meetings(distinct)
+    pairs = line_dedup._pairs_with_earliest(meetings).union(
+        line_dedup._other_pairs(meetings, distinct.select("code").limit(0))).distinct()
+    assert 1 <= pairs.count() <= 900  # of 1,830
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = spark.createDataFrame(chain + [(1, k) for k in range(2, 50)] + [(70, 71), (9, 9)],
